@@ -10,9 +10,10 @@ arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.operators import features as feat
-from stationflow.operators import ingest, store
+from stationflow.operators import ingest, metrics, models, store
 from stationflow.sources.tables import read_table
 
 
@@ -148,3 +149,126 @@ def filter_delimited_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def api_reply_people_lines(spark: SparkSession, root: str) -> DataFrame:
     return ingest.explode_people(read_table(spark, root, "api_replies"))
+
+
+# --- models and metrics ---------------------------------------------------------
+
+REGRESSION_FEATURES = ["feature_a", "feature_b", "feature_c"]
+
+
+def _scores(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "model_scores")
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.confusion_matrix(_scores(spark, root)).select("model", "tn", "fp", "fn", "tp", "accuracy")
+
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.roc_curve(_scores(spark, root))
+
+
+def precision_recall_curve(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.precision_recall_curve(_scores(spark, root))
+
+
+def average_precision(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.average_precision(_scores(spark, root))
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.roc_auc(_scores(spark, root))
+
+
+def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.approx_roc_auc(_scores(spark, root))
+
+
+def _regression(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "regression_rows")
+
+
+def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    return models.train_test_split(_regression(spark, root), "row_id").select("row_id", "is_test")
+
+
+def _split_complete(spark: SparkSession, root: str) -> DataFrame:
+    rows = models.complete_rows(_regression(spark, root), REGRESSION_FEATURES + ["target"])
+    return models.train_test_split(rows, "row_id")
+
+
+def fit_linear(spark: SparkSession, root: str) -> DataFrame:
+    """Least squares of target on the three features over the training rows."""
+    train = _split_complete(spark, root).where(~F.col("is_test"))
+    model = models.fit_linear_model(train, REGRESSION_FEATURES)
+    p = models.linear_params(model, REGRESSION_FEATURES)
+    scored = models.score_linear(model, train)
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_train"),
+        models.r2_score(scored).alias("r2_train"),
+    ).select(
+        "n_train",
+        F.lit(p.intercept).alias("intercept"),
+        *[F.lit(c).alias(f"coef_{f[-1]}") for f, c in zip(p.features, p.coefficients)],
+        "r2_train",
+    )
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    rows = _split_complete(spark, root)
+    model = models.fit_linear_model(rows.where(~F.col("is_test")), REGRESSION_FEATURES)
+    scored = models.score_linear(model, rows.where(F.col("is_test")))
+    return metrics.regression_metrics(scored).select(
+        F.col("n").alias("n_test"), "mae", "rmse", "r2"
+    )
+
+
+def _per_city_params(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, models.LinearFit]:
+    """(split complete rows, per-city parameters with the global fallback,
+    the global fit)."""
+    rows = _split_complete(spark, root)
+    train = rows.where(~F.col("is_test"))
+    glob = models.linear_params(models.fit_linear_model(train, REGRESSION_FEATURES), REGRESSION_FEATURES)
+    own = models.fit_linear_by_group(train, "city_id", REGRESSION_FEATURES, min_rows=4)
+    cities = rows.select("city_id").distinct()
+    j = cities.join(own, "city_id", "left")
+    solved = F.coalesce(F.col("solved"), F.lit(False))
+    params = j.select(
+        "city_id",
+        F.coalesce(F.col("n_train"), F.lit(0)).cast("bigint").alias("n_train"),
+        F.when(solved, F.col("intercept")).otherwise(F.lit(glob.intercept)).alias("intercept"),
+        *[
+            F.when(solved, F.col(f"coef_{f}")).otherwise(F.lit(c)).alias(f"coef_{f}")
+            for f, c in zip(REGRESSION_FEATURES, glob.coefficients)
+        ],
+        (~solved).alias("used_global"),
+    )
+    return rows, params, glob
+
+
+def fit_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """One least-squares model per city, the global model where a city's
+    training rows cannot determine one; R squared on the city's test rows."""
+    rows, params, _ = _per_city_params(spark, root)
+    test = rows.where(F.col("is_test")).join(params, "city_id")
+    scored = test.withColumn("prediction", models.predict_with(test, REGRESSION_FEATURES))
+    r2 = scored.groupBy("city_id").agg(models.r2_score(scored).alias("r2_test"))
+    out = params.join(r2, "city_id", "left")
+    return out.select(
+        "city_id", "n_train", "intercept",
+        *[F.col(f"coef_{f}").alias(f"coef_{f[-1]}") for f in REGRESSION_FEATURES],
+        "r2_test", "used_global",
+    )
+
+
+def score_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Score rows lacking a target with their city's model; a city absent
+    from training uses the global model. The parameter table has one row per
+    city, so the join is planned as a broadcast once its size is known."""
+    _, params, glob = _per_city_params(spark, root)
+    todo = _regression(spark, root).where(F.col("target").isNull())
+    j = todo.join(params, "city_id", "left")
+    expr = F.coalesce(F.col("intercept"), F.lit(glob.intercept))
+    for f, c in zip(REGRESSION_FEATURES, glob.coefficients):
+        expr = expr + F.coalesce(F.col(f"coef_{f}"), F.lit(c)) * F.col(f)
+    return j.select("row_id", "city_id", expr.alias("prediction"))
