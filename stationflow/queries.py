@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from stationflow.operators import features as feat
 from stationflow.operators import ingest, metrics, models, store
+from stationflow.session import fresh_dir
+from stationflow.sinks import tables
 from stationflow.sources.tables import read_table
 
 
@@ -272,3 +274,13 @@ def score_per_city(spark: SparkSession, root: str) -> DataFrame:
     for f, c in zip(REGRESSION_FEATURES, glob.coefficients):
         expr = expr + F.coalesce(F.col(f"coef_{f}"), F.lit(c)) * F.col(f)
     return j.select("row_id", "city_id", expr.alias("prediction"))
+
+
+# --- stored tables ---------------------------------------------------------------------
+
+def write_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Store the feature rows partitioned by day and clustered by city and
+    station, in a fresh folder under the shared root; return what reads back."""
+    path = fresh_dir(spark, "feature_table")
+    tables.write_feature_table(_features(spark, root), path)
+    return tables.read_feature_table(spark, path)
