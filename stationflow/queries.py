@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stationflow.operators import features as feat
 from stationflow.operators import ingest, metrics, models, store
+from stationflow.plans import ingest as ingest_jobs
 from stationflow.session import fresh_dir
 from stationflow.sinks import tables
 from stationflow.sources.tables import read_table
@@ -284,3 +285,23 @@ def write_feature_table(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "feature_table")
     tables.write_feature_table(_features(spark, root), path)
     return tables.read_feature_table(spark, path)
+
+
+# --- ingestion and file jobs -------------------------------------------------------------
+
+def ingest_pushed_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Decode and validate pushed envelopes; valid events go to a fresh raw
+    table, bad ones to its quarantine. Returns the raw table's rows."""
+    base = fresh_dir(spark, "pushed")
+    ingest_jobs.ingest_envelopes(
+        spark, read_table(spark, root, "event_envelopes"), f"{base}/raw_events", f"{base}/quarantine"
+    )
+    return ingest_jobs.read_raw_events(spark, f"{base}/raw_events")
+
+
+def debug_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_jobs.debug_event_lines(spark, _events(spark, root), fresh_dir(spark, "debug_lines"))
+
+
+def csv_handoff(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_jobs.csv_handoff(spark, read_table(spark, root, "handoff_rows"), fresh_dir(spark, "handoff"))
