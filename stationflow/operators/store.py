@@ -28,21 +28,25 @@ def assert_unique_keys(source: DataFrame, keys: list[str] = FEATURE_KEY) -> None
 
 
 def merge_features(target: DataFrame, source: DataFrame, keys: list[str] = FEATURE_KEY,
-                   update_all: bool = False) -> DataFrame:
+                   update_all: bool = False, replace_col: str | None = None) -> DataFrame:
     """Keyed upsert of source rows into target rows, as one full outer join.
 
     Matched target rows take the source value (a null source value
     overwrites) and keep every other column; several target rows with one key
     are each updated. Source rows matching no target row are added. Keys
     compare with plain equality, so a null key never matches. With
-    ``update_all`` a match replaces city_id and event_date too.
+    ``update_all`` a match replaces city_id and event_date too; with
+    ``replace_col`` only source rows whose flag column is true do so.
 
     The result carries a ``_merge`` column: 'updated', 'inserted' or 'kept'.
     The source must be unique on its keys (see assert_unique_keys).
     """
     other = [c for c in FEATURE_COLUMNS if c not in keys]
     t = target.select(*FEATURE_COLUMNS).withColumn("_in_t", F.lit(True))
-    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in other]).withColumn("_in_s", F.lit(True))
+    flag = F.col(replace_col) if replace_col else F.lit(update_all)
+    s = source.select(
+        *keys, *[F.col(c).alias(f"_s_{c}") for c in other], F.coalesce(flag, F.lit(False)).alias("_s_all")
+    ).withColumn("_in_s", F.lit(True))
     j = t.join(s, on=keys, how="full_outer")
     in_t = F.coalesce(F.col("_in_t"), F.lit(False))
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
@@ -50,10 +54,11 @@ def merge_features(target: DataFrame, source: DataFrame, keys: list[str] = FEATU
     for c in FEATURE_COLUMNS:
         if c in keys:
             cols.append(F.col(c))
-        elif c == "value" or update_all:
+        elif c == "value":
             cols.append(F.when(in_s, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
         else:
-            cols.append(F.when(in_t, F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c))
+            take_source = ~in_t | (in_s & F.col("_s_all"))
+            cols.append(F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
     state = F.when(in_t & in_s, "updated").when(in_s, "inserted").otherwise("kept")
     return j.select(*cols, state.alias("_merge"))
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.operators.features import station_features
 from stationflow.operators.ingest import decode_envelope, parse_events, split_invalid_events
 from stationflow.operators.store import profile_dataset
-from stationflow.schemas import HANDOFF, RAW_EVENT
+from stationflow.schemas import FEATURE, HANDOFF, RAW_EVENT
 from stationflow.session import ensure_utc
 from stationflow.sinks.files import write_csv, write_debug_lines
 from stationflow.sinks.tables import append_raw_events
-from stationflow.sources.files import read_csv, read_lines
+from stationflow.sources.files import read_csv, read_documents, read_lines
 
 log = logging.getLogger("stationflow.ingest")
 
@@ -70,3 +71,26 @@ def csv_handoff(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     shape = profile_dataset(back).first()
     log.info("hand-off %s: %d rows, %d columns (%s)", folder, shape.n_rows, shape.n_columns, shape.columns)
     return back
+
+
+def features_from_jsonl(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Local test run: read JSON-lines events, skip invalid lines, compute the
+    tumbling features, write them as JSON lines and return them read back.
+    The number of lines read is logged from an observation of the same scan."""
+    seen = Observation("lines")
+    lines = read_lines(spark, path).observe(seen, F.count(F.lit(1)).alias("n"))
+    valid, _ = split_invalid_events(parse_events(lines))
+    station_features(valid).write.mode("overwrite").json(output)
+    log.info("read %d event lines from %s", seen.get.get("n", 0), path)
+    return spark.read.schema(FEATURE).json(output)
+
+
+def read_reply_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per '<reply_id>.json' document of a folder: the id from the
+    file name, the whole text, and its length in characters."""
+    docs = read_documents(spark, f"{folder.rstrip('/')}/*.json", fmt="text")
+    return docs.select(
+        F.regexp_extract("file_name", r"^(\d+)\.json$", 1).cast("bigint").alias("reply_id"),
+        F.col("content"),
+        F.char_length("content").cast("int").alias("n_chars"),
+    )
