@@ -9,12 +9,15 @@ arguments.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import features as feat
 from stationflow.operators import ingest, metrics, models, store
 from stationflow.plans import ingest as ingest_jobs
+from stationflow.plans import training
 from stationflow.session import fresh_dir
 from stationflow.sinks import tables
 from stationflow.sources.tables import read_table
@@ -305,3 +308,49 @@ def debug_event_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_handoff(spark: SparkSession, root: str) -> DataFrame:
     return ingest_jobs.csv_handoff(spark, read_table(spark, root, "handoff_rows"), fresh_dir(spark, "handoff"))
+
+
+# --- classifiers and the training workflow ------------------------------------------------
+
+CLASS_FEATURES = ["x0", "x1"]
+RUN_TS = dt.datetime(2026, 3, 16, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def _class_model(spark: SparkSession, root: str):
+    samples = read_table(spark, root, "class_samples")
+    model, n = models.fit_logistic(samples, CLASS_FEATURES, "label", C=1e5)
+    return samples, model, n
+
+
+def train_class_logistic(spark: SparkSession, root: str) -> DataFrame:
+    """Three-class logistic regression on two measurements with a very weak
+    L2 penalty; the model is saved under its environment, and its parameters
+    are returned one row per class."""
+    _, model, n = _class_model(spark, root)
+    model.write().overwrite().save(f"{fresh_dir(spark, 'models')}/dev/class_logistic")
+    summary = models.logistic_summary(model, n, spark)
+    return summary.withColumnRenamed("coef_0", "coef_x0").withColumnRenamed("coef_1", "coef_x1")
+
+
+def predict_classes(spark: SparkSession, root: str) -> DataFrame:
+    samples, model, _ = _class_model(spark, root)
+    return models.predict_classes(model, samples, CLASS_FEATURES, "sample_id", 3)
+
+
+def cross_val_predict(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-fold probabilities of class 1 against the rest from a 50-tree
+    random forest over three MD5 folds."""
+    samples = read_table(spark, root, "class_samples").withColumn("y", (F.col("label") == 1).cast("int"))
+    return models.cross_val_predict(samples, CLASS_FEATURES, "y", "sample_id", folds=3, seed=42, num_trees=50)
+
+
+def train_select_publish(spark: SparkSession, root: str) -> DataFrame:
+    return training.train_select_publish(spark, _regression(spark, root), fresh_dir(spark, "training"), RUN_TS)
+
+
+def batch_predict_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the winning model, then score the rows lacking a target with
+    the model loaded back from its published path."""
+    base = fresh_dir(spark, "training")
+    training.train_select_publish(spark, _regression(spark, root), base, RUN_TS)
+    return training.batch_predict(spark, base, _regression(spark, root))
