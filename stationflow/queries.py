@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import features as feat
+from stationflow.operators import forecast as forecast_ops
 from stationflow.operators import ingest, metrics, models, store
 from stationflow.plans import ingest as ingest_jobs
+from stationflow.plans import forecast as forecast_job
 from stationflow.plans import training
 from stationflow.session import fresh_dir
 from stationflow.sinks import tables
@@ -78,8 +80,6 @@ def station_net_change(spark: SparkSession, root: str) -> DataFrame:
     return feat.station_net_change(_events(spark, root), "1h")
 
 
-def feature_batches(spark: SparkSession, root: str) -> DataFrame:
-    return feat.batch_features(feat.station_features(_events(spark, root)))
 
 
 # --- feature store reads ------------------------------------------------------
@@ -354,3 +354,29 @@ def batch_predict_regression(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_dir(spark, "training")
     training.train_select_publish(spark, _regression(spark, root), base, RUN_TS)
     return training.batch_predict(spark, base, _regression(spark, root))
+
+
+# --- forecasting --------------------------------------------------------------------------
+
+def build_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Stored five-hour trailing features with next-hour net change labels."""
+    return forecast_ops.build_training_set(_features(spark, root), _events(spark, root), "5h",
+                                           ("pickup_count", "dropoff_count"), "1h")
+
+
+def forecast_net_change(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly forecast at 2026-03-15 00:00 UTC of each station's net change
+    over the next three hours, written as Avro and read back."""
+    as_of = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+    out = forecast_job.forecast_net_change(
+        spark, _events(spark, root), read_table(spark, root, "stations"), fresh_dir(spark, "forecast"), as_of
+    )
+    return out.select("station_id", "net_change", "prediction_time")
+
+
+def feature_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The feature batches of a run, also written as JSON lines under
+    run/<run_ts>_<run_id>/features."""
+    batches = feat.batch_features(feat.station_features(_events(spark, root)))
+    tables.write_feature_audit(batches, fresh_dir(spark, "audit"), "20260316T000000", "batch")
+    return batches
