@@ -8,7 +8,7 @@ from stationflow.functions.timefmt import (
     window_end,
 )
 from stationflow.functions.hashing import hash_bucket
-from stationflow.functions.validate import event_fields, reject_reason
+from stationflow.functions.validate import event_fields, raw_fields, reject_reason
 
 __all__ = [
     "day_of_instant_before",
@@ -17,6 +17,7 @@ __all__ = [
     "hash_bucket",
     "iso_utc_text",
     "parse_event_time",
+    "raw_fields",
     "reject_reason",
     "window_end",
 ]

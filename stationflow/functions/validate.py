@@ -38,35 +38,43 @@ def _string(doc: Column, name: str) -> Column:
     return F.when(_is_string(doc, name), F.try_variant_get(doc, f"$.{name}", "string"))
 
 
-def event_fields(text: Column, doc: Column) -> dict[str, Column]:
-    """Parsed pieces of one message text, keyed by what they hold.
-
-    ``doc`` is ``try_parse_json(text)``, computed once as its own column.
-    ``is_object`` says whether the text is a JSON object; the event columns are
-    null where the field is missing or malformed; ``event_date_given`` says
-    whether the message carried a non-null event_date.
-    """
-    is_object = doc.isNotNull() & text.rlike(r"^\s*\{")
-    ts_text = _string(doc, "ts_iso")
-    ts = parse_event_time(ts_text)
-    # Whole-number conversion: integers as they are, other numbers truncated
-    # toward zero, true/false as 1/0, quoted integers by value; anything else null.
-    delta = F.try_variant_get(doc, "$.delta", "long")
+def raw_fields(doc: Column) -> dict[str, Column]:
+    """First pass over a parsed message: the string fields (null unless the
+    JSON value is a string), delta as a whole number, and whether a non-null
+    event_date was given. Whole-number conversion: integers as they are,
+    other numbers truncated toward zero, true/false as 1/0, quoted integers
+    by value; anything else null."""
     date_raw = F.try_variant_get(doc, "$.event_date", "variant")
-    date_given = date_raw.isNotNull() & ~F.coalesce(F.is_variant_null(date_raw), F.lit(True))
-    date_text = _string(doc, "event_date")
-    given_date = parse_iso_date(date_text)
-    event_date = F.when(date_given, given_date).otherwise(F.to_date(ts))
     return {
-        "is_object": is_object,
         "event_id": _string(doc, "event_id"),
         "station_id": _string(doc, "station_id"),
         "city_id": _string(doc, "city_id"),
-        "ts_iso": ts,
         "kind": _string(doc, "kind"),
-        "delta": delta,
-        "event_date": event_date,
-        "event_date_given": date_given,
+        "ts_text": _string(doc, "ts_iso"),
+        "date_text": _string(doc, "event_date"),
+        "delta": F.try_variant_get(doc, "$.delta", "long"),
+        "event_date_given": date_raw.isNotNull() & ~F.coalesce(F.is_variant_null(date_raw), F.lit(True)),
+    }
+
+
+def event_fields(text: Column, raw: dict[str, Column], doc: Column) -> dict[str, Column]:
+    """Second pass: event columns from the first pass's columns ``raw``.
+
+    ``is_object`` says whether the text is a JSON object; the event columns are
+    null where the field is missing or malformed.
+    """
+    ts = parse_event_time(raw["ts_text"])
+    given_date = parse_iso_date(raw["date_text"])
+    date_given = raw["event_date_given"]
+    return {
+        "is_object": doc.isNotNull() & text.rlike(r"^\s*\{"),
+        "event_id": raw["event_id"],
+        "station_id": raw["station_id"],
+        "city_id": raw["city_id"],
+        "ts_iso": ts,
+        "kind": raw["kind"],
+        "delta": raw["delta"],
+        "event_date": F.when(date_given, given_date).otherwise(F.to_date(ts)),
         "event_date_ok": ~date_given | given_date.isNotNull(),
     }
 

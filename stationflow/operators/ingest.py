@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.timefmt import iso_utc_text
-from stationflow.functions.validate import event_fields, reject_reason
+from stationflow.functions.validate import event_fields, raw_fields, reject_reason
 from stationflow.schemas import RAW_EVENT_COLUMNS
 
 # Standard base64: groups of four from A-Z a-z 0-9 + /, '=' padding at the end.
@@ -36,18 +36,24 @@ def parse_events(df: DataFrame, col: str = "value") -> DataFrame:
 
     Adds the event columns (event_id, station_id, city_id, ts_iso, kind,
     delta, event_date) and ``reject_reason``, null for valid messages. The
-    text is parsed once per row; unknown keys are ignored.
+    text is parsed once per row; unknown keys are ignored. Each field is
+    computed once as a column and the checks read those columns, so no
+    expression is evaluated again per output column.
     """
     with_doc = df.withColumn("_doc", F.try_parse_json(F.col(col)))
-    fields = event_fields(F.col(col), F.col("_doc"))
-    reason = reject_reason(fields)
-    valid = reason.isNull()
-    out = with_doc.select(
-        "*",
-        *[F.when(valid, fields[c]).alias(c) for c in RAW_EVENT_COLUMNS],
-        reason.alias("reject_reason"),
+    raw = raw_fields(F.col("_doc"))
+    first = with_doc.select("*", *[raw[k].alias(f"_r_{k}") for k in raw])
+    fields = event_fields(F.col(col), {k: F.col(f"_r_{k}") for k in raw}, F.col("_doc"))
+    staged = first.select("*", *[fields[k].alias(f"_f_{k}") for k in fields])
+    staged_fields = {k: F.col(f"_f_{k}") for k in fields}
+    checked = staged.withColumn("reject_reason", reject_reason(staged_fields))
+    valid = F.col("reject_reason").isNull()
+    out = checked.select(
+        *df.columns,
+        *[F.when(valid, F.col(f"_f_{c}")).alias(c) for c in RAW_EVENT_COLUMNS],
+        "reject_reason",
     )
-    return out.drop("_doc")
+    return out
 
 
 def split_invalid_events(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
