@@ -50,6 +50,22 @@ def feature_rows(df: DataFrame, name: str | Column, window_len: str, value: Colu
     )
 
 
+def measures_with_city(df: DataFrame, keys: list, measures: dict[str, Column]) -> DataFrame:
+    """Additive measures per group plus the greatest non-null city_id.
+
+    ``max`` over a string keeps a variable-length buffer, which forces a
+    sort-based aggregation over every input row. So the measures are first
+    summed per (keys, city_id) with hash aggregation (partial aggregation runs
+    before the shuffle), and only those few rows per group are then folded
+    into the sums and the greatest city.
+    """
+    names = list(measures)
+    per_city = df.groupBy(*keys, "city_id").agg(*[measures[n].alias(n) for n in names])
+    return per_city.groupBy(*keys).agg(
+        *[F.sum(n).alias(n) for n in names], F.max("city_id").alias("city_id")
+    )
+
+
 def tumbling_count(events: DataFrame, kind: str, length: str, feature_name: str) -> DataFrame:
     """Rows of one kind per station in epoch-aligned half-open windows.
 
@@ -57,12 +73,11 @@ def tumbling_count(events: DataFrame, kind: str, length: str, feature_name: str)
     ignored and repeated rows count each time. city_id is the greatest
     non-null city among the counted rows.
     """
-    counts = (
-        events.where(F.col("kind") == F.lit(kind))
-        .groupBy("station_id", F.window("ts_iso", spark_interval(length)).alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"), F.max("city_id").alias("city_id"))
+    rows = events.where(F.col("kind") == F.lit(kind)).select(
+        "station_id", "city_id", window_end(F.col("ts_iso"), length).alias("as_of")
     )
-    return feature_rows(counts, feature_name, length, F.col("n"), F.col("w.end"))
+    counts = measures_with_city(rows, ["station_id", "as_of"], {"n": F.count(F.lit(1))})
+    return feature_rows(counts, feature_name, length, F.col("n"), F.col("as_of"))
 
 
 def pickup_count_30m(events: DataFrame) -> DataFrame:
@@ -88,12 +103,10 @@ def station_features(events: DataFrame, pickup_len: str = "30m", dropoff_len: st
     as_of = F.when(is_pickup, window_end(F.col("ts_iso"), pickup_len)).otherwise(
         window_end(F.col("ts_iso"), dropoff_len)
     )
-    counts = (
-        events.where(kind.isin(PICKUP, DROPOFF))
-        .select("station_id", "city_id", is_pickup.alias("is_pickup"), as_of.alias("as_of"))
-        .groupBy("station_id", "is_pickup", "as_of")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("city_id").alias("city_id"))
+    rows = events.where(kind.isin(PICKUP, DROPOFF)).select(
+        "station_id", "city_id", is_pickup.alias("is_pickup"), as_of.alias("as_of")
     )
+    counts = measures_with_city(rows, ["station_id", "is_pickup", "as_of"], {"n": F.count(F.lit(1))})
     name = F.when(F.col("is_pickup"), F.lit("pickup_count")).otherwise(F.lit("dropoff_count"))
     length = F.when(F.col("is_pickup"), F.lit(pickup_len)).otherwise(F.lit(dropoff_len))
     return counts.select(
@@ -123,14 +136,13 @@ def filter_trailing(events: DataFrame, as_of: Column, length: str) -> DataFrame:
 
 
 def _trailing_counts(events: DataFrame, as_of: Column, length: str) -> DataFrame:
-    return (
-        filter_trailing(events, as_of, length)
-        .groupBy("station_id")
-        .agg(
-            F.count_if(F.col("kind") == F.lit(PICKUP)).alias("pickup_count"),
-            F.count_if(F.col("kind") == F.lit(DROPOFF)).alias("dropoff_count"),
-            F.max("city_id").alias("city_id"),
-        )
+    return measures_with_city(
+        filter_trailing(events, as_of, length),
+        ["station_id"],
+        {
+            "pickup_count": F.count_if(F.col("kind") == F.lit(PICKUP)),
+            "dropoff_count": F.count_if(F.col("kind") == F.lit(DROPOFF)),
+        },
     )
 
 
@@ -183,17 +195,15 @@ def backfill_trailing_features(events: DataFrame, length: str = "5h", every: str
     micros = F.unix_micros(F.col("ts_iso"))
     slot = F.floor(micros / F.lit(step))
     per_slot = (
-        events.select(
-            "station_id", "city_id", "kind", slot.alias("slot")
-        )
-        .groupBy("station_id", "slot")
+        events.select("station_id", "city_id", "kind", slot.alias("slot"))
+        .groupBy("station_id", "slot", "city_id")
         .agg(
             F.count_if(F.col("kind") == F.lit(PICKUP)).alias("p"),
             F.count_if(F.col("kind") == F.lit(DROPOFF)).alias("d"),
-            F.max("city_id").alias("city_id"),
         )
     )
     # A slot [s, s+step) lies inside the windows ending at ticks s+step ... s+ticks*step.
+    # Slots are still split by city here; the tick aggregation folds them.
     per_tick = (
         per_slot.select(
             "station_id", "city_id", "p", "d",
@@ -213,21 +223,15 @@ def backfill_trailing_features(events: DataFrame, length: str = "5h", every: str
 def avg_delta_feature(events: DataFrame, as_of: dt.datetime | str, length: str = "24h") -> DataFrame:
     """Mean delta of each station's pickups in [as_of - length, as_of)."""
     t = ts_literal(as_of)
-    agg = (
-        filter_trailing(events, t, length)
-        .where(F.col("kind") == F.lit(PICKUP))
-        .groupBy("station_id")
-        .agg(F.avg("delta").alias("v"), F.max("city_id").alias("city_id"))
+    pickups = filter_trailing(events, t, length).where(F.col("kind") == F.lit(PICKUP))
+    agg = measures_with_city(
+        pickups, ["station_id"], {"s": F.sum(F.col("delta").cast("double")), "n": F.count(F.col("delta"))}
     )
-    return feature_rows(agg, "avg_delta_pickup", length, F.col("v"), t)
+    return feature_rows(agg, "avg_delta_pickup", length, F.col("s") / F.col("n"), t)
 
 
 def _station_counts_before(events: DataFrame, t: Column) -> DataFrame:
-    return (
-        events.where(F.col("ts_iso") < t)
-        .groupBy("station_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("city_id").alias("city_id"))
-    )
+    return measures_with_city(events.where(F.col("ts_iso") < t), ["station_id"], {"n": F.count(F.lit(1))})
 
 
 def peak_station_feature(events: DataFrame, as_of: dt.datetime | str, quantile: float = 0.9,
