@@ -3,7 +3,9 @@ reverse encoding for replays, and small text and JSON helpers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stationflow.functions.timefmt import iso_utc_text
@@ -31,14 +33,19 @@ def decode_envelope(df: DataFrame, col: str = "data") -> DataFrame:
     )
 
 
-def parse_events(df: DataFrame, col: str = "value") -> DataFrame:
+def parse_events(df: DataFrame, col: str = "value", counts: Observation | str | None = None) -> DataFrame:
     """Parse and validate JSON message text.
 
     Adds the event columns (event_id, station_id, city_id, ts_iso, kind,
     delta, event_date) and ``reject_reason``, null for valid messages. The
     text is parsed once per row; unknown keys are ignored. Each field is
-    computed once as a column and the checks read those columns, so no
-    expression is evaluated again per output column.
+    computed once as a column and the checks read those columns.
+
+    The numbers of valid and rejected messages are observed right after
+    validation, under ``counts`` (an Observation, or a metric name for
+    streams; a fresh name when omitted). Observing also fixes the plan's
+    shape: Catalyst never pushes a later filter on reject_reason beneath it,
+    where the filter would re-run every check with the JSON parse inlined.
     """
     with_doc = df.withColumn("_doc", F.try_parse_json(F.col(col)))
     raw = raw_fields(F.col("_doc"))
@@ -53,7 +60,13 @@ def parse_events(df: DataFrame, col: str = "value") -> DataFrame:
         *[F.when(valid, F.col(f"_f_{c}")).alias(c) for c in RAW_EVENT_COLUMNS],
         "reject_reason",
     )
-    return out
+    if counts is None:
+        counts = f"parsed_messages_{uuid.uuid4().hex[:8]}"
+    return out.observe(
+        counts,
+        F.count_if(F.col("reject_reason").isNull()).alias("valid"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    )
 
 
 def split_invalid_events(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -38,7 +38,7 @@ def ingest_envelopes(spark: SparkSession, envelopes: DataFrame, table_path: str,
     """
     ensure_utc(spark)
     decoded = decode_envelope(envelopes)
-    parsed = parse_events(decoded, col="text").withColumn(
+    parsed = parse_events(decoded, col="text", counts=Observation("envelopes")).withColumn(
         "reject_reason", F.coalesce(F.col("reason"), F.col("reject_reason"))
     ).drop("reason", "text")
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -78,10 +78,10 @@ def features_from_jsonl(spark: SparkSession, path: str, output: str) -> DataFram
     tumbling features, write them as JSON lines and return them read back.
     The number of lines read is logged from an observation of the same scan."""
     seen = Observation("lines")
-    lines = read_lines(spark, path).observe(seen, F.count(F.lit(1)).alias("n"))
-    valid, _ = split_invalid_events(parse_events(lines))
+    valid, _ = split_invalid_events(parse_events(read_lines(spark, path), counts=seen))
     station_features(valid).write.mode("overwrite").json(output)
-    log.info("read %d event lines from %s", seen.get.get("n", 0), path)
+    n = seen.get
+    log.info("read %d event lines from %s (%d valid)", n.get("valid", 0) + n.get("rejected", 0), path, n.get("valid", 0))
     return spark.read.schema(FEATURE).json(output)
 
 
