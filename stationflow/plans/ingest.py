@@ -26,6 +26,15 @@ def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_EVENT).parquet(path)
 
 
+def validate_envelopes(envelopes: DataFrame, counts: Observation | str | None = None) -> DataFrame:
+    """Envelopes with the event columns and ``reject_reason``: 'bad_base64',
+    'bad_utf8', or the first failing message check; null when valid."""
+    decoded = decode_envelope(envelopes)
+    return parse_events(decoded, col="text", counts=counts).withColumn(
+        "reject_reason", F.coalesce(F.col("reason"), F.col("reject_reason"))
+    ).drop("reason", "text")
+
+
 def ingest_envelopes(spark: SparkSession, envelopes: DataFrame, table_path: str,
                      quarantine_path: str) -> DataFrame:
     """Decode pushed base64 envelopes, validate the events inside, append the
@@ -37,11 +46,7 @@ def ingest_envelopes(spark: SparkSession, envelopes: DataFrame, table_path: str,
     Returns (appended, quarantined) counts.
     """
     ensure_utc(spark)
-    decoded = decode_envelope(envelopes)
-    parsed = parse_events(decoded, col="text", counts=Observation("envelopes")).withColumn(
-        "reject_reason", F.coalesce(F.col("reason"), F.col("reject_reason"))
-    ).drop("reason", "text")
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = validate_envelopes(envelopes, Observation("envelopes")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, rejected = split_invalid_events(parsed)
         append_raw_events(valid, table_path)

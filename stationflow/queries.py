@@ -380,3 +380,16 @@ def feature_batches(spark: SparkSession, root: str) -> DataFrame:
     batches = feat.batch_features(feat.station_features(_events(spark, root)))
     tables.write_feature_audit(batches, fresh_dir(spark, "audit"), "20260316T000000", "batch")
     return batches
+
+
+def quarantine_invalid_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Every pushed envelope that ingestion rejects, with the first reason."""
+    checked = ingest_jobs.validate_envelopes(read_table(spark, root, "event_envelopes"))
+    return checked.where(F.col("reject_reason").isNotNull()).select(
+        "delivery_id", "received_ts", "data", "reject_reason"
+    )
+
+
+def station_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean net change per station and hour of day over the event history."""
+    return forecast_ops.station_hourly_profile(_events(spark, root))

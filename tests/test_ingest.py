@@ -126,3 +126,18 @@ def test_csv_handoff_round_trip(spark, sf):
         assert b.label == r.label or (r.label == "" and b.label is None), (r.label, b.label)
 
 
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_envelope_quarantine_complements_the_landed_events(spark, sf):
+    root = data_dir(sf)
+    env = spark.read.parquet(f"{root}/event_envelopes.parquet").collect()
+    want = {}
+    for r in env:
+        text, reason = decode(r.data)
+        if reason is None:
+            _, reason = validate(text)
+        if reason is not None:
+            want[r.delivery_id] = reason
+    got = {r.delivery_id: r.reject_reason for r in queries.quarantine_invalid_envelopes(spark, root).collect()}
+    assert got == want
