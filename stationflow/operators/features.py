@@ -204,17 +204,12 @@ def backfill_trailing_features(events: DataFrame, length: str = "5h", every: str
     )
     # A slot [s, s+step) lies inside the windows ending at ticks s+step ... s+ticks*step.
     # Slots are still split by city here; the tick aggregation folds them.
-    per_tick = (
-        per_slot.select(
-            "station_id", "city_id", "p", "d",
-            F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + ticks)).alias("tick"),
-        )
-        .groupBy("station_id", "tick")
-        .agg(
-            F.sum("p").alias("pickup_count"),
-            F.sum("d").alias("dropoff_count"),
-            F.max("city_id").alias("city_id"),
-        )
+    expanded = per_slot.select(
+        "station_id", "city_id", "p", "d",
+        F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + ticks)).alias("tick"),
+    )
+    per_tick = measures_with_city(
+        expanded, ["station_id", "tick"], {"pickup_count": F.sum("p"), "dropoff_count": F.sum("d")}
     )
     as_of = F.timestamp_micros(F.col("tick") * F.lit(step))
     return _unpivot_counts(per_tick, length, as_of)
