@@ -128,16 +128,29 @@ def union_features(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def filter_trailing(events: DataFrame, as_of: Column, length: str) -> DataFrame:
+def filter_trailing(events: DataFrame, as_of: Column, length: str,
+                    date_slack_days: int | None = None) -> DataFrame:
     """Events in [as_of - length, as_of). The bounds reach the Parquet scan as
-    pushed filters on ts_iso."""
+    pushed filters on ts_iso, so row groups outside the range are skipped.
+
+    On a raw table partitioned by event_date, ``date_slack_days`` also prunes
+    whole partitions: only days within that many days of the range are
+    listed. Use it only where event_date is known to lie within the slack of
+    the event time's date; by default no such assumption is made.
+    """
     start = F.timestamp_micros(F.unix_micros(as_of) - F.lit(duration_micros(length)))
-    return events.where((F.col("ts_iso") >= start) & (F.col("ts_iso") < as_of))
+    rows = events.where((F.col("ts_iso") >= start) & (F.col("ts_iso") < as_of))
+    if date_slack_days is not None:
+        first = F.date_sub(F.to_date(start), date_slack_days)
+        last = F.date_add(F.to_date(as_of), date_slack_days)
+        rows = rows.where(F.col("event_date").between(first, last))
+    return rows
 
 
-def _trailing_counts(events: DataFrame, as_of: Column, length: str) -> DataFrame:
+def _trailing_counts(events: DataFrame, as_of: Column, length: str,
+                     date_slack_days: int | None = None) -> DataFrame:
     return measures_with_city(
-        filter_trailing(events, as_of, length),
+        filter_trailing(events, as_of, length, date_slack_days),
         ["station_id"],
         {
             "pickup_count": F.count_if(F.col("kind") == F.lit(PICKUP)),
@@ -146,11 +159,12 @@ def _trailing_counts(events: DataFrame, as_of: Column, length: str) -> DataFrame
     )
 
 
-def trailing_counts_wide(events: DataFrame, as_of: dt.datetime | str, length: str = "2h") -> DataFrame:
+def trailing_counts_wide(events: DataFrame, as_of: dt.datetime | str, length: str = "2h",
+                         date_slack_days: int | None = None) -> DataFrame:
     """Pickups and dropoffs per station over [as_of - length, as_of), as two
     columns; a station with any row in range appears, with zeros kept."""
     t = ts_literal(as_of)
-    return _trailing_counts(events, t, length).select(
+    return _trailing_counts(events, t, length, date_slack_days).select(
         "station_id", "pickup_count", "dropoff_count", t.alias("computed_at")
     )
 
@@ -171,12 +185,13 @@ def _unpivot_counts(df: DataFrame, window_len: str, as_of: Column) -> DataFrame:
     return feature_rows(tall, F.col("f.name"), window_len, F.col("f.n"), F.col("as_of"))
 
 
-def trailing_count_features(events: DataFrame, as_of: dt.datetime | str, length: str = "5h") -> DataFrame:
+def trailing_count_features(events: DataFrame, as_of: dt.datetime | str, length: str = "5h",
+                            date_slack_days: int | None = None) -> DataFrame:
     """Tall pickup_count and dropoff_count per station over the trailing
     window, zeros included; stations silent in the window give nothing.
     One scan and one aggregation serve both features."""
     t = ts_literal(as_of)
-    return _unpivot_counts(_trailing_counts(events, t, length), length, t)
+    return _unpivot_counts(_trailing_counts(events, t, length, date_slack_days), length, t)
 
 
 def backfill_trailing_features(events: DataFrame, length: str = "5h", every: str = "30m") -> DataFrame:
@@ -215,10 +230,11 @@ def backfill_trailing_features(events: DataFrame, length: str = "5h", every: str
     return _unpivot_counts(per_tick, length, as_of)
 
 
-def avg_delta_feature(events: DataFrame, as_of: dt.datetime | str, length: str = "24h") -> DataFrame:
+def avg_delta_feature(events: DataFrame, as_of: dt.datetime | str, length: str = "24h",
+                      date_slack_days: int | None = None) -> DataFrame:
     """Mean delta of each station's pickups in [as_of - length, as_of)."""
     t = ts_literal(as_of)
-    pickups = filter_trailing(events, t, length).where(F.col("kind") == F.lit(PICKUP))
+    pickups = filter_trailing(events, t, length, date_slack_days).where(F.col("kind") == F.lit(PICKUP))
     agg = measures_with_city(
         pickups, ["station_id"], {"s": F.sum(F.col("delta").cast("double")), "n": F.count(F.col("delta"))}
     )

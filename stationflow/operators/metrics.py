@@ -2,10 +2,10 @@
 curves, average precision, areas under the ROC curve, and regression errors.
 
 Curves are built from counts per distinct score. Running sums over scores in
-descending order are computed in parallel: scores are cut into ``buckets``
-equal-width ranges per group, each range gets the totals of the ranges above
-it as an offset, and the running sum inside a range is a window over that
-range alone. No step puts all of a model's scores in one task.
+descending order are computed in parallel: a group's distinct scores are cut
+into ranges at approximate quantiles, each range gets the totals of the
+ranges above it as an offset, and the running sum inside a range is a window
+over that range alone. No step puts all of a model's scores in one task.
 """
 
 from __future__ import annotations
@@ -30,18 +30,22 @@ def score_counts(scored: DataFrame, group: str = "model", score: str = "score",
 def cumulative_counts(per_score: DataFrame, group: str = "model", score: str = "score",
                       buckets: int = 1024) -> DataFrame:
     """Add tp/fp: positives and negatives with score >= this score, and the
-    group totals P and N."""
+    group totals P and N.
+
+    The distinct scores of each group are cut into about ``buckets`` ranges at
+    approximate quantiles, so every range holds a similar number of scores
+    whatever their distribution (one outlier cannot pack the rest into one
+    range). Each range gets the totals of the ranges above it as an offset,
+    and the running sum inside a range is a window over that range only.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
     ranges = per_score.groupBy(group).agg(
-        F.min(score).alias("_lo"), F.max(score).alias("_hi"),
+        F.percentile_approx(score, probs, 4 * buckets).alias("_cuts"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
     )
-    width = F.col("_hi") - F.col("_lo")
-    # Bucket 0 holds the highest scores.
-    bucket = F.when(
-        width > 0,
-        F.least(F.floor((F.col("_hi") - F.col(score)) / width * buckets), F.lit(buckets - 1)),
-    ).otherwise(F.lit(0)).cast("int")
-    b = per_score.join(ranges, group).withColumn("_bucket", bucket)
+    # Bucket 0 holds the highest scores; equal scores share a bucket.
+    below = F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(score)))
+    b = per_score.join(ranges, group).withColumn("_bucket", (F.lit(buckets - 1) - below).cast("int"))
     totals = b.groupBy(group, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -58,7 +62,7 @@ def cumulative_counts(per_score: DataFrame, group: str = "model", score: str = "
         b.join(offsets, [group, "_bucket"])
         .withColumn("tp", (F.col("_op") + F.sum("pos").over(within)).cast("bigint"))
         .withColumn("fp", (F.col("_on") + F.sum("neg").over(within)).cast("bigint"))
-        .drop("_lo", "_hi", "_bucket", "_op", "_on")
+        .drop("_cuts", "_bucket", "_op", "_on")
     )
 
 

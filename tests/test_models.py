@@ -114,3 +114,14 @@ def test_curves_sum_to_totals_across_many_buckets(spark):
     for r in roc[:: max(1, len(roc) // 7)]:
         assert r.tp == sum(1 for _, l, s in rows if l == 1 and s >= r.threshold)
         assert r.fp == sum(1 for _, l, s in rows if l == 0 and s >= r.threshold)
+
+
+def test_curves_with_an_outlier_score(spark):
+    # made-up scores: one far outlier and many close values
+    rows = [("m", i % 2, 0.5 + i * 1e-7) for i in range(2000)] + [("m", 0, -1000.0)]
+    df = spark.createDataFrame(rows, "model string, label int, score double")
+    roc = metrics.roc_curve(df).orderBy(F.col("threshold").desc()).collect()
+    assert len(roc) == len(rows)
+    for k, r in enumerate(roc):
+        assert r.tp == sum(1 for _, l, s in rows if l == 1 and s >= r.threshold)
+        assert r.fp == sum(1 for _, l, s in rows if l == 0 and s >= r.threshold)

@@ -162,3 +162,20 @@ def test_large_day_spreads_over_files(spark):
         assert len(glob.glob(f"{path}/event_date=2026-03-09/*.parquet")) > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_trailing_counts_prune_day_partitions_when_asked(spark, sf001, capsys):
+    from stationflow.operators import features as feat
+    from stationflow.sinks.tables import append_raw_events
+
+    events = spark.read.parquet(f"{sf001}/ride_events.parquet")
+    path = fresh_dir(spark, "raw")
+    append_raw_events(events, path)
+    table = spark.read.parquet(path)
+    exact = feat.trailing_count_features(table, "2026-03-09T12:00:00Z", "5h")
+    pruned = feat.trailing_count_features(table, "2026-03-09T12:00:00Z", "5h", date_slack_days=1)
+    assert bag(exact) == bag(pruned)
+    capsys.readouterr()
+    pruned.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(event_date" in plan
