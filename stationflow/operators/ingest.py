@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stationflow.functions.timefmt import iso_utc_text
+from stationflow.functions.timefmt import iso_utc_text, parse_event_time
 from stationflow.functions.validate import event_fields, raw_fields, reject_reason
 from stationflow.schemas import RAW_EVENT_COLUMNS
 
@@ -119,27 +119,60 @@ def filter_delimited(lines: DataFrame, index: int, equals: str, col: str = "line
     return lines.where((F.size(fields) > F.lit(index)) & (F.get(fields, index) == F.lit(equals)))
 
 
-PEOPLE_TYPE = "array<struct<craft:string,name:string>>"
+def explode_json_records(df: DataFrame, col: str, path: str, element_type: str,
+                         keep: list[str] | None = None) -> DataFrame:
+    """One row per element of the array at ``path`` in stored JSON documents.
+
+    Documents that do not parse as a JSON object, or whose value at ``path``
+    is missing, null or not an array of ``element_type``, give no rows. The
+    output keeps ``keep`` columns, the 0-based ``position`` and the element as
+    ``item``.
+    """
+    doc = F.try_parse_json(F.col(col))
+    is_object = F.col(col).rlike(r"^\s*\{") & doc.isNotNull()
+    items = F.when(is_object, F.try_variant_get(doc, path, f"array<{element_type}>"))
+    return df.select(*(keep or []), F.posexplode(items).alias("position", "item")).withColumn(
+        "position", F.col("position").cast("int")
+    )
 
 
 def explode_people(replies: DataFrame, ok_status: int = 200) -> DataFrame:
     """One row per person listed in a stored web-service reply, with a greeting
     line. Replies that fail, do not parse as a JSON object, or list nobody give
     no rows."""
-    doc = F.try_parse_json(F.col("body"))
-    is_object = F.col("body").rlike(r"^\s*\{") & doc.isNotNull()
-    people = F.when(is_object, F.try_variant_get(doc, "$.people", PEOPLE_TYPE))
+    ok = replies.where(F.col("status") == F.lit(ok_status))
     return (
-        replies.where(F.col("status") == F.lit(ok_status))
-        .select("reply_id", F.posexplode(people).alias("position", "p"))
-        .select(
-            "reply_id",
-            F.col("position").cast("int").alias("position"),
-            F.col("p.craft").alias("craft"),
-            F.col("p.name").alias("name"),
-        )
+        explode_json_records(ok, "body", "$.people", "struct<craft:string,name:string>", ["reply_id"])
+        .select("reply_id", "position", F.col("item.craft").alias("craft"), F.col("item.name").alias("name"))
         .withColumn(
             "line",
             F.concat(F.col("name"), F.lit(" is currently in space flying on the "), F.col("craft"), F.lit("! Hello! :)")),
         )
     )
+
+
+def with_event_time(df: DataFrame, col: str = "ts_iso") -> DataFrame:
+    """Make ``col`` an event-time instant and derive a missing event_date.
+
+    ISO text is parsed by the wire rules (naive means UTC; malformed gives
+    null), a timestamp is kept, and a timestamp without zone is read as UTC.
+    Other types raise TypeError.
+    """
+    kind = dict(df.dtypes)[col]
+    if kind == "string":
+        ts = parse_event_time(F.col(col))
+    elif kind == "timestamp":
+        ts = F.col(col)
+    elif kind == "timestamp_ntz":
+        ts = F.to_utc_timestamp(F.col(col).cast("timestamp"), F.current_timezone())
+    else:
+        raise TypeError(f"{col} is {kind}; expected ISO text or a timestamp")
+    out = df.withColumn(col, ts)
+    if "event_date" in df.columns:
+        return out.withColumn("event_date", F.coalesce(F.col("event_date").cast("date"), F.to_date(F.col(col))))
+    return out.withColumn("event_date", F.to_date(F.col(col)))
+
+
+def filter_kind(df: DataFrame, kind: str) -> DataFrame:
+    """Rows whose kind equals ``kind`` exactly (case and blanks matter)."""
+    return df.where(F.col("kind") == F.lit(kind))

@@ -38,6 +38,16 @@ def train_test_split(df: DataFrame, key: str, test_percent: int = 20, seed: int
     return df.withColumn("is_test", hash_bucket(F.col(key), seed, 100) < F.lit(test_percent))
 
 
+def select_features(df: DataFrame, features: list[str], label: str | None = None,
+                    output: str = "features") -> DataFrame:
+    """Model input: the named feature columns assembled into one vector
+    column, plus the label when given (rows to score need none). Rows with a
+    null feature keep a NaN in the vector."""
+    assembler = VectorAssembler(inputCols=features, outputCol=output, handleInvalid="keep")
+    cols = [output] + ([label] if label else [])
+    return assembler.transform(df).select(*[c for c in df.columns if c not in cols], *cols)
+
+
 def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     cond = F.lit(True)
     for c in columns:

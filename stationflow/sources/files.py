@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationflow.operators.ingest import parse_events, split_invalid_events
 from stationflow.session import ensure_utc, path_exists
 from stationflow.sinks.files import CSV_OPTIONS
 
@@ -37,9 +38,26 @@ def read_documents(spark: SparkSession, path: str, fmt: str = "text") -> DataFra
     text, line breaks kept) for text; the parsed object for JSON."""
     ensure_utc(spark)
     if fmt == "text":
-        df = spark.read.option("wholetext", "true").text(path)
+        df = spark.read.text(path, wholetext=True)
         return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
     if fmt == "json":
         df = spark.read.option("multiLine", "true").json(path)
         return df.select("*", F.col("_metadata.file_name").alias("file_name"))
     raise ValueError(f"unknown document format {fmt!r}")
+
+
+def read_events_jsonl(spark: SparkSession, path: str) -> DataFrame:
+    """Events from JSON-lines files: every line is validated by the wire
+    rules and only valid events are returned, in the raw table's columns."""
+    valid, _ = split_invalid_events(parse_events(read_lines(spark, path)))
+    return valid
+
+
+def read_files_changed_since(spark: SparkSession, path: str, schema: StructType, since: str,
+                             fmt: str = "parquet") -> DataFrame:
+    """Batch read of the files of a folder modified after ``since`` (an ISO
+    time, e.g. '2026-03-09T00:00:00'). This catches files rewritten in
+    place, which a file stream does not pick up again; new files are better
+    read once each with streaming.ingest.process_new_files."""
+    ensure_utc(spark)
+    return spark.read.schema(schema).option("modifiedAfter", since).format(fmt).load(path)

@@ -114,3 +114,21 @@ def test_training_publishes_winner_and_reloads(spark, sf001):
         else:
             want = fit.intercept + fit.coef_a * r.feature_a + fit.coef_b * r.feature_b + fit.coef_c * r.feature_c
             assert p.prediction == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+def test_reloaded_model_scores_exactly_as_fitted(spark, sf001):
+    from stationflow.plans import training
+    from stationflow.session import fresh_dir
+
+    rows = spark.read.parquet(f"{sf001}/regression_rows.parquet")
+    root = fresh_dir(spark, "publish")
+    import datetime as dt
+    training.train_select_publish(spark, rows, root, dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc))
+    loaded, meta = training.load_published(spark, root, "dev")
+    assert meta["env"] == "dev" and meta["validation_date"] == "2026-03-15" and meta["label"] == "lr_abc"
+    fitted = models.fit_linear_model(
+        models.train_test_split(models.complete_rows(rows, ["feature_a", "feature_b", "feature_c", "target"]), "row_id")
+        .where(~F.col("is_test")), ["feature_a", "feature_b", "feature_c"])
+    a = {r.row_id: r.prediction for r in models.score_linear(loaded, rows).select("row_id", "prediction").collect()}
+    b = {r.row_id: r.prediction for r in models.score_linear(fitted, rows).select("row_id", "prediction").collect()}
+    assert a == b
