@@ -169,7 +169,7 @@ def trailing_counts_wide(events: DataFrame, as_of: dt.datetime | str, length: st
     )
 
 
-def _unpivot_counts(df: DataFrame, window_len: str, as_of: Column) -> DataFrame:
+def counts_to_feature_rows(df: DataFrame, window_len: str, as_of: Column) -> DataFrame:
     """Two tall rows (pickup_count, dropoff_count) per station row."""
     tall = df.select(
         "station_id",
@@ -191,7 +191,7 @@ def trailing_count_features(events: DataFrame, as_of: dt.datetime | str, length:
     window, zeros included; stations silent in the window give nothing.
     One scan and one aggregation serve both features."""
     t = ts_literal(as_of)
-    return _unpivot_counts(_trailing_counts(events, t, length, date_slack_days), length, t)
+    return counts_to_feature_rows(_trailing_counts(events, t, length, date_slack_days), length, t)
 
 
 def backfill_trailing_features(events: DataFrame, length: str = "5h", every: str = "30m") -> DataFrame:
@@ -227,7 +227,7 @@ def backfill_trailing_features(events: DataFrame, length: str = "5h", every: str
         expanded, ["station_id", "tick"], {"pickup_count": F.sum("p"), "dropoff_count": F.sum("d")}
     )
     as_of = F.timestamp_micros(F.col("tick") * F.lit(step))
-    return _unpivot_counts(per_tick, length, as_of)
+    return counts_to_feature_rows(per_tick, length, as_of)
 
 
 def avg_delta_feature(events: DataFrame, as_of: dt.datetime | str, length: str = "24h",

@@ -1,10 +1,8 @@
 """Declared schemas of the tables and records the library reads and writes."""
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -93,9 +91,6 @@ HANDOFF = StructType(
 QUARANTINE = StructType(MESSAGE.fields + [StructField("reject_reason", StringType())])
 
 __all__ = [
-    "BooleanType",
-    "DoubleType",
-    "IntegerType",
     "ENVELOPE",
     "FEATURE",
     "FEATURE_COLUMNS",

@@ -5,7 +5,6 @@ import os
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from stationflow.operators.ingest import filter_kind, with_event_time
 from stationflow.operators.models import select_features
