@@ -90,26 +90,31 @@ def dropoff_count_60m(events: DataFrame) -> DataFrame:
     return tumbling_count(events, DROPOFF, "60m", "dropoff_count")
 
 
-def station_features(events: DataFrame, pickup_len: str = "30m", dropoff_len: str = "60m") -> DataFrame:
+def station_features(events: DataFrame, pickup_len: str = "30m", dropoff_len: str = "60m",
+                     by: list[str] | None = None) -> DataFrame:
     """The tumbling feature set: pickups per 30 minutes and dropoffs per hour.
 
     Both counts come out of one scan and one aggregation: the window length is
     chosen per row by its kind, so the events are shuffled once instead of once
     per feature. Partial aggregation runs before the shuffle, so a busy station
-    sends one partial count per window and task, not its rows.
+    sends one partial count per window and task, not its rows. ``by`` adds
+    grouping columns of the events (kept in front of the output), e.g. the
+    partition day a row was read from.
     """
+    by = by or []
     kind = F.col("kind")
     is_pickup = kind == F.lit(PICKUP)
     as_of = F.when(is_pickup, window_end(F.col("ts_iso"), pickup_len)).otherwise(
         window_end(F.col("ts_iso"), dropoff_len)
     )
     rows = events.where(kind.isin(PICKUP, DROPOFF)).select(
-        "station_id", "city_id", is_pickup.alias("is_pickup"), as_of.alias("as_of")
+        *by, "station_id", "city_id", is_pickup.alias("is_pickup"), as_of.alias("as_of")
     )
-    counts = measures_with_city(rows, ["station_id", "is_pickup", "as_of"], {"n": F.count(F.lit(1))})
+    counts = measures_with_city(rows, [*by, "station_id", "is_pickup", "as_of"], {"n": F.count(F.lit(1))})
     name = F.when(F.col("is_pickup"), F.lit("pickup_count")).otherwise(F.lit("dropoff_count"))
     length = F.when(F.col("is_pickup"), F.lit(pickup_len)).otherwise(F.lit(dropoff_len))
     return counts.select(
+        *by,
         F.col("city_id"),
         F.col("station_id"),
         name.alias("feature_name"),

@@ -179,3 +179,41 @@ def test_trailing_counts_prune_day_partitions_when_asked(spark, sf001, capsys):
     pruned.explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_one_pass_reprocess_equals_day_by_day(spark):
+    from stationflow.plans.store import refresh_features, reprocess_days
+    from stationflow.sinks.tables import append_raw_events
+
+    def at(d, h, m=0):
+        return dt.datetime(2026, 3, d, h, m)
+
+    # made-up events over three days; "x" sits in day 2's window but is filed under day 3
+    rows = [
+        ("a", "S", None, at(2, 10, 5), "pickup", 1, dt.date(2026, 3, 2)),
+        ("b", "S", "C_01", at(2, 10, 20), "pickup", 1, dt.date(2026, 3, 2)),
+        ("x", "S", "C_09", at(2, 10, 25), "pickup", 1, dt.date(2026, 3, 3)),
+        ("c", "T", "C_02", at(3, 23, 10), "dropoff", 1, dt.date(2026, 3, 3)),
+        ("d", "T", None, at(4, 0, 0), "dropoff", 1, dt.date(2026, 3, 4)),
+    ]
+    raw = spark.createDataFrame(rows, "event_id string, station_id string, city_id string, ts_iso timestamp, "
+                                      "kind string, delta bigint, event_date date")
+    raw_path = fresh_dir(spark, "raw")
+    append_raw_events(raw, raw_path)
+    stored = frame(spark, [
+        (None, "T", "dropoff_count", "60m", 7.0, at(4, 0), dt.date(2026, 3, 3)),
+        ("C_05", "S", "pickup_count", "30m", 9.0, at(2, 10, 30), dt.date(2026, 3, 2)),
+        ("C_05", "S", "pickup_count", "30m", 9.0, at(2, 10, 30), dt.date(2026, 3, 2)),
+    ])
+    a, b = fresh_dir(spark, "a"), fresh_dir(spark, "b")
+    write_feature_table(stored, a)
+    write_feature_table(stored, b)
+    step_counts = {}
+    for d in (2, 3, 4):
+        run = dt.datetime(2026, 3, d, 23, 59, tzinfo=dt.timezone.utc)
+        r = refresh_features(spark, raw_path, a, run).first()
+        step_counts[dt.date(2026, 3, d)] = (r.inserted, r.updated)
+    got = reprocess_days(spark, raw_path, b, dt.date(2026, 3, 2), dt.date(2026, 3, 4))
+    assert bag(read_feature_table(spark, a)) == bag(read_feature_table(spark, b))
+    one_pass = {r.run_date: (r.inserted, r.updated) for r in got.collect()}
+    assert one_pass == {k: v for k, v in step_counts.items() if v != (0, 0)}
