@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from stationflow.operators.features import ts_literal
 from stationflow.operators.forecast import actual_net_change, seasonal_net_change
-from stationflow.schemas import PREDICTION_AVRO_SCHEMA
 from stationflow.session import ensure_utc, write_text_file
-from stationflow.sinks.files import read_avro, write_avro
+from stationflow.sinks.files import read_avro, write_predictions
 
 log = logging.getLogger("stationflow.forecast")
 
@@ -74,5 +73,5 @@ def forecast_net_change(spark: SparkSession, events: DataFrame, stations: DataFr
         F.lit(as_of.date().isoformat()).alias("dt"),
     )
     out = f"{root.rstrip('/')}/predictions/{as_of.strftime('%Y%m%d%H%M')}"
-    write_avro(forecast, out, PREDICTION_AVRO_SCHEMA, partition_by=("region", "dt"))
+    write_predictions(forecast, out, partition_by=("region", "dt"))
     return read_avro(spark, out)

@@ -33,6 +33,36 @@ def model_path(root: str, env: str) -> str:
     return f"{root.rstrip('/')}/models/{env}"
 
 
+def select_best_model(train: DataFrame, test: DataFrame, candidates=DEFAULT_CANDIDATES,
+                      label: str = "target") -> tuple[list[tuple], list[PipelineModel], int]:
+    """Fit each candidate (name, features) on ``train`` and score it on both
+    sides. Returns the result rows (name, position, feature count, training
+    R squared, held-out R squared), the fitted models, and the index of the
+    winner: the greatest held-out R squared, ties to the earlier candidate."""
+    results, fitted = [], []
+    for position, (name, feats) in enumerate(candidates, start=1):
+        model = fit_linear_model(train, feats, label)
+        sides = train.withColumn("is_test", F.lit(False)).unionByName(test.withColumn("is_test", F.lit(True)))
+        scored = score_linear(model, sides)
+        r2 = scored.groupBy("is_test").agg(r2_score(scored, label).alias("r2")).collect()
+        by_side = {bool(r["is_test"]): r["r2"] for r in r2}
+        results.append((name, position, len(feats), by_side.get(False), by_side.get(True)))
+        fitted.append(model)
+    best = max(range(len(results)), key=lambda i: (
+        results[i][4] if results[i][4] is not None else float("-inf"), -results[i][1]))
+    return results, fitted, best
+
+
+def publish_model(spark: SparkSession, model: PipelineModel, root: str, env: str, metadata: dict) -> str:
+    """Store a model and its metadata JSON under the environment's one model
+    path, replacing what was published there before."""
+    target = model_path(root, env)
+    model.write().overwrite().save(f"{target}/model")
+    write_text_file(spark, f"{target}/metadata.json", json.dumps({**metadata, "env": env}))
+    log.info("published to %s: %s", target, metadata)
+    return target
+
+
 def train_select_publish(
     spark: SparkSession,
     rows: DataFrame,
@@ -56,35 +86,18 @@ def train_select_publish(
     prepared = train_test_split(complete_rows(rows, features + [label]), key)
     prepared.write.mode("overwrite").option("compression", "snappy").parquet(prepared_path)
     prepared = spark.read.parquet(prepared_path)
-    train = prepared.where(~F.col("is_test"))
-
-    results, models = [], []
-    for position, (name, feats) in enumerate(candidates, start=1):
-        model = fit_linear_model(train, feats, label)
-        scored = score_linear(model, prepared)
-        r2 = scored.groupBy("is_test").agg(r2_score(scored, label).alias("r2")).collect()
-        by_side = {bool(r["is_test"]): r["r2"] for r in r2}
-        results.append((name, position, len(feats), by_side.get(False), by_side.get(True)))
-        models.append(model)
-
-    best = max(range(len(results)), key=lambda i: (
-        results[i][4] if results[i][4] is not None else float("-inf"), -results[i][1]))
-    out_rows = [(*r, i == best) for i, r in enumerate(results)]
-
-    target = model_path(root, env)
-    models[best].write().overwrite().save(f"{target}/model")
-    meta = {
+    train = prepared.where(~F.col("is_test")).drop("is_test")
+    test = prepared.where(F.col("is_test")).drop("is_test")
+    results, fitted, best = select_best_model(train, test, candidates, label)
+    publish_model(spark, fitted[best], root, env, {
         "label": results[best][0],
         "version": run_ts.strftime("%Y%m%d%H%M%S"),
-        "env": env,
         "r2": results[best][4],
         "trained_at": run_ts.strftime("%Y-%m-%dT%H:%M:%SZ"),
         "validation_date": (run_ts.date() - dt.timedelta(days=1)).isoformat(),
-    }
-    write_text_file(spark, f"{target}/metadata.json", json.dumps(meta))
-    log.info("published %s to %s: %s", meta["label"], target, meta)
+    })
     return spark.createDataFrame(
-        out_rows,
+        [(*r, i == best) for i, r in enumerate(results)],
         "label string, position int, n_features int, r2_train double, r2_test double, winner boolean",
     )
 

@@ -41,10 +41,12 @@ def station_window_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pickup_count_30m(spark: SparkSession, root: str) -> DataFrame:
+    """Pickups per station in epoch-aligned half-open 30-minute windows, as feature rows."""
     return feat.pickup_count_30m(_events(spark, root))
 
 
 def dropoff_count_60m(spark: SparkSession, root: str) -> DataFrame:
+    """Dropoffs per station in epoch-aligned half-open 60-minute windows, as feature rows."""
     return feat.dropoff_count_60m(_events(spark, root))
 
 
@@ -57,26 +59,32 @@ def trailing_count_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trailing_counts_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup and dropoff counts per station over the two hours before 18:00 on 2026-03-09, as two columns."""
     return feat.trailing_counts_wide(_events(spark, root), "2026-03-09T18:00:00Z", "2h")
 
 
 def backfill_trailing_features(spark: SparkSession, root: str) -> DataFrame:
+    """What the five-hour trailing count job would have written at every 30-minute tick of the history."""
     return feat.backfill_trailing_features(_events(spark, root), "5h", "30m")
 
 
 def avg_delta_feature(spark: SparkSession, root: str) -> DataFrame:
+    """Mean delta of each station's pickups over the 24 hours before 2026-03-10."""
     return feat.avg_delta_feature(_events(spark, root), "2026-03-10T00:00:00Z", "24h")
 
 
 def peak_station_feature(spark: SparkSession, root: str) -> DataFrame:
+    """1.0 for stations whose event count before 2026-03-16 reaches the exact 0.9 quantile, else 0.0."""
     return feat.peak_station_feature(_events(spark, root), "2026-03-16T00:00:00Z", 0.9)
 
 
 def approx_peak_station_feature(spark: SparkSession, root: str) -> DataFrame:
+    """The peak-station flag with an approximate 0.9 quantile, for histories too large for an exact one."""
     return feat.peak_station_feature(_events(spark, root), "2026-03-16T00:00:00Z", 0.9, approximate=True)
 
 
 def station_net_change(spark: SparkSession, root: str) -> DataFrame:
+    """Dropoffs minus pickups per station and hour: the forecast target."""
     return feat.station_net_change(_events(spark, root), "1h")
 
 
@@ -85,75 +93,91 @@ def station_net_change(spark: SparkSession, root: str) -> DataFrame:
 # --- feature store reads ------------------------------------------------------
 
 def merge_features(spark: SparkSession, root: str) -> DataFrame:
+    """Stored feature rows after a keyed merge of the tumbling features of all events."""
     source = feat.station_features(_events(spark, root))
     store.assert_unique_keys(source)
     return store.merge_features(_features(spark, root), source).drop("_merge")
 
 
 def latest_features(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored row for each station, feature and window length."""
     return store.latest_features(_features(spark, root))
 
 
 def pivot_latest_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's newest five-hour pickup and dropoff counts as columns."""
     return store.pivot_latest_features(_features(spark, root), ["pickup_count", "dropoff_count"], "5h")
 
 
 def pivot_features_at(spark: SparkSession, root: str) -> DataFrame:
+    """Five-hour pickup and dropoff counts of every station at noon on 2026-03-09, as columns."""
     return store.pivot_features(
         _features(spark, root), ["pickup_count", "dropoff_count"], "5h", TRAILING_AS_OF
     )
 
 
 def lookup_station_features(spark: SparkSession, root: str) -> DataFrame:
+    """All stored feature rows of the busiest station with window length 5h."""
     return store.lookup_features(_features(spark, root), "B_0000000", "5h")
 
 
 def feature_history(spark: SparkSession, root: str) -> DataFrame:
+    """All stored feature rows, newest first."""
     return store.feature_history(_features(spark, root))
 
 
 def latest_events(spark: SparkSession, root: str) -> DataFrame:
+    """The ten newest raw events by event time."""
     return store.latest_events(_events(spark, root), 10)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Any five raw events, for a quick look."""
     return store.preview(_events(spark, root), 5)
 
 
 def expire_audit_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored feature rows younger than 14 days at 2026-03-20."""
     return store.expire_audit_rows(_features(spark, root), "2026-03-20T00:00:00Z", 14)
 
 
 def count_day_events(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events per event_date partition, for the run log."""
     return store.count_day_events(_events(spark, root))
 
 
 def profile_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, column count and column names of the hand-off rows."""
     return store.profile_dataset(read_table(spark, root, "handoff_rows"))
 
 
 # --- ingestion ------------------------------------------------------------------
 
 def quarantine_invalid_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every message that validation rejects, with the first reason it fails."""
     parsed = ingest.parse_events(read_table(spark, root, "event_messages"))
     _, rejected = ingest.split_invalid_events(parsed)
     return rejected.select("msg_id", "publish_ts", "value", "reject_reason")
 
 
 def decode_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Each pushed envelope's message text, or null with bad_base64 or bad_utf8."""
     decoded = ingest.decode_envelope(read_table(spark, root, "event_envelopes"))
     return decoded.select("delivery_id", "text", "reason")
 
 
 def replay_events_as_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored raw events encoded back into wire JSON messages."""
     return ingest.encode_events(_events(spark, root))
 
 
 def filter_delimited_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Debug lines of the raw events whose fifth comma-separated field is exactly 'pickup'."""
     return ingest.filter_delimited(ingest.debug_lines(_events(spark, root)), 4, "pickup")
 
 
 def api_reply_people_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One greeting line per person listed in the successful stored web-service replies."""
     return ingest.explode_people(read_table(spark, root, "api_replies"))
 
 
@@ -167,26 +191,32 @@ def _scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Actual-by-predicted counts and accuracy of each classifier at threshold 0.5."""
     return metrics.confusion_matrix(_scores(spark, root)).select("model", "tn", "fp", "fn", "tp", "accuracy")
 
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """True and false positive rates of each classifier at every distinct score."""
     return metrics.roc_curve(_scores(spark, root))
 
 
 def precision_recall_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of each classifier at every distinct score."""
     return metrics.precision_recall_curve(_scores(spark, root))
 
 
 def average_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Average precision of each classifier, the step-wise sum over its precision-recall curve."""
     return metrics.average_precision(_scores(spark, root))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact area under each classifier's ROC curve, ties counted as half."""
     return metrics.roc_auc(_scores(spark, root))
 
 
 def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Area under each classifier's ROC curve over a fixed score histogram."""
     return metrics.approx_roc_auc(_scores(spark, root))
 
 
@@ -195,6 +225,7 @@ def _regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """Deterministic 80/20 split of the regression rows by MD5 of their id."""
     return models.train_test_split(_regression(spark, root), "row_id").select("row_id", "is_test")
 
 
@@ -221,6 +252,7 @@ def fit_linear(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out MAE, RMSE and R squared of the least-squares model."""
     rows = _split_complete(spark, root)
     model = models.fit_linear_model(rows.where(~F.col("is_test")), REGRESSION_FEATURES)
     scored = models.score_linear(model, rows.where(F.col("is_test")))
@@ -303,10 +335,12 @@ def ingest_pushed_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def debug_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events written as comma-joined debug lines and read back."""
     return ingest_jobs.debug_event_lines(spark, _events(spark, root), fresh_dir(spark, "debug_lines"))
 
 
 def csv_handoff(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-off rows written as CSV by a producer and read back by a consumer."""
     return ingest_jobs.csv_handoff(spark, read_table(spark, root, "handoff_rows"), fresh_dir(spark, "handoff"))
 
 
@@ -333,6 +367,7 @@ def train_class_logistic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class probabilities and the predicted class of every sample."""
     samples, model, _ = _class_model(spark, root)
     return models.predict_classes(model, samples, CLASS_FEATURES, "sample_id", 3)
 
@@ -345,6 +380,7 @@ def cross_val_predict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_select_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Fit two candidate linear models, publish the one with the best held-out R squared."""
     return training.train_select_publish(spark, _regression(spark, root), fresh_dir(spark, "training"), RUN_TS)
 
 

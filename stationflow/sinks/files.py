@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stationflow.operators.ingest import debug_line
+from stationflow.schemas import PREDICTION_AVRO_SCHEMA
 
 # Spark's built-in Avro source, by short name and by class name (the short
 # name needs the Avro module registered; the class name works whenever the
@@ -75,3 +76,9 @@ def read_avro(spark, path: str) -> DataFrame:
                 raise
             last_error = exc
     raise RuntimeError("the Avro data source is not on the classpath") from last_error
+
+
+def write_predictions(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Forecast rows (station_id, net_change, prediction_time, plus any
+    partition columns) as snappy Avro under the required record schema."""
+    write_avro(df, path, PREDICTION_AVRO_SCHEMA, partition_by)
