@@ -268,7 +268,7 @@ def _per_city_params(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     train = rows.where(~F.col("is_test"))
     glob = models.linear_params(models.fit_linear_model(train, REGRESSION_FEATURES), REGRESSION_FEATURES)
     own = models.fit_linear_by_group(train, "city_id", REGRESSION_FEATURES, min_rows=4)
-    cities = rows.select("city_id").distinct()
+    cities = _regression(spark, root).select("city_id").distinct()
     j = cities.join(own, "city_id", "left")
     solved = F.coalesce(F.col("solved"), F.lit(False))
     params = j.select(
