@@ -117,22 +117,30 @@ def roc_auc(scored: DataFrame, group: str = "model") -> DataFrame:
     return _auc_from_counts(cumulative_counts(score_counts(scored, group), group), group)
 
 
-def approx_roc_auc(scored: DataFrame, group: str = "model", bins: int = 1 << 16) -> DataFrame:
-    """Area under the ROC curve over a fixed histogram of scores.
-
-    Scores are binned into ``bins`` equal-width bins per group, so the work
-    after the first aggregation is bounded by groups x bins however many rows
-    are scored. Pairs falling in one bin are counted as ties; with 65,536 bins
-    the error stays far below 0.005 unless scores crowd into a 1/65,536 slice.
+def relative_bin(score: Column, bits: int = 20) -> Column:
+    """An order-preserving bin of a double with relative width 2**-bits: the
+    binary exponent and the top ``bits`` bits of the mantissa. Scores in one
+    bin differ by less than one part in 2**bits, whatever the range of the
+    other scores, so an outlier cannot widen anyone's bin."""
+    mag = F.abs(score)
+    exp = F.floor(F.log2(mag))
+    frac = F.floor((mag / F.pow(F.lit(2.0), exp) - F.lit(1.0)) * F.lit(float(1 << bits)))
+    key = (exp + F.lit(1100)) * F.lit(1 << bits) + frac
+    return F.when(score > 0, key).when(score < 0, -key).otherwise(F.lit(0)).cast("double")
+
+
+def approx_roc_auc(scored: DataFrame, group: str = "model", bits: int = 20) -> DataFrame:
+    """Area under the ROC curve over binned scores.
+
+    Each score is replaced by its relative bin (see relative_bin) before the
+    per-score counting, so the work after the first, map-side combined
+    aggregation is bounded by the number of occupied bins, not by the number
+    of distinct scores. Pairs inside one bin count as ties; the error is at
+    most half the share of positive-negative pairs closer than one part in
+    2**bits, and zero when no two distinct scores are that close.
     """
-    s = scored.where(F.col("score").isNotNull())
-    ranges = s.groupBy(group).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    binned = F.when(
-        width > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / width * bins), F.lit(bins - 1))
-    ).otherwise(F.lit(0)).cast("double")
-    h = s.join(ranges, group).select(group, binned.alias("score"), "label")
-    return _auc_from_counts(cumulative_counts(score_counts(h, group), group), group)
+    s = scored.where(F.col("score").isNotNull()).select(group, relative_bin(F.col("score"), bits).alias("score"), "label")
+    return _auc_from_counts(cumulative_counts(score_counts(s, group), group), group)
 
 
 def confusion_matrix(scored: DataFrame, group: str = "model", threshold: float = 0.5) -> DataFrame:

@@ -125,3 +125,37 @@ def test_curves_with_an_outlier_score(spark):
     for k, r in enumerate(roc):
         assert r.tp == sum(1 for _, l, s in rows if l == 1 and s >= r.threshold)
         assert r.fp == sum(1 for _, l, s in rows if l == 0 and s >= r.threshold)
+
+
+def test_approx_auc_is_close_with_outliers(spark):
+    rng = np.random.default_rng(11)
+    n = 4000
+    labels = rng.integers(0, 2, n)
+    scores = np.clip(rng.normal(0.4 + 0.2 * labels, 0.15), 0, 1)
+    rows = [("m", int(l), float(s)) for l, s in zip(labels, scores)] + [("m", 1, 1e9), ("m", 0, -1e9)]
+    df = spark.createDataFrame(rows, "model string, label int, score double")
+    exact = metrics.roc_auc(df).first().auc
+    approx = metrics.approx_roc_auc(df).first().auc
+    assert abs(approx - exact) <= 0.005
+
+
+def test_relative_bins_keep_order(spark):
+    values = [-5.0, -1.0, -0.001, 0.0, 1e-300, 0.001, 0.5, 0.999, 1.0, 2.0, 3.999, 4.0, 1e12]
+    df = spark.createDataFrame([(v,) for v in values], "s double")
+    keys = [r.k for r in df.select(metrics.relative_bin(F.col("s")).alias("k")).collect()]
+    assert keys == sorted(keys)
+    assert len(set(keys)) == len(values)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approx_auc_on_stored_scores(spark, sf):
+    from tests.conftest import data_dir
+
+    root = data_dir(sf)
+    exact = {r.model: r.auc for r in queries.roc_auc(spark, root).collect()}
+    approx = {r.model: r.auc for r in queries.approx_roc_auc(spark, root).collect()}
+    assert exact.keys() == approx.keys()
+    for m, a in exact.items():
+        assert (a is None) == (approx[m] is None)
+        if a is not None:
+            assert abs(approx[m] - a) <= 0.005
