@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.timefmt import iso_utc_text, parse_event_time
 from stationflow.functions.validate import event_fields, raw_fields, reject_reason
 from stationflow.schemas import RAW_EVENT_COLUMNS
+from stationflow.session import ensure_utc
 
 # Standard base64: groups of four from A-Z a-z 0-9 + /, '=' padding at the end.
 BASE64_TEXT = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
@@ -164,7 +165,8 @@ def with_event_time(df: DataFrame, col: str = "ts_iso") -> DataFrame:
     elif kind == "timestamp":
         ts = F.col(col)
     elif kind == "timestamp_ntz":
-        ts = F.to_utc_timestamp(F.col(col).cast("timestamp"), F.current_timezone())
+        ensure_utc(df.sparkSession)
+        ts = F.col(col).cast("timestamp")
     else:
         raise TypeError(f"{col} is {kind}; expected ISO text or a timestamp")
     out = df.withColumn(col, ts)
