@@ -23,6 +23,7 @@ from stationflow.schemas import FEATURE_COLUMNS
 
 PICKUP = "pickup"
 DROPOFF = "dropoff"
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def ts_literal(value: dt.datetime | str) -> Column:
@@ -31,7 +32,7 @@ def ts_literal(value: dt.datetime | str) -> Column:
         value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    micros = int(value.timestamp()) * 1_000_000 + value.microsecond
+    micros = (value - _EPOCH) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
 
 
