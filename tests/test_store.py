@@ -217,3 +217,36 @@ def test_one_pass_reprocess_equals_day_by_day(spark):
     assert bag(read_feature_table(spark, a)) == bag(read_feature_table(spark, b))
     one_pass = {r.run_date: (r.inserted, r.updated) for r in got.collect()}
     assert one_pass == {k: v for k, v in step_counts.items() if v != (0, 0)}
+
+
+def test_refresh_of_an_empty_day_changes_nothing(spark, sf001, target):
+    from stationflow.plans.store import refresh_features
+
+    path = fresh_dir(spark, "t")
+    write_feature_table(target, path)
+    before = bag(read_feature_table(spark, path))
+    run = dt.datetime(2030, 1, 1, 23, 40, tzinfo=dt.timezone.utc)
+    r = refresh_features(spark, f"{sf001}/ride_events.parquet", path, run).first()
+    assert (r.n_events, r.inserted, r.updated) == (0, 0, 0)
+    assert bag(read_feature_table(spark, path)) == before
+
+
+def test_refresh_writes_the_audit_copy(spark, sf001, target):
+    import json
+
+    from stationflow.plans.store import refresh_features
+
+    path, audit = fresh_dir(spark, "t"), fresh_dir(spark, "audit")
+    write_feature_table(target, path)
+    run = dt.datetime(2026, 3, 9, 23, 40, tzinfo=dt.timezone.utc)
+    r = refresh_features(spark, f"{sf001}/ride_events.parquet", path, run, audit, "r1").first()
+    folder = f"{audit}/run/20260309T234000_r1/features"
+    lines = [json.loads(l) for f in glob.glob(f"{folder}/part-*") for l in open(f) if l.strip()]
+    items = [x for batch in lines for x in batch]
+    assert all(isinstance(b, list) and b for b in lines)
+    from stationflow.operators.features import station_features
+
+    day = spark.read.parquet(f"{sf001}/ride_events.parquet").where(F.col("event_date") == F.lit(dt.date(2026, 3, 9)))
+    assert r.n_events == day.count() and len(items) == station_features(day).count()
+    assert {x["window_len"] for x in items} == {"30m", "60m"}
+    assert all(x["event_date"] == "2026-03-09" for x in items)
