@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +86,10 @@ def features_from_jsonl(spark: SparkSession, path: str, output: str) -> DataFram
     seen = Observation("lines")
     valid, _ = split_invalid_events(parse_events(read_lines(spark, path), counts=seen))
     station_features(valid).write.mode("overwrite").json(output)
-    n = seen.get
+    try:
+        n = seen.get
+    except Py4JJavaError:
+        n = {}  # no file was read, so nothing was observed
     log.info("read %d event lines from %s (%d valid)", n.get("valid", 0) + n.get("rejected", 0), path, n.get("valid", 0))
     return spark.read.schema(FEATURE).json(output)
 
