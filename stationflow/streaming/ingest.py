@@ -14,7 +14,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
 
 from stationflow.operators.ingest import parse_events, split_invalid_events
 from stationflow.schemas import MESSAGE
@@ -33,26 +32,13 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.load(source)
 
 
-class BatchRowLogger(StreamingQueryListener):
-    """Logs, per micro-batch, the rows a query observed under ``metric``."""
-
-    def __init__(self, metric: str):
-        self.metric = metric
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        p = event.progress
-        observed = p.observedMetrics.get(self.metric) if p.observedMetrics else None
+def log_batches(query, metric: str) -> None:
+    """Log, per micro-batch, the rows a query observed under ``metric``
+    (from the progress reports Spark keeps for recent batches)."""
+    for p in query.recentProgress:
+        observed = p.observedMetrics.get(metric) if p.observedMetrics else None
         if observed is not None:
-            log.info("%s batch %d: %s rows", self.metric, p.batchId, observed["rows"])
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
+            log.info("%s batch %d: %s rows", metric, p.batchId, observed["rows"])
 
 
 def ingest_events(spark: SparkSession, source: str, table_path: str, quarantine_path: str,
@@ -67,33 +53,26 @@ def ingest_events(spark: SparkSession, source: str, table_path: str, quarantine_
     valid, rejected = split_invalid_events(parse_events(messages))
     valid = valid.observe("appended", F.count(F.lit(1)).alias("rows"))
     rejected = rejected.observe("quarantined", F.count(F.lit(1)).alias("rows"))
-    listeners = [BatchRowLogger("appended"), BatchRowLogger("quarantined")]
-    for listener in listeners:
-        spark.streams.addListener(listener)
-    try:
-        queries = []
-        for df, out, name, parts in (
-            (valid, table_path, "raw", ["event_date"]),
-            (rejected, quarantine_path, "quarantine", []),
-        ):
-            writer = (
-                df.writeStream.format("parquet")
-                .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
-                .outputMode("append")
-            )
-            if parts:
-                writer = writer.partitionBy(*parts)
-            if drain:
-                writer = writer.trigger(availableNow=True)
-            queries.append(writer.start(out))
-        if drain:
-            for q in queries:
-                q.awaitTermination()
-        return queries
-    finally:
+    queries = []
+    for df, out, name, parts in (
+        (valid, table_path, "raw", ["event_date"]),
+        (rejected, quarantine_path, "quarantine", []),
+    ):
+        writer = (
+            df.writeStream.format("parquet")
+            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
+            .outputMode("append")
+        )
+        if parts:
+            writer = writer.partitionBy(*parts)
         if drain:
-            for listener in listeners:
-                spark.streams.removeListener(listener)
+            writer = writer.trigger(availableNow=True)
+        queries.append(writer.start(out))
+    if drain:
+        for q, metric in zip(queries, ("appended", "quarantined")):
+            q.awaitTermination()
+            log_batches(q, metric)
+    return queries
 
 
 def process_new_files(spark: SparkSession, landing: str, output: str, checkpoint: str,

@@ -20,7 +20,8 @@ def msg(i, station, ts, kind="pickup", delta="1"):
             f'"ts_iso": "{ts}", "kind": "{kind}", "delta": {delta}}}')
 
 
-def test_ingest_stream_resumes_without_loss_or_doubling(spark):
+def test_ingest_stream_resumes_without_loss_or_doubling(spark, caplog):
+    caplog.set_level("INFO", logger="stationflow.streaming")
     base = fresh_dir(spark, "ingest")
     first = [msg(1, "S", "2026-03-02T10:00:00Z"), msg(2, "S", "2026-03-02T10:05:00Z"), (3, dt.datetime(2026, 3, 2), "not json")]
     second = [msg(4, "T", "2026-03-03T01:00:00+02:00"), msg(5, "T", "bad-time")]
@@ -36,6 +37,7 @@ def test_ingest_stream_resumes_without_loss_or_doubling(spark):
     assert t.ts_iso == dt.datetime(2026, 3, 2, 23) and t.event_date == dt.date(2026, 3, 2)
     bad = spark.read.parquet(f"{base}/bad")
     assert sorted((r.msg_id, r.reject_reason) for r in bad.collect()) == [(3, "bad_json"), (5, "bad_ts")]
+    assert "appended batch 0: 2 rows" in caplog.text
 
 
 def test_streamed_features_converge_to_the_batch_merge(spark):
