@@ -10,6 +10,7 @@ estimators. Scoring is a column expression or ``transform``: no shuffle.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -257,18 +258,21 @@ def cross_val_predict(df: DataFrame, features: list[str], label: str, key: str,
     rows = complete_rows(df, features).withColumn("fold", hash_bucket(F.col(key), seed, folds))
     rows = rows.withColumn(label, F.col(label).cast("double"))
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    parts = []
-    for k in range(folds):
+
+    def fit_fold(k: int) -> DataFrame:
         train = rows.where(F.col("fold") != k)
         test = rows.where(F.col("fold") == k)
         forest = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=num_trees, seed=seed)
         model = Pipeline(stages=[assembler, forest]).fit(train)
-        parts.append(
-            model.transform(test).select(
-                key, "fold", F.col(label).cast("int").alias("y"),
-                vector_to_array(F.col("probability"))[1].alias("proba"),
-            )
+        return model.transform(test).select(
+            key, "fold", F.col(label).cast("int").alias("y"),
+            vector_to_array(F.col("probability"))[1].alias("proba"),
         )
+
+    # The fold fits are independent Spark jobs; submitting them together lets
+    # the cluster run them side by side.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(fit_fold, range(folds)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
