@@ -9,6 +9,7 @@ names no folder itself.
 from __future__ import annotations
 
 import contextlib
+import datetime
 import logging
 import tempfile
 import uuid
@@ -106,11 +107,16 @@ def single_writer(spark: SparkSession, table_path: str):
     Creating the file fails when another writer holds it, so two jobs never
     rewrite the same table at once. Spark readers skip files starting with '_'.
     """
-    fs, p = _fs_path(spark, f"{table_path.rstrip('/')}/_writer.lock")
+    lock = f"{table_path.rstrip('/')}/_writer.lock"
+    fs, p = _fs_path(spark, lock)
     try:
         out = fs.create(p, False)
     except Exception as exc:
-        raise RuntimeError(f"another writer holds {table_path}") from exc
+        held = ""
+        if fs.exists(p):
+            since = datetime.datetime.fromtimestamp(fs.getFileStatus(p).getModificationTime() / 1000, datetime.timezone.utc)
+            held = f" since {since.isoformat()}; if no writer is running, an operator may remove {lock}"
+        raise RuntimeError(f"another writer holds {table_path}{held}") from exc
     out.close()
     try:
         yield
