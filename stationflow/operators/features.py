@@ -297,19 +297,25 @@ def station_net_change(events: DataFrame, length: str = "1h") -> DataFrame:
     )
 
 
-def batch_features(features: DataFrame, shards: int = 64) -> DataFrame:
+def batch_features(features: DataFrame, max_items: int = 10000) -> DataFrame:
     """Gather feature rows into lists per (window_len, as_of) for the audit copy.
 
-    Rows of one window are spread over ``shards`` lists by a hash of the
-    station, so no list grows with the number of stations beyond
-    stations/shards. Each list is sorted by station_id, then feature_name, and
-    is never empty; empty input gives no rows.
+    A window's rows are split over ceil(rows / max_items) lists by a hash of
+    station and feature, so a list stays near ``max_items`` entries however
+    many stations report. The per-window row counts are one small row per
+    window, joined back (adaptive execution broadcasts them once measured).
+    Each list is sorted by station_id, then feature_name, and is never empty;
+    empty input gives no rows.
     """
+    sizes = features.groupBy("window_len", "as_of").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_items))).cast("long").alias("_shards")
+    )
     entry = F.struct(
         F.col("station_id"), F.col("feature_name"), F.col("city_id"), F.col("value"), F.col("event_date")
     )
     grouped = (
-        features.withColumn("shard", F.pmod(F.xxhash64("station_id"), F.lit(shards)))
+        features.join(sizes, ["window_len", "as_of"])
+        .withColumn("shard", F.pmod(F.xxhash64("station_id", "feature_name"), F.col("_shards")))
         .groupBy("window_len", "as_of", "shard")
         .agg(F.sort_array(F.collect_list(entry)).alias("items"))
     )
