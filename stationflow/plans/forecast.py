@@ -26,24 +26,30 @@ def _forecast(use_seasonal: bool) -> Column:
 
 
 def forecast_net_change(spark: SparkSession, events: DataFrame, stations: DataFrame, root: str,
-                        as_of: dt.datetime, horizon: str = "3h", days: int = 7, env: str = "dev") -> DataFrame:
+                        as_of: dt.datetime, horizon: str = "3h", days: int = 7, env: str = "dev",
+                        check_days: int = 3) -> DataFrame:
     """Forecast dropoffs minus pickups per station in [as_of, as_of + horizon).
 
     Two candidates: the station's seasonal median (same clock-time window on
     each of the previous ``days`` days) and the zero forecast. The seasonal
-    model is kept only if its mean absolute error on the previous day's
-    window, forecast from the history before it, is no worse than zero's.
+    model is kept only if its mean absolute error over the same window on each
+    of the previous ``check_days`` days, each forecast from the history
+    before it, is no worse than zero's.
     Only events before as_of are read. The forecast is written as snappy Avro
     under a required record schema, partitioned by region and date, in a
     folder named for the run's minute, and returned as read back.
     """
     ensure_utc(spark)
     hist = events.where(F.col("ts_iso") < ts_literal(as_of))
+    checks = None
+    for k in range(1, check_days + 1):
+        start = as_of - dt.timedelta(days=k)
+        one = seasonal_net_change(hist, start, horizon, days).join(
+            actual_net_change(hist, start, horizon), "station_id", "left"
+        ).withColumn("actual", F.coalesce(F.col("actual"), F.lit(0)))
+        checks = one if checks is None else checks.unionByName(one)
     check_start = as_of - dt.timedelta(days=1)
-    check = seasonal_net_change(hist, check_start, horizon, days).join(
-        actual_net_change(hist, check_start, horizon), "station_id", "left"
-    ).withColumn("actual", F.coalesce(F.col("actual"), F.lit(0)))
-    err = check.agg(
+    err = checks.agg(
         F.avg(F.abs(F.col("actual") - F.round(F.col("seasonal")))).alias("seasonal"),
         F.avg(F.abs(F.col("actual"))).alias("zero"),
     ).first()
@@ -56,6 +62,7 @@ def forecast_net_change(spark: SparkSession, events: DataFrame, stations: DataFr
         "model": "seasonal_median" if use_seasonal else "zero",
         "trained_at": as_of.strftime("%Y-%m-%dT%H:%M:%SZ"),
         "validation_date": check_start.date().isoformat(),
+        "validation_days": check_days,
         "validation_mae": {"seasonal": err.seasonal, "zero": err.zero},
         "days": days,
         "horizon": horizon,
