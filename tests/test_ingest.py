@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationflow import queries
 from stationflow.operators import ingest
 from tests.conftest import data_dir
-from tests.reference_validator import decode, validate
+from tests.rule_checker import decode, validate
 
 
 def _events_of(rows):
