@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from stationflow.operators import features as feat
 from stationflow.operators import forecast as forecast_ops
 from stationflow.operators import ingest, metrics, models, store
-from stationflow.plans import ingest as ingest_jobs
 from stationflow.plans import forecast as forecast_job
+from stationflow.plans import ingest as ingest_jobs
 from stationflow.plans import training
+from stationflow.schemas import FEATURE
 from stationflow.session import fresh_dir
 from stationflow.sinks import tables
 from stationflow.sources.tables import read_table
@@ -94,7 +95,11 @@ def station_net_change(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_features(spark: SparkSession, root: str) -> DataFrame:
     """Stored feature rows after a keyed merge of the tumbling features of all events."""
-    source = feat.station_features(_events(spark, root))
+    # The features are written once and read back, so the repeated-key check
+    # and the merge share one scan of the events.
+    staged = fresh_dir(spark, "merge_source")
+    feat.station_features(_events(spark, root)).write.parquet(staged)
+    source = spark.read.schema(FEATURE).parquet(staged)
     store.assert_unique_keys(source)
     return store.merge_features(_features(spark, root), source).drop("_merge")
 
