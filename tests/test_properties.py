@@ -51,3 +51,30 @@ def test_merge_is_idempotent_and_counts_rows(spark, target_rows, source_rows):
     once = once.drop("_merge")
     twice = merge_features(once, source).drop("_merge")
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+events_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(["S", "T", "U"]),
+        st.none() | st.sampled_from(["C_01", "C_02"]),
+        st.integers(min_value=0, max_value=12 * 3600 - 1),
+        st.sampled_from(["pickup", "dropoff", "other", "Pickup", "dropoff "]),
+    ),
+    min_size=1, max_size=60,
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events_strategy, st.integers(min_value=1, max_value=24))
+def test_backfill_tick_equals_trailing_job(spark, rows, tick_index):
+    from stationflow.operators import features as feat
+
+    base = dt.datetime(2026, 3, 2)
+    full = [(f"e-{i}", s, c, base + dt.timedelta(seconds=t), k, 1, base.date()) for i, (s, c, t, k) in enumerate(rows)]
+    events = spark.createDataFrame(full, RAW_EVENT)
+    tick = base + dt.timedelta(minutes=30 * tick_index)
+    back = feat.backfill_trailing_features(events).where(F.col("as_of") == F.lit(tick))
+    want = feat.trailing_count_features(events, tick.replace(tzinfo=dt.timezone.utc), "5h")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    total = feat.station_features(events).agg(F.sum("value")).first()[0] or 0
+    assert total == sum(1 for r in rows if r[3] in ("pickup", "dropoff"))
