@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stationflow.llm import exact_dedup, packing
+
 
-from stationflow.llm import exact_dedup
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -14,3 +22,9 @@ def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact_dedup.exact_duplicates(_documents(spark, folder, "doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens, neighbours together; each piece with a checksum of its ids."""
+    pieces = packing.pack_documents(_documents(spark, folder, "doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
