@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import exact_dedup, packing
+from stationflow.llm import exact_dedup, packing, pieces, rule_ledger
 
 
 def tokenizer_file(name: str) -> str:
@@ -28,3 +28,25 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of 2048 tokens, neighbours together; each piece with a checksum of its ids."""
     pieces = packing.pack_documents(_documents(spark, folder, "doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded into pieces and decoded again: digests of the ids and of the decoded text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_documents(_documents(spark, folder, "doc_id", "text"), model)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measurements, failed rules and verdict under the strict policy."""
+    ledger = rule_ledger.apply_policy(rule_ledger.rule_ledger(_documents(spark, folder, "doc_id", "text")), rule_ledger.STRICT)
+    base = F.lit(rule_ledger.Policy("base", rule_ledger.BASE).mask)
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (F.col("failed").bitwiseAND(base) != 0).alias("base_failed"), "kept", "failed",
+    )
