@@ -29,26 +29,34 @@ from stationflow.session import fresh_dir
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A split never crosses a space that is followed by text.
 WORD_START = re.compile(r" (?=\S)")
+SPACED = re.compile(r" (?!\S)")
 HASHED, DIMENSIONS, GRID_BITS = 512, 3, 20
 
 
 @functools.lru_cache(maxsize=2)
-def _word_cache(ranks_file: str) -> WordCache:
+def _tokenizer(ranks_file: str):
+    """The encoding, and a cache of words that follow a space."""
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return WordCache(lambda words: map(encoding.encode_ordinary, words))
+    widths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+    widths[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(words):
+        """A space before a letter or sign starts a token whatever stands before it, so the words make one text."""
+        ids = np.array(encoding.encode_ordinary("".join([" " + word for word in words])), dtype=np.int32)
+        return ids, np.searchsorted(np.cumsum(widths[ids]), np.cumsum([len(word.encode()) + 1 for word in words])) + 1
+
+    return encoding, WordCache(encode)
 
 
 def token_ids(text: str, ranks_file: str) -> np.ndarray:
     """Byte-level token ids of a text; strings of special tokens are ordinary text."""
-    if "  " in text or " \n" in text or re.search(r" \s", text):
-        first, *rest = WORD_START.split(text)
-    else:
-        first, *rest = text.split(" ")
-    return _word_cache(ranks_file).tokens([first, *(" " + word for word in rest)])[0]
+    encoding, cache = _tokenizer(ranks_file)
+    first, *rest = WORD_START.split(text) if SPACED.search(text) else text.split(" ")
+    return np.concatenate([np.array(encoding.encode_ordinary(first), dtype=np.int32), cache.tokens(rest)[0]])
 
 
 @functools.lru_cache(maxsize=1)
@@ -58,7 +66,7 @@ def _projection() -> np.ndarray:
 
 def place(ids: np.ndarray) -> np.ndarray:
     """A document's point: its hashed token counts, damped and scaled to length one, projected."""
-    counts = np.sqrt(np.bincount(ids % HASHED, minlength=HASHED))
+    counts = np.sqrt(np.bincount(ids & (HASHED - 1), minlength=HASHED))
     return counts @ _projection() / max(1.0, float(np.sqrt(counts @ counts)))
 
 

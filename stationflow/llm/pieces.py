@@ -13,7 +13,6 @@ removes; further columns are ignored; an empty table gives an empty result.
 from __future__ import annotations
 
 import functools
-import re
 
 import numpy as np
 import pandas as pd
@@ -24,8 +23,6 @@ from pyspark.sql import functions as F
 from stationflow.llm.wordcache import WordCache
 
 SPACE = "▁"
-#: A word with the spaces before it; no piece reaches across its border.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Appended to a model, these fields turn its own normalisation off.
 NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
@@ -140,26 +137,33 @@ class PieceEncoder:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
         self.sizes = np.array([1 if self.model.is_byte(i) else len(p.encode()) for i, p in enumerate(pieces)], dtype=np.int32)
+        #: Whether no piece reaches from one word into the next.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.words = WordCache(self._encode, rows=2)
 
-    def _encode(self, words: list[str]):
-        for word, ids in zip(words, self.plain.encode(words, num_threads=1)):
-            sizes = self.sizes[ids]
-            if sizes.sum() != len(word.encode()):  # holds unknown pieces
-                sizes = [len(p.surface.encode()) for p in self.plain.encode(word, out_type="immutable_proto").pieces]
-            yield np.array([ids, sizes])
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and sizes in bytes of the pieces of words that follow a space."""
+        return self._cut([SPACE + word for word in words])
+
+    def _cut(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = self.plain.encode(words, num_threads=1)
+        ends = np.cumsum([len(i) for i in ids])
+        ids = np.concatenate(ids).astype(np.int32)
+        sizes = self.sizes[ids]
+        if (ids == self.plain.unk_id()).any():  # an unknown piece is as long as the text it stands for
+            found = [p for word in words for p in self.plain.encode(word, out_type="immutable_proto").pieces]
+            sizes = np.array([len(p.surface.encode()) for p in found])
+        return np.array([ids, sizes]), ends
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids, with the end token, and the borders of their spans in the original bytes."""
         normal, source = self.normalise(text)
-        if not self.by_word:
-            words = [normal] if normal else []
-        elif SPACE * 2 in normal or not normal.startswith(SPACE) or normal.endswith(SPACE):
-            words = WORD.findall(normal)
+        if not normal:
+            ids = sizes = np.empty(0, dtype=np.int32)
+        elif self.by_word and normal.startswith(SPACE) and SPACE * 2 not in normal:
+            ids, sizes = self.words.tokens(normal[1:].split(SPACE))
         else:
-            words = [SPACE + word for word in normal[1:].split(SPACE)]
-        ids, sizes = self.words.tokens(words)
+            (ids, sizes), _ = self._cut([normal])
         borders = source[np.concatenate([[0], np.cumsum(sizes), [len(source) - 1]])]
         return np.append(ids, self.model.eos_id()), borders
 
