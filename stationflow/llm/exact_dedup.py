@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm import golomb
+from stationflow.llm.filters import membership_filter
 from stationflow.session import fresh_dir
 
 MESSAGE = "owner long, sender long, n long, width int, unary binary, low binary, repeated binary"
-FILTER_PROBES = 4
 
 
 def _messages(owners: int):
@@ -76,37 +76,6 @@ def _marked(batches):
             yield pd.DataFrame({"fingerprint": _values(row)[bits].view(np.int64)})
 
 
-def _slots(fingerprints: np.ndarray, bits: int) -> list[np.ndarray]:
-    """Filter positions of each fingerprint; bits is a power of two."""
-    first, step = fingerprints.view(np.uint64), fingerprints.view(np.uint64) >> np.uint64(33) | np.uint64(1)
-    return [((first + np.uint64(i) * step) & np.uint64(bits - 1)).astype(np.int64) for i in range(FILTER_PROBES)]
-
-
-def _membership(marked: DataFrame, max_filter_bits: int):
-    """A column function that tells marked fingerprints (and a few others) apart."""
-    spark = marked.sparkSession
-    bits = 1 << min(max_filter_bits, max(10, (marked.count() * 16).bit_length()))
-
-    def positions(batches):
-        for batch in batches:
-            slots = np.unique(np.concatenate(_slots(batch["fingerprint"].to_numpy(), bits)))
-            yield pd.DataFrame({"word": slots >> 6, "bit": np.left_shift(np.int64(1), slots & 63)})
-
-    words = marked.mapInPandas(positions, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(bits >> 6, dtype=np.int64)
-    table[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    shared = spark.sparkContext.broadcast(table)
-
-    @F.pandas_udf("boolean")
-    def maybe_marked(fingerprint: pd.Series) -> pd.Series:
-        hit = np.ones(len(fingerprint), dtype=bool)
-        for slots in _slots(fingerprint.to_numpy(), bits):
-            hit &= (shared.value[slots >> 6] >> (slots & 63) & 1).astype(bool)
-        return pd.Series(hit)
-
-    return maybe_marked
-
-
 def exact_duplicates(docs: DataFrame, hashes_per_owner: int = 1 << 20, max_filter_bits: int = 27) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -129,7 +98,12 @@ def exact_duplicates(docs: DataFrame, hashes_per_owner: int = 1 << 20, max_filte
     messages.join(answers, ["owner", "sender"]).mapInPandas(_marked, "fingerprint long").write.parquet(f"{folder}/marked")
     marked = spark.read.parquet(f"{folder}/marked")
 
-    maybe_marked = _membership(marked, max_filter_bits)
+    chosen = spark.sparkContext.broadcast(membership_filter(marked, max_filter_bits))
+
+    @F.pandas_udf("boolean")
+    def maybe_marked(fingerprint: pd.Series) -> pd.Series:
+        return pd.Series(chosen.value.may_hold(fingerprint.to_numpy()))
+
     suspects = hashed.where(maybe_marked("fingerprint"))
     same_bytes = suspects.groupBy("fingerprint", "text").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
     groups = same_bytes.where("group_size > 1").select(F.unhex(F.sha2("text", 256)).alias("sha"), "group_size", "keep_id")
