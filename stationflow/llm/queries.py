@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import exact_dedup, packing, pieces, rule_ledger
+from stationflow.llm import byte_cnn, exact_dedup, jaccard_join, packing, pieces, rule_ledger, surrogates
+
+#: The key of runs that share their surrogates; a deployment passes its own secret to the operator.
+SURROGATE_KEY = "documents"
 
 
 def tokenizer_file(name: str) -> str:
@@ -19,6 +22,11 @@ def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select(*columns)
 
 
+def _fold(folds: int = 5) -> Column:
+    """A document's fold, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact_dedup.exact_duplicates(_documents(spark, folder, "doc_id", "text"))
@@ -50,3 +58,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (F.col("failed").bitwiseAND(base) != 0).alias("base_failed"), "kept", "failed",
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality; labels of fold 0 are held out of training."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = byte_cnn.train_quality_model(docs, labels.where(_fold() != 0))
+    scored = docs.select("doc_id", (_fold() == 0).alias("held_out"), byte_cnn.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= byte_cnn.KEEP).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of texts that share nine tenths of their three-word shingles."""
+    return jaccard_join.near_duplicates(_documents(spark, folder, "doc_id", "text"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with personal data replaced by keyed surrogates."""
+    return surrogates.replace_personal_data(spark.read.parquet(f"{folder}/documents.parquet"), SURROGATE_KEY)
