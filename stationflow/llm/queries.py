@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import byte_cnn, exact_dedup, jaccard_join, packing, pieces, rule_ledger, surrogates
+from stationflow.llm import byte_cnn, class_lm, exact_dedup, jaccard_join, packing, pieces, rule_ledger, surrogates
 
 #: The key of runs that share their surrogates; a deployment passes its own secret to the operator.
 SURROGATE_KEY = "documents"
@@ -77,3 +77,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with personal data replaced by keyed surrogates."""
     return surrogates.replace_personal_data(spark.read.parquet(f"{folder}/documents.parquet"), SURROGATE_KEY)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under the class model, and under plain word counts; fold 1 is held out."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    model = class_lm.train(docs.where(_fold() != 1))
+    base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(model.tokens + 0.5 * (model.types + 1)))
+    return class_lm.score(docs, model).select(
+        "doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"), "score",
+    )
