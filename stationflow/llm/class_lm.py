@@ -29,12 +29,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm import tables
 from stationflow.llm.wordcache import WordCache
 from stationflow.session import fresh_dir
 
 #: A word no text can hold.
 END = b" "
-TABLE_ROWS = 64
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -175,7 +175,7 @@ def train(docs: DataFrame, classes: int = 48, alone: int = 640, suffixes: int =
     lean = ClassModel(None, tokens, types, model.frequent[:0], model.frequent_counts[:0], model.items, model.suffixes)
 
     def bigrams(batches):
-        """A task's item bigrams, as slices of one table."""
+        """A task's item bigrams."""
         def encode(words):
             return lean.item_numbers(words, _hashes(words)).astype(np.int32), np.arange(1, len(words) + 1)
 
@@ -184,17 +184,9 @@ def train(docs: DataFrame, classes: int = 48, alone: int = 640, suffixes: int =
             for text in batch["text"]:
                 items = cache.tokens(words_of(text))[0].astype(np.int64)
                 np.add.at(table, np.roll(items, 1) * size + items, 1)
-        table = table.reshape(size, size)
-        yield pd.DataFrame({"slice": range(0, size, TABLE_ROWS), "counts": [table[i:i + TABLE_ROWS].astype("<i8").tobytes() for i in range(0, size, TABLE_ROWS)]})
-
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, dtype="<i8") for c in parts["counts"])
-        return pd.DataFrame({"slice": parts["slice"][:1], "counts": [total.tobytes()]})
-
-    slices = texts.mapInPandas(bigrams, "slice int, counts binary").groupBy("slice").applyInPandas(add, "slice int, counts binary")
-    table = b"".join(map(bytes, slices.toPandas().sort_values("slice")["counts"]))
-    follows = np.frombuffer(table, dtype="<i8").reshape(size, size) if table else np.zeros((size, size), dtype=np.int64)
+        yield tables.slices(table)
 
+    follows = tables.total(texts.mapInPandas(bigrams, tables.SCHEMA), (size, size))
     own = exchange_clusters(follows, min(classes, size))
     member = np.eye(min(classes, size))[own]
     pairs = member.T @ follows @ member
