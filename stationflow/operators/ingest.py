@@ -11,10 +11,23 @@ from pyspark.sql import functions as F
 from stationflow.functions.timefmt import iso_utc_text, parse_event_time
 from stationflow.functions.validate import event_fields, raw_fields, reject_reason
 from stationflow.schemas import RAW_EVENT_COLUMNS
-from stationflow.session import ensure_utc
+from stationflow.session import accept_repeated_keys, ensure_utc
 
 # Standard base64: groups of four from A-Z a-z 0-9 + /, '=' padding at the end.
-BASE64_TEXT = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+# \z is the very end; $ would also allow a line break after it.
+BASE64_TEXT = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+
+
+def parse_json(text: Column) -> Column:
+    """The text's one JSON value as a VARIANT, or null when it is malformed.
+
+    The parser stops at the end of the first value, so the text is parsed as
+    the first item of an array whose second is a hash of the text: anything
+    after the value then breaks the array or displaces the hash.
+    """
+    mark = F.xxhash64(text).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def decode_envelope(df: DataFrame, col: str = "data") -> DataFrame:
@@ -48,7 +61,8 @@ def parse_events(df: DataFrame, col: str = "value", counts: Observation | str |
     shape: Catalyst never pushes a later filter on reject_reason beneath it,
     where the filter would re-run every check with the JSON parse inlined.
     """
-    with_doc = df.withColumn("_doc", F.try_parse_json(F.col(col)))
+    accept_repeated_keys(df.sparkSession)
+    with_doc = df.withColumn("_doc", parse_json(F.col(col)))
     raw = raw_fields(F.col("_doc"))
     first = with_doc.select("*", *[raw[k].alias(f"_r_{k}") for k in raw])
     fields = event_fields(F.col(col), {k: F.col(f"_r_{k}") for k in raw}, F.col("_doc"))
@@ -129,7 +143,8 @@ def explode_json_records(df: DataFrame, col: str, path: str, element_type: str,
     output keeps ``keep`` columns, the 0-based ``position`` and the element as
     ``item``.
     """
-    doc = F.try_parse_json(F.col(col))
+    accept_repeated_keys(df.sparkSession)
+    doc = parse_json(F.col(col))
     is_object = F.col(col).rlike(r"^\s*\{") & doc.isNotNull()
     items = F.when(is_object, F.try_variant_get(doc, path, f"array<{element_type}>"))
     return df.select(*(keep or []), F.posexplode(items).alias("position", "item")).withColumn(

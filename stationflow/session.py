@@ -26,6 +26,11 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key; the last value counts, as in most JSON readers."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged data.
 

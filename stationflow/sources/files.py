@@ -14,9 +14,10 @@ LINE = "value string"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines as a ``value`` column (declared schema, nothing inferred)."""
+    """Text lines as a ``value`` column (declared schema, nothing inferred).
+    Only a line feed ends a line, so a carriage return stays in its line."""
     ensure_utc(spark)
-    return spark.read.schema(LINE).text(path)
+    return spark.read.schema(LINE).text(path, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,

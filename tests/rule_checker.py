@@ -91,7 +91,7 @@ def validate(text):
 
 def decode(data):
     """(text or None, reason or None) for a base64 envelope."""
-    if not B64.match(data):
+    if not B64.fullmatch(data):
         return None, "bad_base64"
     try:
         raw = base64.b64decode(data, validate=True)

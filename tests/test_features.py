@@ -1,5 +1,5 @@
-"""Windowed features on small hand-made events (stations and times are made
-up) and laws over the stored events."""
+"""Windowed features on small events invented for each test, and laws over the
+stored events."""
 
 import datetime as dt
 
@@ -23,22 +23,19 @@ def rows_of(df):
     return sorted((r.station_id, r.feature_name, r.window_len, r.value, r.as_of) for r in df.collect())
 
 
-def test_three_events(spark):
-    ev = events(spark, [
-        ("e-1", "A_101", None, day(10), "pickup", 1),
-        ("e-2", "A_101", None, day(10, 10), "pickup", 1),
-        ("e-3", "A_102", None, day(10, 40), "dropoff", 1),
+def test_busy_and_quiet_stations(spark):
+    """Seven rides around a tide change at two invented piers, none at a round time."""
+    start = dt.datetime(2031, 7, 19, 4, 7, 21)
+    rides = [("PIER-N", "dropoff", 0), ("PIER-N", "dropoff", 9), ("PIER-N", "pickup", 17), ("PIER-N", "dropoff", 55),
+             ("PIER-S", "pickup", 25), ("PIER-S", "pickup", 31), ("PIER-S", "repair", 33)]
+    ev = events(spark, [(f"tide-{i}", s, "C_07", start + dt.timedelta(minutes=m), k, 1) for i, (s, k, m) in enumerate(rides)])
+    half_past, five, six = (dt.datetime(2031, 7, 19, h, m) for h, m in ((4, 30), (5, 0), (6, 0)))
+    assert rows_of(feat.station_features(ev)) == sorted([
+        ("PIER-N", "dropoff_count", "60m", 2.0, five), ("PIER-N", "dropoff_count", "60m", 1.0, six),
+        ("PIER-N", "pickup_count", "30m", 1.0, half_past), ("PIER-S", "pickup_count", "30m", 2.0, five),
     ])
-    assert rows_of(feat.station_features(ev)) == [
-        ("A_101", "pickup_count", "30m", 2.0, day(10, 30)),
-        ("A_102", "dropoff_count", "60m", 1.0, day(11)),
-    ]
-    assert rows_of(feat.trailing_count_features(ev, day(11), "5h")) == [
-        ("A_101", "dropoff_count", "5h", 0.0, day(11)),
-        ("A_101", "pickup_count", "5h", 2.0, day(11)),
-        ("A_102", "dropoff_count", "5h", 1.0, day(11)),
-        ("A_102", "pickup_count", "5h", 0.0, day(11)),
-    ]
+    trailing = {(s, n): v for s, n, _, v, _ in rows_of(feat.trailing_count_features(ev, five, "5h"))}
+    assert trailing == {("PIER-N", "dropoff_count"): 2.0, ("PIER-N", "pickup_count"): 1.0, ("PIER-S", "dropoff_count"): 0.0, ("PIER-S", "pickup_count"): 2.0}
 
 
 def test_window_edges_midnight_and_delta(spark):

@@ -141,3 +141,19 @@ def test_envelope_quarantine_complements_the_landed_events(spark, sf):
             want[r.delivery_id] = reason
     got = {r.delivery_id: r.reject_reason for r in queries.quarantine_invalid_envelopes(spark, root).collect()}
     assert got == want
+
+
+def test_checks_read_whole_texts(spark):
+    """Invented messages and payloads with something after, or twice in, what is valid."""
+    good = '{"event_id": "x", "station_id": "s", "ts_iso": "2031-07-19T04:07:21Z", "kind": "pickup", "delta": 1}'
+    texts = [good, good + " ", good + " xyz", good + good, good + ", 1", good + '], ["', "[" + good + "]", "", None,
+             good.replace('"x"', '"first", "event_id": "last"'), '{"a": 1', good + ',"end"] tail']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "msg_id long, value string")
+    got = {r.msg_id: (r.event_id, r.reject_reason) for r in ingest.parse_events(df).collect()}
+    assert {i for i, (_, reason) in got.items() if reason is None} == {0, 1, 9}
+    assert got[9][0] == "last" and {got[i][1] for i in got if i not in (0, 1, 9)} == {"bad_json"}
+    data = spark.createDataFrame([("YWJj",), ("YWJj\n",), ("YWJj\r\n",), ("",)], "data string")
+    assert [r.reason for r in ingest.decode_envelope(data).collect()] == [None, "bad_base64", "bad_base64", None]
+    replies = spark.createDataFrame([(1, 200, '{"people": [{"name": "A", "craft": "B"}]} {}'), (2, 200, '{"people": [{"name": "A", "craft": "B"}]}')],
+                                    "reply_id long, status int, body string")
+    assert [r.reply_id for r in ingest.explode_people(replies).collect()] == [2]
