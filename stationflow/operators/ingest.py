@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.timefmt import iso_utc_text, parse_event_time
+from stationflow.functions.timefmt import duration_micros, iso_utc_text, parse_event_time
 from stationflow.functions.validate import event_fields, raw_fields, reject_reason
 from stationflow.schemas import RAW_EVENT_COLUMNS
 from stationflow.session import accept_repeated_keys, ensure_utc
@@ -193,3 +193,29 @@ def with_event_time(df: DataFrame, col: str = "ts_iso") -> DataFrame:
 def filter_kind(df: DataFrame, kind: str) -> DataFrame:
     """Rows whose kind equals ``kind`` exactly (case and blanks matter)."""
     return df.where(F.col("kind") == F.lit(kind))
+
+
+def arrival_delays(messages: DataFrame, on_time: str = "5m") -> DataFrame:
+    """Per event day: how long valid messages took to arrive.
+
+    Copies of a message (equal msg_id) count once. The 99th percentile is the
+    smallest delay that at least 99% do not exceed. Only a day's slowest
+    messages are ranked for it: those above an approximate 98th percentile.
+    """
+    valid = parse_events(messages).where(F.col("reject_reason").isNull())
+    delay = F.unix_micros("publish_ts") - F.unix_micros("ts_iso")
+    events = valid.select("msg_id", "publish_ts", F.to_date("ts_iso").alias("event_day"), delay.alias("delay")).dropDuplicates(["msg_id"])
+    after_day = F.col("publish_ts") >= F.date_add("event_day", 1).cast("timestamp")
+    days = events.groupBy("event_day").agg(
+        F.count("*").alias("n_events"),
+        F.count_if(F.col("delay") < duration_micros(on_time)).alias("n_on_time"),
+        F.count_if(after_day).alias("n_after_day"),
+        F.max("delay").alias("max_delay_us"),
+        F.percentile_approx("delay", 0.98, 1000).alias("slow"),
+    )
+    slow = events.join(days.select("event_day", "n_events", "slow"), "event_day").where("delay >= slow")
+    place = F.row_number().over(Window.partitionBy("event_day").orderBy(F.desc("delay")))
+    # The smallest rank that covers 99% from below, counted from above.
+    wanted = F.floor(F.col("n_events") / 100) + 1
+    p99 = slow.withColumn("place", place).where(F.col("place") == wanted).select("event_day", F.col("delay").alias("p99_delay_us"))
+    return days.join(p99, "event_day").select("event_day", "n_events", "n_on_time", "n_after_day", "p99_delay_us", "max_delay_us")

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.timefmt import day_of_instant_before
 from stationflow.operators.features import ts_literal
 from stationflow.schemas import FEATURE_COLUMNS, FEATURE_KEY, RAW_EVENT_COLUMNS
 
@@ -148,9 +149,36 @@ def count_day_events(events: DataFrame) -> DataFrame:
     return events.groupBy("event_date").agg(F.count(F.lit(1)).alias("n_events"))
 
 
-def count_events(events: DataFrame) -> DataFrame:
-    """Global row count; 0 for empty input."""
-    return events.agg(F.count(F.lit(1)).alias("n_events"))
+def reconcile_features(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Keys on which stored feature rows disagree with freshly computed ones.
+
+    ``expected`` is unique on its keys. ``status`` is 'missing' (not stored),
+    'unfounded' (no such feature) or 'different' (a stored value is null or not
+    the expected one). Stored repeats that all hold the right value agree.
+    """
+    held = stored.groupBy(*FEATURE_KEY).agg(
+        F.count("*").alias("n_stored"), F.count("value").alias("n_values"),
+        F.min("value").alias("least_value"), F.max("value").alias("stored_value"))
+    both = held.join(expected.select(*FEATURE_KEY, F.col("value").alias("expected_value")), FEATURE_KEY, "full_outer")
+    same = (F.col("n_values") == F.col("n_stored")) & (F.col("least_value") == F.col("expected_value")) & (
+        F.col("stored_value") == F.col("expected_value"))
+    status = (F.when(F.col("n_stored").isNull(), "missing").when(F.col("expected_value").isNull(), "unfounded")
+              .when(~F.coalesce(same, F.lit(False)), "different"))
+    return both.withColumn("status", status).where("status IS NOT NULL").select(
+        *FEATURE_KEY, "status", F.coalesce("n_stored", F.lit(0)).alias("n_stored"), "stored_value", "expected_value")
+
+
+def migrate_features(features: DataFrame, stations: DataFrame, renamed: dict[str, str]) -> DataFrame:
+    """One row per key under the features' present names.
+
+    Takes the greatest non-null value and city of a key's rows; a city no row
+    knows comes from the station list, and event_date from as_of.
+    """
+    name = F.coalesce(*[F.when(F.col("feature_name") == old, F.lit(new)) for old, new in renamed.items()], F.col("feature_name"))
+    rows = features.withColumn("feature_name", name).groupBy(*FEATURE_KEY).agg(F.max("value").alias("value"), F.max("city_id").alias("city_id"))
+    listed = stations.select("station_id", F.col("city_id").alias("listed_city"))
+    return rows.join(listed, "station_id", "left").withColumn("city_id", F.coalesce("city_id", "listed_city")).withColumn(
+        "event_date", day_of_instant_before(F.col("as_of"))).select(*FEATURE_COLUMNS)
 
 
 def profile_dataset(df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.operators import balance
 from stationflow.operators import features as feat
 from stationflow.operators import forecast as forecast_ops
 from stationflow.operators import ingest, metrics, models, store
@@ -89,6 +90,9 @@ def station_net_change(spark: SparkSession, root: str) -> DataFrame:
     return feat.station_net_change(_events(spark, root), "1h")
 
 
+def dock_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Running bike balance of every station, checked against its number of docks."""
+    return balance.dock_occupancy(_events(spark, root), read_table(spark, root, "stations"))
 
 
 # --- feature store reads ------------------------------------------------------
@@ -104,6 +108,20 @@ def merge_features(spark: SparkSession, root: str) -> DataFrame:
     return store.merge_features(_features(spark, root), source).drop("_merge")
 
 
+def reconcile_features(spark: SparkSession, root: str) -> DataFrame:
+    """Where the stored tumbling features disagree with the raw events."""
+    tumbling = "(feature_name = 'pickup_count' AND window_len = '30m') OR (feature_name = 'dropoff_count' AND window_len = '60m')"
+    return store.reconcile_features(_features(spark, root).where(tumbling), feat.station_features(_events(spark, root)))
+
+
+def migrate_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored features in their final form: one row per key, old names replaced, written by day and read back."""
+    path = fresh_dir(spark, "migrated_features")
+    rows = store.migrate_features(_features(spark, root), read_table(spark, root, "stations"), {"pickups_count": "pickup_count"})
+    tables.write_feature_table(rows, path)
+    return tables.read_feature_table(spark, path)
+
+
 def latest_features(spark: SparkSession, root: str) -> DataFrame:
     """The newest stored row for each station, feature and window length."""
     return store.latest_features(_features(spark, root))
@@ -165,6 +183,11 @@ def quarantine_invalid_messages(spark: SparkSession, root: str) -> DataFrame:
     return rejected.select("msg_id", "publish_ts", "value", "reject_reason")
 
 
+def arrival_delay_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late events reach the broker, per event day."""
+    return ingest.arrival_delays(read_table(spark, root, "event_messages"))
+
+
 def decode_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Each pushed envelope's message text, or null with bad_base64 or bad_utf8."""
     decoded = ingest.decode_envelope(read_table(spark, root, "event_envelopes"))

@@ -33,10 +33,6 @@ def write_debug_lines(df: DataFrame, path: str) -> None:
     df.select(debug_line(df).alias("value")).write.mode("overwrite").text(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
-
-
 def write_documents(df: DataFrame, path: str, fmt: str = "json") -> None:
     """JSON lines (one object per row) or plain text (one ``value`` per line)."""
     if fmt == "json":

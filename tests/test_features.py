@@ -89,3 +89,12 @@ def test_backfill_equals_trailing_at_ticks(spark, sf001):
         at = back.where(F.col("as_of") == F.lit(tick))
         want = feat.trailing_count_features(ev, tick.replace(tzinfo=dt.timezone.utc), "5h")
         assert sorted(map(tuple, at.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_union_keeps_repeats_and_matches_names(spark, sf001):
+    ev = spark.read.parquet(f"{sf001}/ride_events.parquet")
+    one = feat.pickup_count_30m(ev)
+    other = feat.dropoff_count_60m(ev)
+    both = feat.union_features(one, other.select(*reversed(other.columns)), one)
+    assert both.columns == one.columns and both.count() == 2 * one.count() + other.count()
+    assert both.exceptAll(one).exceptAll(one).exceptAll(other).isEmpty()

@@ -157,3 +157,19 @@ def test_checks_read_whole_texts(spark):
     replies = spark.createDataFrame([(1, 200, '{"people": [{"name": "A", "craft": "B"}]} {}'), (2, 200, '{"people": [{"name": "A", "craft": "B"}]}')],
                                     "reply_id long, status int, body string")
     assert [r.reply_id for r in ingest.explode_people(replies).collect()] == [2]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_arrival_delays_by_day(spark, sf):
+    root = data_dir(sf)
+    days = collections.defaultdict(list)
+    for m in {m.msg_id: m for m in spark.read.parquet(f"{root}/event_messages.parquet").collect()}.values():
+        event, _ = validate(m.value)
+        if event is not None:
+            days[event[3].date()].append((m.publish_ts, (m.publish_ts - event[3]) // dt.timedelta(microseconds=1)))
+    want = set()
+    for day, rows in days.items():
+        delays, midnight = sorted(d for _, d in rows), dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
+        want.add((day, len(rows), sum(d < 300_000_000 for d in delays), sum(t >= midnight for t, _ in rows),
+                  delays[-(-99 * len(rows) // 100) - 1], delays[-1]))
+    assert {tuple(r) for r in queries.arrival_delay_report(spark, root).collect()} == want

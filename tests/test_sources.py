@@ -11,6 +11,7 @@ from stationflow.operators.ingest import filter_kind, with_event_time
 from stationflow.operators.models import select_features
 from stationflow.schemas import MESSAGE
 from stationflow.session import fresh_dir
+from stationflow.sinks.files import write_documents
 from stationflow.sources.files import read_documents, read_events_jsonl, read_files_changed_since, read_lines
 
 
@@ -76,3 +77,13 @@ def test_select_features_builds_vectors(spark):
     rows = select_features(df, ["a", "b"], "y").collect()
     assert list(rows[0].features) == [1.0, 2.0] and rows[0].y == 3.0
     assert rows[1].features[0] != rows[1].features[0]
+
+
+def test_metrics_as_json_and_text(spark):
+    folder = fresh_dir(spark, "metrics")
+    write_documents(spark.createDataFrame([("mae", 1.5)], "name string, value double"), f"{folder}/json")
+    assert spark.read.json(f"{folder}/json").first().asDict() == {"name": "mae", "value": 1.5}
+    write_documents(spark.createDataFrame([("mae 1.5",)], "value string"), f"{folder}/text", "text")
+    assert spark.read.text(f"{folder}/text").first().value == "mae 1.5"
+    with pytest.raises(ValueError):
+        write_documents(spark.range(1), folder, "xml")
