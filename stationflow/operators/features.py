@@ -200,35 +200,45 @@ def trailing_count_features(events: DataFrame, as_of: dt.datetime | str, length:
     return counts_to_feature_rows(_trailing_counts(events, t, length, date_slack_days), length, t)
 
 
-def backfill_trailing_features(events: DataFrame, length: str = "5h", every: str = "30m") -> DataFrame:
-    """What the trailing count job writes at every tick of its schedule.
+def slot_counts(events: DataFrame, every: str = "30m") -> DataFrame:
+    """Pickups and dropoffs per station, ``every``-long slot and city.
+
+    Hot stations shrink before the shuffle, and windows made of whole slots
+    can be summed from the result. A slot is numbered from the epoch; other
+    kinds of event give zeros, so the slots also tell where a station had rows.
+    """
+    slot = F.floor(F.unix_micros("ts_iso") / F.lit(duration_micros(every)))
+    return events.groupBy("station_id", slot.alias("slot"), "city_id").agg(
+        F.count_if(F.col("kind") == F.lit(PICKUP)).alias("p"), F.count_if(F.col("kind") == F.lit(DROPOFF)).alias("d"))
+
+
+def station_features_of_slots(slots: DataFrame) -> DataFrame:
+    """station_features from half-hour slot counts."""
+    half = duration_micros("30m")
+    kinds = F.array(
+        F.struct(F.lit("pickup_count").alias("name"), F.lit("30m").alias("length"), ((F.col("slot") + 1) * half).alias("end"), F.col("p").alias("n")),
+        F.struct(F.lit("dropoff_count").alias("name"), F.lit("60m").alias("length"), ((F.floor(F.col("slot") / 2) + 1) * 2 * half).alias("end"), F.col("d").alias("n")),
+    )
+    rows = slots.select("station_id", "city_id", F.explode(kinds).alias("k")).select("station_id", "city_id", "k.*").where("n > 0")
+    counts = measures_with_city(rows, ["station_id", "name", "length", "end"], {"n": F.sum("n")})
+    as_of = F.timestamp_micros("end")
+    return counts.select(
+        "city_id", "station_id", F.col("name").alias("feature_name"), F.col("length").alias("window_len"),
+        F.col("n").cast("double").alias("value"), as_of.alias("as_of"), day_of_instant_before(as_of).alias("event_date"))
+
 
-    Events are first counted per station and ``every``-long slot (partial
-    aggregation, so hot stations shrink before the shuffle); each slot then
-    contributes to the length/every ticks whose trailing window covers it, and
-    a second aggregation sums them. Equal to trailing_count_features at each tick.
+def trailing_features_of_slots(slots: DataFrame, length: str = "5h", every: str = "30m") -> DataFrame:
+    """Trailing counts at every tick from ``every``-long slot counts.
+
+    Each slot contributes to the length/every ticks whose trailing window
+    covers it: a slot [s, s + step) lies in the windows that end at
+    s + step ... s + length.
     """
-    step = duration_micros(every)
-    span = duration_micros(length)
+    step, span = duration_micros(every), duration_micros(length)
     if span % step:
         raise ValueError("length must be a whole number of ticks")
-    ticks = span // step
-    micros = F.unix_micros(F.col("ts_iso"))
-    slot = F.floor(micros / F.lit(step))
-    per_slot = (
-        events.select("station_id", "city_id", "kind", slot.alias("slot"))
-        .groupBy("station_id", "slot", "city_id")
-        .agg(
-            F.count_if(F.col("kind") == F.lit(PICKUP)).alias("p"),
-            F.count_if(F.col("kind") == F.lit(DROPOFF)).alias("d"),
-        )
-    )
-    # A slot [s, s+step) lies inside the windows ending at ticks s+step ... s+ticks*step.
-    # Slots are still split by city here; the tick aggregation folds them.
-    expanded = per_slot.select(
-        "station_id", "city_id", "p", "d",
-        F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + ticks)).alias("tick"),
-    )
+    expanded = slots.select(
+        "station_id", "city_id", "p", "d", F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + span // step)).alias("tick"))
     per_tick = measures_with_city(
         expanded, ["station_id", "tick"], {"pickup_count": F.sum("p"), "dropoff_count": F.sum("d")}
     )
@@ -236,6 +246,12 @@ def backfill_trailing_features(events: DataFrame, length: str = "5h", every: str
     return counts_to_feature_rows(per_tick, length, as_of)
 
 
+def backfill_trailing_features(events: DataFrame, length: str = "5h", every: str = "30m") -> DataFrame:
+    """What the trailing count job writes at every tick of its schedule:
+    equal to trailing_count_features at each tick, in one run."""
+    return trailing_features_of_slots(slot_counts(events, every), length, every)
+
+
 def avg_delta_feature(events: DataFrame, as_of: dt.datetime | str, length: str = "24h",
                       date_slack_days: int | None = None) -> DataFrame:
     """Mean delta of each station's pickups in [as_of - length, as_of)."""

@@ -55,8 +55,7 @@ def test_streamed_features_converge_to_the_batch_merge(spark):
     write_feature_table(stored, table)
 
     def run():
-        src = fstream.read_event_stream(spark, f"{base}/in", max_files_per_trigger=1)
-        fstream.run_feature_stream(spark, fstream.tumbling_feature_stream(src, "48h"), table, f"{base}/ck")
+        fstream.stream_station_features(spark, f"{base}/in", table, f"{base}/ck", max_files_per_trigger=1)
 
     for chunk in (events[:1], events[1:3], events[3:]):
         spark.createDataFrame(chunk, RAW_EVENT).write.mode("append").parquet(f"{base}/in")
@@ -68,3 +67,22 @@ def test_streamed_features_converge_to_the_batch_merge(spark):
     assert s_row.city_id == "C_01" and s_row.value == 2.0
     t_row = got.where(F.col("station_id") == "T").first()
     assert t_row.city_id is None and t_row.value == 2.0
+
+
+def test_events_beyond_the_allowance_still_count(spark, caplog):
+    """One invented event arrives ten days late, when its slot is no longer held."""
+    caplog.set_level("INFO", logger="stationflow.streaming")
+    base = fresh_dir(spark, "late")
+    at = lambda d, h: dt.datetime(2031, 7, d, h, 7)
+    rows = [("a", "S", "C_01", at(1, 9), "pickup", 1), ("b", "S", None, at(8, 9), "dropoff", 1), ("c", "S", None, at(11, 9), "pickup", 1),
+            ("d", "S", "C_02", at(1, 9), "pickup", 1), ("e", "S", None, at(11, 10), "pickup", 1)]
+    events = [(*r, r[3].date()) for r in rows]
+    for event in events:
+        spark.createDataFrame([event], RAW_EVENT).write.mode("append").parquet(f"{base}/in")
+        fstream.stream_trailing_features(spark, f"{base}/in", f"{base}/trailing", f"{base}/ck1")
+        fstream.stream_station_features(spark, f"{base}/in", f"{base}/tumbling", f"{base}/ck2")
+    all_events = spark.createDataFrame(events, RAW_EVENT)
+    for name, want in (("trailing", feat.backfill_trailing_features(all_events)), ("tumbling", feat.station_features(all_events))):
+        got = read_feature_table(spark, f"{base}/{name}")
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert "batch 3: 20 windows touched by events beyond the 48h allowance" in caplog.text
