@@ -1,26 +1,31 @@
 """Streaming ingestion of JSON event messages into the raw event table.
 
 Messages arrive as files in a landing folder (any broker source that yields a
-``value`` column can replace the file source). Valid events are appended to
-the day-partitioned raw table and rejected messages to a quarantine, each by
-a file sink whose commit log and checkpoint make every message land exactly
-once across stops and restarts. ``availableNow`` drains what is waiting and
+``value`` column can replace the file source). Valid events and rejected
+messages are appended to one table, partitioned by outcome and day, by a file
+sink whose commit log and checkpoint make every message land exactly once
+across stops and restarts. ``availableNow`` drains what is waiting and
 then stops.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.types import StringType, StructField, StructType
 
-from stationflow.operators.ingest import parse_events, split_invalid_events
-from stationflow.schemas import MESSAGE
+from stationflow.operators.ingest import parse_events
+from stationflow.schemas import MESSAGE, RAW_EVENT, RAW_EVENT_COLUMNS
 from stationflow.session import ensure_utc
 
 log = logging.getLogger("stationflow.streaming")
 
+INGESTED = "ingested_messages"
+
 
 def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,47 +37,70 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.load(source)
 
 
-def log_batches(query, metric: str) -> None:
-    """Log, per micro-batch, the rows a query observed under ``metric``
-    (from the progress reports Spark keeps for recent batches)."""
-    for p in query.recentProgress:
-        observed = p.observedMetrics.get(metric) if p.observedMetrics else None
-        if observed is not None:
-            log.info("%s batch %d: %s rows", metric, p.batchId, observed["rows"])
+class _BatchLog(StreamingQueryListener):
+    """Logs the rows of every micro-batch of one query as it ends."""
+
+    def __init__(self, name: str):
+        self.name = name
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.name == self.name and (seen := progress.observedMetrics.get(INGESTED)) is not None:
+            log.info("batch %d: %d events appended, %d messages quarantined", progress.batchId, seen["valid"], seen["rejected"])
 
+    def onQueryIdle(self, event) -> None:
+        pass
 
-def ingest_events(spark: SparkSession, source: str, table_path: str, quarantine_path: str,
-                  checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                  drain: bool = True) -> list:
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def ingest_events(spark: SparkSession, source: str, table_path: str, checkpoint: str, fmt: str = "parquet",
+                  max_files_per_trigger: int | None = None, drain: bool = True):
     """Start (or resume) the ingestion stream.
 
-    With ``drain`` the queries process everything waiting, commit, and stop;
-    otherwise they keep running and are returned for the caller to manage.
+    Each message is read and parsed once. Events and rejected messages go to one
+    table, partitioned by outcome and day; see read_ingested_events and
+    read_quarantine. With ``drain`` the query processes everything waiting,
+    commits, and stops; otherwise it keeps running and is returned for the
+    caller to manage.
     """
-    messages = read_message_stream(spark, source, fmt, max_files_per_trigger)
-    valid, rejected = split_invalid_events(parse_events(messages))
-    valid = valid.observe("appended", F.count(F.lit(1)).alias("rows"))
-    rejected = rejected.observe("quarantined", F.count(F.lit(1)).alias("rows"))
-    queries = []
-    for df, out, name, parts in (
-        (valid, table_path, "raw", ["event_date"]),
-        (rejected, quarantine_path, "quarantine", []),
-    ):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
-            .outputMode("append")
-        )
-        if parts:
-            writer = writer.partitionBy(*parts)
-        if drain:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start(out))
+    parsed = parse_events(read_message_stream(spark, source, fmt, max_files_per_trigger), counts=INGESTED)
+    rejected = F.col("reject_reason").isNotNull()
+    rows = parsed.select(
+        *RAW_EVENT_COLUMNS, *[F.when(rejected, F.col(c)).alias(c) for c in MESSAGE.fieldNames()], "reject_reason",
+        F.when(rejected, "rejected").otherwise("valid").alias("outcome"))
+    name = f"ingest-{uuid.uuid4().hex[:8]}"
+    spark.streams.addListener(_BatchLog(name))
+    writer = (
+        rows.writeStream.format("parquet").queryName(name).outputMode("append")
+        .option("checkpointLocation", checkpoint).partitionBy("outcome", "event_date")
+    )
     if drain:
-        for q, metric in zip(queries, ("appended", "quarantined")):
-            q.awaitTermination()
-            log_batches(q, metric)
-    return queries
+        writer = writer.trigger(availableNow=True)
+    query = writer.start(table_path)
+    if drain:
+        query.awaitTermination()
+    return query
+
+
+def _ingested(spark: SparkSession, table_path: str, outcome: str) -> DataFrame:
+    """Rows of one outcome, read from the table's root so that the sink's log of finished files counts."""
+    schema = StructType([*RAW_EVENT.fields, *MESSAGE.fields, StructField("reject_reason", StringType()), StructField("outcome", StringType())])
+    return spark.read.schema(schema).parquet(table_path).where(F.col("outcome") == outcome)
+
+
+def read_ingested_events(spark: SparkSession, table_path: str) -> DataFrame:
+    """The valid events of an ingestion stream's table."""
+    return _ingested(spark, table_path, "valid").select(*RAW_EVENT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """The messages that ingestion rejected, with the first reason."""
+    return _ingested(spark, table_path, "rejected").select(*MESSAGE.fieldNames(), "reject_reason")
 
 
 def process_new_files(spark: SparkSession, landing: str, output: str, checkpoint: str,

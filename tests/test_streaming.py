@@ -2,6 +2,7 @@
 nor double rows, and streamed upserts converge to the batch result."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -24,20 +25,24 @@ def test_ingest_stream_resumes_without_loss_or_doubling(spark, caplog):
     caplog.set_level("INFO", logger="stationflow.streaming")
     base = fresh_dir(spark, "ingest")
     first = [msg(1, "S", "2026-03-02T10:00:00Z"), msg(2, "S", "2026-03-02T10:05:00Z"), (3, dt.datetime(2026, 3, 2), "not json")]
+    batches = 2
     second = [msg(4, "T", "2026-03-03T01:00:00+02:00"), msg(5, "T", "bad-time")]
-    run = lambda: istream.ingest_events(spark, f"{base}/in", f"{base}/raw", f"{base}/bad", f"{base}/ck")
-    spark.createDataFrame(first, MESSAGE).write.mode("append").parquet(f"{base}/in")
+    run = lambda: istream.ingest_events(spark, f"{base}/in", f"{base}/raw", f"{base}/ck", max_files_per_trigger=1)
+    spark.createDataFrame(first, MESSAGE).coalesce(1).write.mode("append").parquet(f"{base}/in")
     run()
     run()  # nothing new: a restart must not repeat the first files
-    spark.createDataFrame(second, MESSAGE).write.mode("append").parquet(f"{base}/in")
+    spark.createDataFrame(second, MESSAGE).coalesce(1).write.mode("append").parquet(f"{base}/in")
     run()
-    raw = spark.read.schema(RAW_EVENT).parquet(f"{base}/raw")
+    raw = istream.read_ingested_events(spark, f"{base}/raw")
     assert sorted(r.event_id for r in raw.collect()) == ["e-1", "e-2", "e-4"]
     t = raw.where(F.col("event_id") == "e-4").first()
     assert t.ts_iso == dt.datetime(2026, 3, 2, 23) and t.event_date == dt.date(2026, 3, 2)
-    bad = spark.read.parquet(f"{base}/bad")
+    bad = istream.read_quarantine(spark, f"{base}/raw")
     assert sorted((r.msg_id, r.reject_reason) for r in bad.collect()) == [(3, "bad_json"), (5, "bad_ts")]
-    assert "appended batch 0: 2 rows" in caplog.text
+    deadline = time.monotonic() + 30  # batches are logged as their reports arrive
+    while caplog.text.count("events appended") < batches and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert caplog.text.count("events appended") == batches
 
 
 def test_streamed_features_converge_to_the_batch_merge(spark):
