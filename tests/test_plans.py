@@ -57,3 +57,15 @@ def test_partial_aggregation_before_the_shuffle(spark, sf001, capsys):
     plan = plan_of(feat.backfill_trailing_features(events), capsys)
     nodes = [line.split(")", 1)[1].split()[0] for line in plan.splitlines() if re.match(r"^\(\d+\) ", line)]
     assert nodes.index("HashAggregate") < nodes.index("Exchange")
+
+
+def test_curves_do_not_gather_a_models_scores(spark, sf001):
+    """Scores move by model and score, or by model and range, never by model alone."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = queries.roc_curve(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    by_model = [line for line in plan.splitlines() if re.search(r"hashpartitioning\(model#\d+, \d+\)", line)]
+    assert "BroadcastHashJoin [model" in plan and len(by_model) <= 1  # the few totals per range
