@@ -2,15 +2,17 @@
 
 Each document is the set of its n-word shingles. Two sets can only reach the
 threshold if they share shingles among the first few of each, in one order for
-all, rare shingles first. So only those prefixes are indexed. A rare shingle is
+all. So only those prefixes are indexed. The order puts shingles first that are
+rare, judged by how common their words are, and last those found to be frequent. A rare shingle is
 indexed alone. Prefixes of short sets are one shingle longer, and their frequent
 shingles (those of passages that many documents share) are indexed in pairs,
 which far fewer documents have in common. Sets that meet are then compared whole.
 
-Links are only needed between components, so the join takes two steps: first
-every set is compared with the best-placed one under each key, which ties most
-copies together; then the sets that still meet across components are compared
-with each other, so no link is missed.
+Only components are wanted, so a key that many sets share takes two steps: first
+every set is compared with the best-placed ones under its first such keys, which
+ties most copies together;
+then the sets that still meet across components are compared with each other, so
+no link is missed.
 
 Shingles and sets are known by 64-bit hashes. Equal sets are one node
 throughout, so copies cost nothing.
@@ -28,47 +30,65 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.llm import tables
 from stationflow.llm.components import connected_components
 from stationflow.llm.filters import membership_filter
-from stationflow.llm.wordcache import WordCache
 from stationflow.session import fresh_dir
 
-TABLE_BITS = 19
-CHUNK = 1 << 8
-MIX = np.uint64(0x9E3779B97F4A7C15)
+TABLE_BITS = 20
+#: Odd multipliers, one for each place in a shingle.
+PLACES = np.uint64(0x9E3779B97F4A7C15) * np.arange(1, 512, 2, dtype=np.uint64)
 
 
-def _hash_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    import xxhash
+class _WordHashes(dict):
+    """Hashes of words, each computed once until many are held."""
 
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
-    return hashes.view(np.int32), np.arange(2, 2 * len(words) + 1, 2)
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 300_000:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        return value
 
 
-_WORDS = WordCache(_hash_words)
+_WORDS = _WordHashes()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly."""
-    values = (values ^ values >> np.uint64(32)) * MIX
-    values = (values ^ values >> np.uint64(29)) * MIX
-    return values ^ values >> np.uint64(32)
+    values = (values ^ values >> np.uint64(32)) * PLACES[0]
+    return values ^ values >> np.uint64(29)
 
 
-def shingles(text: str | None, n: int) -> np.ndarray:
-    """Sorted hashes of a text's distinct n-word shingles."""
+def word_hashes(text: str | None) -> np.ndarray:
     words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, dtype=np.uint64)
-    hashes = np.ascontiguousarray(_WORDS.tokens(words)[0]).view(np.uint64)
+    return np.fromiter(map(_WORDS.__getitem__, words), dtype=np.uint64, count=len(words))
+
+
+def windows(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The hash of each n-word shingle in turn; of all words if there are fewer."""
     width = min(n, len(hashes))
-    out = np.full(len(hashes) - width + 1, width, dtype=np.uint64)
-    for at in range(width):
-        out = mix(out + hashes[at:len(hashes) - width + 1 + at])
-    return np.unique(out)
+    if not width:
+        return hashes
+    count = len(hashes) - width + 1
+    out = hashes[:count] * PLACES[width]
+    for at in range(1, width):
+        out ^= out >> np.uint64(31)
+        out += hashes[at:at + count] * PLACES[width + at]
+    return mix(out)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
+def cells(hashes: np.ndarray) -> np.ndarray:
+    """Places of hashes in a count table."""
+    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
 def set_id(tokens: np.ndarray) -> int:
@@ -84,12 +104,14 @@ class Join:
     ``frequent``: a shingle counts as frequent beyond so many occurrences over
     an average table cell. ``longest_paired``: sets whose prefix is longer use
     single shingles only, as the number of pairs grows with its square.
+    ``compared_at_once``: under a key of more sets, components come first.
     """
 
     n: int = 3
     percent: int = 90
     frequent: int = 1000
     longest_paired: int = 24
+    compared_at_once: int = 8
 
     @property
     def _step(self) -> float:
@@ -108,22 +130,28 @@ class Join:
     def paired(self, size_class: int) -> bool:
         return self.prefix(int(math.exp(size_class * self._step)) + 1, True) <= self.longest_paired
 
-    def keys(self, tokens: np.ndarray, counts: np.ndarray, average: float):
-        """Index keys of one set, for each role: (keys, whether as the longer set, place of each key's first shingle)."""
+    def keys(self, tokens: np.ndarray, rank: np.ndarray, often: np.ndarray):
+        """Index keys of one set: (keys, place of each key's first shingle, whether it serves as the longer set, as the shorter).
+
+        ``rank`` tells how common each shingle should be, and ``often`` whether it is frequent.
+        """
         size = len(tokens)
-        load = counts[(tokens >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
-        order = np.lexsort((tokens, load))[:self.prefix(size, True) + 1]
-        first, often = tokens[order], load[order] > average + self.frequent
-        own = self.size_class(size)
-        for longer, size_class in ((True, own), (False, own), (False, own + 1)):
-            seed, end = np.uint64(size_class + 1), self.prefix(size, longer)
-            if not self.paired(size_class):
-                yield mix(first[:end] + seed), longer, np.arange(end)
+        order = np.lexsort((tokens, rank, often))[:self.prefix(size, True) + 1]
+        first, often = tokens[order], often[order]
+        own = self.paired(self.size_class(size))
+        above = self.paired(self.size_class(size) + 1)
+        # Longer partners may lie in the class above; where that is indexed differently, serve it too.
+        for paired, longer in ((own, True), (above, False)) if above != own else ((own, True),):
+            short = self.prefix(size, False) + paired
+            end = self.prefix(size, True) + paired if longer else short
+            if not paired:
+                place = np.arange(end)
+                yield mix(first[:end]), place, longer, place < short
                 continue
-            alone, common = np.flatnonzero(~often[:end + 1]), np.flatnonzero(often[:end + 1])
-            yield mix(first[alone] + seed), longer, alone
+            alone, common = np.flatnonzero(~often[:end]), np.flatnonzero(often[:end])
+            yield mix(first[alone] + PLACES[1]), alone, longer, alone < short
             a, b = np.triu_indices(len(common), 1)
-            yield mix(mix(first[common[a]] + seed) ^ first[common[b]]), longer, common[a]
+            yield mix(mix(first[common[a]] + PLACES[2]) ^ first[common[b]]), common[a], longer, common[b] < short
 
     def within_reach(self, a: str, b: str) -> str:
         """Whether two index entries allow a link, as SQL: what follows their first shared shingle is long enough."""
@@ -141,87 +169,99 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     def scan(batches):
-        """Every document's set, known by its hash, and the task's shingle counts in a table of fixed size."""
-        columns = ["doc_id", "n", "node", "chunk", "counts"]
-        counts, seen = np.zeros(1 << TABLE_BITS, dtype=np.int32), set()
+        """Every document's set, known by its hash, and the task's counts of shingles and words in tables of fixed size."""
+        counts, seen = np.zeros((2, 1 << TABLE_BITS), dtype=np.int64), set()
+        columns = ["doc_id", "n", "node", "slice", "counts"]
         for batch in batches:
             sizes, nodes = [], []
             for text in batch["text"]:
-                tokens = shingles(text, join.n)
+                words = word_hashes(text)
+                tokens = distinct(windows(words, join.n))
                 node = set_id(tokens) if len(tokens) else None
                 sizes.append(len(tokens))
                 nodes.append(node)
                 if node is not None and node not in seen:
                     seen.add(node)
-                    counts += np.bincount((tokens >> np.uint64(64 - TABLE_BITS)).astype(np.int64), minlength=len(counts)).astype(np.int32)
-            found = pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "node": pd.array(nodes, dtype="Int64")})
-            yield found.reindex(columns=columns)
+                    np.add.at(counts[0], cells(tokens), 1)
+                    np.add.at(counts[1], cells(words), 1)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "node": pd.array(nodes, dtype="Int64")}).reindex(columns=columns)
         if seen:
-            parts = [c.tobytes() for c in counts.reshape(-1, CHUNK)]
-            yield pd.DataFrame({"chunk": range(len(parts)), "counts": parts}).reindex(columns=columns)
+            yield tables.slices(counts).reindex(columns=columns)
 
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, dtype=np.int32).astype(np.int64) for c in parts["counts"])
-        return pd.DataFrame({"chunk": parts["chunk"][:1], "counts": [total.tobytes()]})
-
-    scanned = stored("scan", docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {id_type}, n long, node long, chunk int, counts binary"))
-    documents = scanned.where("chunk IS NULL").select("doc_id", "n", "node")
-    chunks = scanned.where("chunk IS NOT NULL").select("chunk", "counts").groupBy("chunk").applyInPandas(add, "chunk int, counts binary")
-    table = b"".join(map(bytes, chunks.toPandas().sort_values("chunk")["counts"]))
-    counts = spark.sparkContext.broadcast(np.frombuffer(table, dtype=np.int64) if table else np.zeros(1 << TABLE_BITS, np.int64))
-
-    def distinct_sets(batches):
-        seen = set()
-        for batch in batches:
-            for text in batch["text"]:
-                tokens = shingles(text, join.n)
-                if len(tokens) and (node := set_id(tokens)) not in seen:
-                    seen.add(node)
-                    yield node, tokens
+    texts = docs.select("doc_id", "text")
+    scanned = stored("scan", texts.mapInPandas(scan, f"doc_id {id_type}, n long, node long, {tables.SCHEMA}"))
+    documents = scanned.where("slice IS NULL").select("doc_id", "n", "node")
+    loads, word_counts = tables.total(scanned.where("slice IS NOT NULL").select("slice", "counts"), (2, 1 << TABLE_BITS))
+    # Whole numbers, so that every task orders shingles alike.
+    known = spark.sparkContext.broadcast((loads > loads.mean() + join.frequent, np.round(16 * np.log2(word_counts + 1)).astype(np.int32)))
 
     def index(batches):
-        average, rows, held = counts.value.mean(), [], 0
+        (frequent, common), seen, rows, held = known.value, set(), [], 0
 
         def frame():
-            sizes = [len(k) for k, *_ in rows]
-            return pd.DataFrame({
-                "key": np.concatenate([k for k, *_ in rows]).view(np.int64),
-                "place": np.concatenate([p for _, _, p, *_ in rows]).astype(np.int32),
-                **{name: np.repeat([r[at] for r in rows], sizes) for name, at in (("node", 3), ("n", 4), ("longer", 1))},
-            })[["key", "node", "n", "place", "longer"]]
-
-        for node, tokens in distinct_sets(batches):
-            if len(tokens) > 1:
-                for keys, longer, place in join.keys(tokens, counts.value, average):
-                    rows.append((keys, longer, place, node, len(tokens)))
-                    held += len(keys)
-            if held > 200_000:
-                yield frame()
-                rows, held = [], 0
+            sizes = [len(r[0]) for r in rows]
+            whole = {name: np.concatenate([r[at] for r in rows]) for at, name in ((0, "key"), (1, "place"), (3, "shorter"))}
+            return pd.DataFrame({"key": whole["key"].view(np.int64), "node": np.repeat([r[4] for r in rows], sizes), "n": np.repeat([r[5] for r in rows], sizes),
+                                 "place": whole["place"], "longer": np.repeat([r[2] for r in rows], sizes), "shorter": whole["shorter"]})
+
+        for batch in batches:
+            for text in batch["text"]:
+                words = word_hashes(text)
+                tokens, at = np.unique(windows(words, join.n), return_index=True)
+                if len(tokens) < 2 or (node := set_id(tokens)) in seen:  # a lone shingle only equals itself
+                    continue
+                seen.add(node)
+                rank = sum(common[cells(words[i:len(words) - join.n + 1 + i])] for i in range(join.n))[at]
+                for entry in join.keys(tokens, rank, frequent[cells(tokens)]):
+                    rows.append((*entry, node, len(tokens)))
+                    held += len(entry[0])
+                if held > 200_000:
+                    yield frame()
+                    rows, held = [], 0
         if held:
             yield frame()
 
-    texts = docs.select("text")
-    entries = stored("index", texts.mapInPandas(index, "key long, node long, n int, place int, longer boolean"))
-    # The best-placed set under a key has the fewest rarer shingles before it; place and id make one number.
-    rank = F.shiftleft(F.col("place").cast("long"), 44) + F.shiftrightunsigned("node", 20)
-    shared = entries.groupBy("key").agg(F.min(rank).alias("top"), F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = stored("shared", shared.where("low <> high").select("key", "top"))
+    entries = stored("index", texts.select("text").mapInPandas(index, "key long, node long, n int, place int, longer boolean, shorter boolean"))
+    shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("sets"))
+    shared = stored("shared", shared.where("low <> high").select("key", "sets"))
     shared_keys = spark.sparkContext.broadcast(membership_filter(shared.select("key")))
 
     @F.pandas_udf("boolean")
     def may_be_shared(key: pd.Series) -> pd.Series:
         return pd.Series(shared_keys.value.may_hold(key.to_numpy()))
 
-    meeting = stored("meeting", entries.where(may_be_shared("key")).join(shared, "key").withColumn("is_top", rank == F.col("top")).drop("top"))
-    chosen = spark.sparkContext.broadcast(membership_filter(meeting.select("node").distinct()))
+    meeting = stored("meeting", entries.where(may_be_shared("key")).join(shared, "key"))
+    few, many = meeting.where(F.col("sets") <= join.compared_at_once), meeting.where(F.col("sets") > join.compared_at_once)
+
+    def meet(rows: DataFrame) -> DataFrame:
+        """Pairs of sets under one key that may link."""
+        both = rows.where("longer").alias("x").join(rows.where("shorter").alias("y"), "key")
+        return both.where("x.node <> y.node AND x.n >= y.n").where(join.within_reach("x", "y"))
+
+    pair = [F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")]
+    # The best-placed set under a key has the fewest rarer shingles before it; place and id make one number.
+    rank = F.shiftleft(F.col("place").cast("long"), 44) + F.shiftrightunsigned("node", 20)
+    top = many.groupBy("key").agg(F.min(rank).alias("top"))
+    tops = many.join(top, "key").where(rank == F.col("top")).select("key", "node", "n", "place")
+    first = F.row_number().over(Window.partitionBy("node").orderBy("place", "key"))
+    firsts = many.withColumn("first", first).where(F.col("first") <= join.compared_at_once)
+    to_top = firsts.alias("x").join(tops.alias("y"), "key").where("x.node <> y.node").where(join.within_reach("x", "y"))
+    pairs = stored("pairs", meet(few).select(*pair).union(to_top.select(*pair)).distinct())
+
+    # One document of each set to compare brings it along.
+    chosen = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(many.select("node")).distinct()
+    bearers = documents.join(chosen, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+
+    bearing = spark.sparkContext.broadcast(membership_filter(stored("bearers", bearers.select(F.xxhash64("doc_id").alias("doc")))))
 
     def sets(batches):
-        for node, tokens in distinct_sets(batches):
-            if chosen.value.may_hold(np.array([node])).any():
-                yield pd.DataFrame({"node": [node], "tokens": [tokens.view(np.int64)]})
+        for batch in batches:
+            texts = batch["text"][bearing.value.may_hold(batch["doc"].to_numpy())]
+            for at in range(0, len(texts), 256):
+                found = [tokens for text in texts[at:at + 256] if len(tokens := distinct(windows(word_hashes(text), join.n)))]
+                yield pd.DataFrame({"node": pd.Series([set_id(t) for t in found], dtype="int64"), "tokens": [t.view(np.int64) for t in found]})
 
-    whole = stored("sets", texts.mapInPandas(sets, "node long, tokens array<long>").dropDuplicates(["node"]))
+    whole = stored("sets", texts.select("text", F.xxhash64("doc_id").alias("doc")).mapInPandas(sets, "node long, tokens array<long>"))
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose whole sets reach the threshold."""
@@ -230,17 +270,11 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
                                                                 F.size(F.array_intersect("a_tokens", "b_tokens")).alias("both"))
         return compared.where(f"100 * both >= {join.percent} * (a_n + b_n - both)").select("a", "b")
 
-    pair = [F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")]
-    tops = meeting.where("is_top").select("key", "node", "n", "place").distinct()
-    to_top = meeting.alias("x").join(tops.alias("y"), "key").where("x.node <> y.node").where(join.within_reach("x", "y"))
-    groups = connected_components(links(to_top.select(*pair).distinct()))
-
-    labelled = meeting.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = connected_components(links(pairs))
+    labelled = many.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     labelled = stored("across", labelled.join(split.select("key"), "key"))
-    across = labelled.where("longer").alias("x").join(labelled.where("NOT longer").alias("y"), "key")
-    across = across.where("x.component <> y.component AND x.n >= y.n").where(join.within_reach("x", "y"))
-    more = links(across.select(*pair).distinct())
+    more = links(meet(labelled).where("x.component <> y.component").select(*pair).distinct())
     label = labelled.select("node", "component").distinct()
     more = more.join(label.toDF("a", "one"), "a").join(label.toDF("b", "other"), "b").select(F.col("one").alias("a"), F.col("other").alias("b"))
     merged = connected_components(more).toDF("component", "merged")

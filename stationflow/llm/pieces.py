@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from stationflow.llm.wordcache import WordCache
 
 SPACE = "▁"
+ROWS_AT_ONCE = 256
 #: Appended to a model, these fields turn its own normalisation off.
 NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
@@ -139,7 +140,7 @@ class PieceEncoder:
         self.sizes = np.array([1 if self.model.is_byte(i) else len(p.encode()) for i, p in enumerate(pieces)], dtype=np.int32)
         #: Whether no piece reaches from one word into the next.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.words = WordCache(self._encode, rows=2)
+        self.words = WordCache(self._encode, rows=2, limit=300_000)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and sizes in bytes of the pieces of words that follow a space."""
@@ -173,26 +174,29 @@ def encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(model_file)
 
 
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """Per document: doc_id, ids, and starts and ends of each piece's bytes in the original text."""
+def encode_documents(docs: DataFrame, model_file: str, read_back: bool = False) -> DataFrame:
+    """Per document: doc_id, ids, and starts and ends of each piece's bytes in the original text.
+    With ``read_back`` also ``decoded``, the text that the ids decode to."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "ids", "starts", "ends"] + ["decoded"] * read_back
 
     def run(batches):
         tool = encoder(model_file)
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids, borders = zip(*(tool.encode(text or "") for text in batch["text"].to_pylist()))
-            offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids, borders = zip(*(tool.encode(text or "") for text in part["text"].to_pylist()))
+                offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
 
-            def lists(values):
-                return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values).astype(np.int32)))
+                def lists(values, offsets=offsets):
+                    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values).astype(np.int32)))
 
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], lists(ids), lists([b[:-1] for b in borders]), lists([b[1:] for b in borders])],
-                names=["doc_id", "ids", "starts", "ends"])
+                columns = [part["doc_id"], lists(ids), lists([b[:-1] for b in borders]), lists([b[1:] for b in borders])]
+                columns += [pa.array([tool.model.decode(i.tolist()) for i in ids], pa.string())] * read_back
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, ids array<int>, starts array<int>, ends array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {id_type}, ids array<int>, starts array<int>, ends array<int>" + ", decoded string" * read_back)
 
 
 def decode(ids: Column, model_file: str) -> Column:

@@ -40,13 +40,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """All documents encoded into pieces and decoded again: digests of the ids and of the decoded text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = pieces.encode_documents(_documents(spark, folder, "doc_id", "text"), model)
-    return encoded.select(
+    docs = _documents(spark, folder, "doc_id", "text")
+    return pieces.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"), read_back=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

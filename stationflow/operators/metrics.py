@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.sizes import broadcast_if_few
+
 #: Groups whose cut points (a few kilobytes each) are sent to every task.
 MOST_BROADCAST = 256
 
@@ -47,15 +49,13 @@ def cumulative_counts(per_score: DataFrame, group: str = "model", score: str = "
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
     )
     # A few groups go to every task, so a group with most scores stays spread.
-    few = ranges.limit(MOST_BROADCAST + 1).collect()
-    if len(few) <= MOST_BROADCAST:
-        ranges = F.broadcast(per_score.sparkSession.createDataFrame(few, ranges.schema))
+    ranges = broadcast_if_few(ranges, MOST_BROADCAST)
     # Bucket 0 holds the highest scores; equal scores share a bucket. The cuts
     # are in order: every 32nd narrows the search to the next 31.
     coarse = 32 * F.size(F.filter("_every", lambda c: c < F.col(score)))
     below = coarse + F.size(F.filter(F.slice("_cuts", coarse + 1, F.lit(31)), lambda c: c < F.col(score)))
-    ranges = ranges.withColumn("_every", F.filter("_cuts", lambda _, i: i % 32 == 31))
-    b = per_score.join(ranges, group).withColumn("_bucket", (F.lit(buckets - 1) - below).cast("int"))
+    b = per_score.join(ranges, group).withColumn("_every", F.filter("_cuts", lambda _, i: i % 32 == 31))
+    b = b.withColumn("_bucket", (F.lit(buckets - 1) - below).cast("int"))
     totals = b.groupBy(group, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

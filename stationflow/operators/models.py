@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from stationflow.functions.hashing import hash_bucket
 from stationflow.operators.metrics import r2_expr
+from stationflow.session import fresh_dir
 
 log = logging.getLogger("stationflow.models")
 
@@ -114,57 +115,93 @@ def r2_score(scored: DataFrame, label: str = "target", prediction: str = "predic
 
 # --- least squares per group -------------------------------------------------------
 
-def _moment_aggs(features: list[str], label: str) -> list[Column]:
-    cols = features + [label]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(c).alias(f"m_{c}") for c in cols]
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(F.covar_pop(a, b).alias(f"c_{a}__{b}"))
-    return aggs
-
-
-def fit_linear_by_group(train: DataFrame, group: str, features: list[str], label: str = "target",
-                        min_rows: int | None = None) -> DataFrame:
-    """One least-squares fit per group.
-
-    Spark computes each group's count, means and covariances in one
-    aggregation (partial aggregation first, so a dominant group costs no more
-    than any other); each group's small system is then solved in a vectorised
-    task. ``solved`` is false when the group has fewer than ``min_rows`` rows
-    (default: features + 1) or its covariance matrix is singular.
+def _moments(rows: DataFrame, group: str, features: list[str], label: str, held_out: str | None) -> DataFrame:
+    """Count, means and covariances of each group's training and held-out rows,
+    and of all groups together, in one pass. Incomplete rows only list their group."""
+    columns = [*features, label]
+    complete = F.lit(True)
+    for c in columns:
+        complete = complete & F.col(c).isNotNull()
+    side = F.when(~complete, "incomplete").when(F.col(held_out) if held_out else F.lit(False), "test").otherwise("train")
+    sides = rows.select(group, side.alias("side"), *[F.col(c).cast("double").alias(c) for c in columns])
+    return sides.groupingSets([[group, "side"], ["side"]], group, "side").agg(
+        F.grouping(group).alias("overall"), F.count("*").alias("n"),
+        F.array(*[F.avg(c) for c in columns]).alias("means"),
+        F.array(*[F.covar_pop(a, b) for a in columns for b in columns]).alias("covariances"))
+
+
+def _solve(n: np.ndarray, means: np.ndarray, cov: np.ndarray, need: int) -> np.ndarray:
+    """Intercept and coefficients of every group at once; NaN where the rows do not determine them.
+
+    The systems are scaled to correlations, so the features' units don't matter.
     """
-    p = len(features)
-    need = p + 1 if min_rows is None else min_rows
-    stats = complete_rows(train, features + [label]).groupBy(group).agg(*_moment_aggs(features, label))
-    out_schema = T.StructType(
-        [T.StructField(group, train.schema[group].dataType), T.StructField("n_train", T.LongType()),
-         T.StructField("intercept", T.DoubleType())]
-        + [T.StructField(f"coef_{f}", T.DoubleType()) for f in features]
-        + [T.StructField("solved", T.BooleanType())]
-    )
+    p = cov.shape[1] - 1
+    scale = np.sqrt(np.maximum(np.diagonal(cov, axis1=1, axis2=2), 0))
+    out = np.full((len(n), p + 1), np.nan)
+    ok = (n >= need) & (scale[:, :p] > 0).all(axis=1)
+    safe = np.where(scale > 0, scale, 1.0)
+    corr = cov / safe[:, :, None] / safe[:, None, :]
+    ok[ok] = np.linalg.matrix_rank(corr[ok, :p, :p], tol=1e-10) == p
+    coef = np.linalg.solve(corr[ok, :p, :p], corr[ok, :p, p:])[:, :, 0] * safe[ok, p:] / safe[ok, :p]
+    out[ok, 1:] = coef
+    out[ok, 0] = means[ok, p] - (coef * means[ok, :p]).sum(axis=1)
+    return out
 
-    def cov(row, a, b):
-        key = f"c_{a}__{b}" if f"c_{a}__{b}" in row else f"c_{b}__{a}"
-        return row[key]
+
+def _r_squared(beta: np.ndarray, n: np.ndarray, means: np.ndarray, cov: np.ndarray) -> np.ndarray:
+    """R squared from the moments of the rows a fit is held against."""
+    p = cov.shape[1] - 1
+    direction = np.concatenate([-beta[:, 1:], np.ones((len(beta), 1))], axis=1)
+    residual = np.einsum("gi,gij,gj->g", direction, cov, direction) + ((direction * means).sum(axis=1) - beta[:, 0]) ** 2
+    total = cov[:, p, p]
+    constant = np.where(residual <= 1e-12 * np.maximum(1.0, means[:, p] ** 2), 1.0, 0.0)
+    return np.where(n == 0, np.nan, np.where(total > 0, 1 - residual / np.where(total > 0, total, 1), constant))
+
+
+def fit_linear_by_group(rows: DataFrame, group: str, features: list[str], label: str = "target",
+                        held_out: str | None = None, min_rows: int | None = None) -> DataFrame:
+    """One least-squares fit per group, and its R squared on held-out rows.
+
+    One aggregation gives every group's moments, so a dominant group costs no
+    more than any other; the small systems are solved together. A group with
+    fewer than ``min_rows`` training rows (default: features + 1), or whose rows
+    leave the solution open, takes the fit over all groups (``used_global``).
+    """
+    size, need = len(features) + 1, len(features) + 1 if min_rows is None else min_rows
+    path = fresh_dir(rows.sparkSession, "moments")
+    _moments(rows, group, features, label, held_out).write.parquet(path)
+    moments = rows.sparkSession.read.parquet(path)
+
+    def arrays(frame, side):
+        n = frame[f"{side}_n"].fillna(0).to_numpy(dtype=np.int64)
+        parts = []
+        for name, width in (("means", size), ("covariances", size * size)):
+            rows = [np.zeros(width) if v is None else np.array(v, dtype=float) for v in frame[f"{side}_{name}"]]
+            parts.append(np.array(rows, dtype=float).reshape(len(frame), width))
+        return n, parts[0], parts[1].reshape(-1, size, size)
+
+    def by_side(rows: DataFrame) -> DataFrame:
+        stats = F.struct("n", "means", "covariances")
+        wide = rows.groupBy(group).agg(*[F.max(F.when(F.col("side") == s, stats)).alias(s) for s in ("train", "test")])
+        return wide.select(group, *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("train", "test") for c in ("n", "means", "covariances")])
+
+    everyone = by_side(moments.where("overall = 1")).toPandas()
+    overall = _solve(*arrays(everyone, "train"), need)[0] if len(everyone) else np.full(size, np.nan)
 
     def solve(batches):
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                n = int(row["n"])
-                sxx = np.array([[cov(row, a, b) for b in features] for a in features], dtype=float)
-                sxy = np.array([cov(row, a, label) for a in features], dtype=float)
-                ok = n >= need and np.all(np.isfinite(sxx)) and np.linalg.matrix_rank(sxx) == p
-                if ok:
-                    coef = np.linalg.solve(sxx, sxy)
-                    icpt = row[f"m_{label}"] - float(np.dot(coef, [row[f"m_{f}"] for f in features]))
-                    out.append([row[group], n, float(icpt), *[float(c) for c in coef], True])
-                else:
-                    out.append([row[group], n, None, *[None] * p, False])
-            yield pd.DataFrame(out, columns=out_schema.fieldNames())
-
-    return stats.mapInPandas(solve, out_schema)
+        for frame in batches:
+            train = arrays(frame, "train")
+            beta = _solve(*train, need)
+            fallen = np.isnan(beta[:, 0])
+            beta[fallen] = overall
+            out = {group: frame[group], "n_train": train[0], "intercept": beta[:, 0]}
+            out |= {f"coef_{f}": beta[:, i + 1] for i, f in enumerate(features)}
+            yield pd.DataFrame(out | {"r2_test": _r_squared(beta, *arrays(frame, "test")), "used_global": fallen})
+
+    group_type = rows.schema[group].dataType.simpleString()
+    coefs = ", ".join(f"coef_{f} double" for f in features)
+    return by_side(moments.where("overall = 0")).mapInPandas(
+        solve, f"{group} {group_type}, n_train long, intercept double, {coefs}, r2_test double, used_global boolean")
 
 
 def predict_with(params: DataFrame, features: list[str]) -> Column:

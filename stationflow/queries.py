@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions.sizes import broadcast_if_few
 from stationflow.operators import balance
 from stationflow.operators import features as feat
 from stationflow.operators import forecast as forecast_ops
@@ -289,38 +290,15 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _per_city_params(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, models.LinearFit]:
-    """(split complete rows, per-city parameters with the global fallback,
-    the global fit)."""
-    rows = _split_complete(spark, root)
-    train = rows.where(~F.col("is_test"))
-    glob = models.linear_params(models.fit_linear_model(train, REGRESSION_FEATURES), REGRESSION_FEATURES)
-    own = models.fit_linear_by_group(train, "city_id", REGRESSION_FEATURES, min_rows=4)
-    cities = _regression(spark, root).select("city_id").distinct()
-    j = cities.join(own, "city_id", "left")
-    solved = F.coalesce(F.col("solved"), F.lit(False))
-    params = j.select(
-        "city_id",
-        F.coalesce(F.col("n_train"), F.lit(0)).cast("bigint").alias("n_train"),
-        F.when(solved, F.col("intercept")).otherwise(F.lit(glob.intercept)).alias("intercept"),
-        *[
-            F.when(solved, F.col(f"coef_{f}")).otherwise(F.lit(c)).alias(f"coef_{f}")
-            for f, c in zip(REGRESSION_FEATURES, glob.coefficients)
-        ],
-        (~solved).alias("used_global"),
-    )
-    return rows, params, glob
+def _city_models(spark: SparkSession, root: str) -> DataFrame:
+    rows = models.train_test_split(_regression(spark, root), "row_id")
+    return models.fit_linear_by_group(rows, "city_id", REGRESSION_FEATURES, held_out="is_test", min_rows=4)
 
 
 def fit_per_city(spark: SparkSession, root: str) -> DataFrame:
     """One least-squares model per city, the global model where a city's
     training rows cannot determine one; R squared on the city's test rows."""
-    rows, params, _ = _per_city_params(spark, root)
-    test = rows.where(F.col("is_test")).join(params, "city_id")
-    scored = test.withColumn("prediction", models.predict_with(test, REGRESSION_FEATURES))
-    r2 = scored.groupBy("city_id").agg(models.r2_score(scored).alias("r2_test"))
-    out = params.join(r2, "city_id", "left")
-    return out.select(
+    return _city_models(spark, root).select(
         "city_id", "n_train", "intercept",
         *[F.col(f"coef_{f}").alias(f"coef_{f[-1]}") for f in REGRESSION_FEATURES],
         "r2_test", "used_global",
@@ -328,16 +306,10 @@ def fit_per_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_per_city(spark: SparkSession, root: str) -> DataFrame:
-    """Score rows lacking a target with their city's model; a city absent
-    from training uses the global model. The parameter table has one row per
-    city, so the join is planned as a broadcast once its size is known."""
-    _, params, glob = _per_city_params(spark, root)
+    """Score rows lacking a target with their city's model."""
     todo = _regression(spark, root).where(F.col("target").isNull())
-    j = todo.join(params, "city_id", "left")
-    expr = F.coalesce(F.col("intercept"), F.lit(glob.intercept))
-    for f, c in zip(REGRESSION_FEATURES, glob.coefficients):
-        expr = expr + F.coalesce(F.col(f"coef_{f}"), F.lit(c)) * F.col(f)
-    return j.select("row_id", "city_id", expr.alias("prediction"))
+    scored = todo.join(broadcast_if_few(_city_models(spark, root), 100_000), "city_id", "left")
+    return scored.select("row_id", "city_id", models.predict_with(scored, REGRESSION_FEATURES).alias("prediction"))
 
 
 # --- stored tables ---------------------------------------------------------------------

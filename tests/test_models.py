@@ -74,12 +74,22 @@ def test_group_fit_falls_back_on_thin_or_singular_groups(spark):
         *[("good", float(i), float((i * 7) % 5), i % 4, 1.0 + 2 * i - (i * 7) % 5 + 0.5 * (i % 4)) for i in range(20)],
     ]
     df = spark.createDataFrame(rows, "city_id string, feature_a double, feature_b double, feature_c long, target double")
+    # the good city again, in units a billion times apart
+    df = df.union(df.where("city_id = 'good'").selectExpr("'units'", "feature_a * 1e-5", "feature_b * 1e5", "feature_c", "target"))
     fits = {r.city_id: r for r in models.fit_linear_by_group(df, "city_id", FEATS, min_rows=4).collect()}
-    assert not fits["thin"].solved and not fits["flat"].solved
-    g = fits["good"]
-    assert g.solved
-    np.testing.assert_allclose([g.intercept, g.coef_feature_a, g.coef_feature_b, g.coef_feature_c],
-                               [1.0, 2.0, -1.0, 0.5], atol=1e-8)
+    assert fits["thin"].used_global and fits["flat"].used_global and fits["thin"].intercept == fits["flat"].intercept
+    assert not fits["good"].used_global and not fits["units"].used_global
+    for city, want in (("good", [1.0, 2.0, -1.0, 0.5]), ("units", [1.0, 2e5, -1e-5, 0.5])):
+        g = fits[city]
+        np.testing.assert_allclose([g.intercept, g.coef_feature_a, g.coef_feature_b, g.coef_feature_c], want, rtol=1e-6)
+
+
+def test_city_r_squared_matches_its_rows(spark, sf001):
+    rows = queries.models.train_test_split(spark.read.parquet(f"{sf001}/regression_rows.parquet"), "row_id").where("is_test").dropna().toPandas()
+    for r in queries.fit_per_city(spark, sf001).collect():
+        part = rows[rows.city_id == r.city_id]
+        e = part.target - (r.intercept + r.coef_a * part.feature_a + r.coef_b * part.feature_b + r.coef_c * part.feature_c)
+        assert r.r2_test == pytest.approx(1 - (e**2).sum() / ((part.target - part.target.mean()) ** 2).sum())
 
 
 def test_r2_constant_label(spark):
