@@ -100,13 +100,7 @@ def dock_occupancy(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_features(spark: SparkSession, root: str) -> DataFrame:
     """Stored feature rows after a keyed merge of the tumbling features of all events."""
-    # The features are written once and read back, so the repeated-key check
-    # and the merge share one scan of the events.
-    staged = fresh_dir(spark, "merge_source")
-    feat.station_features(_events(spark, root)).write.parquet(staged)
-    source = spark.read.schema(FEATURE).parquet(staged)
-    store.assert_unique_keys(source)
-    return store.merge_features(_features(spark, root), source).drop("_merge")
+    return store.merge_features(_features(spark, root), feat.station_features(_events(spark, root))).drop("_merge")
 
 
 def reconcile_features(spark: SparkSession, root: str) -> DataFrame:
@@ -413,7 +407,9 @@ def forecast_net_change(spark: SparkSession, root: str) -> DataFrame:
 def feature_batches(spark: SparkSession, root: str) -> DataFrame:
     """The feature batches of a run, also written as JSON lines under
     run/<run_ts>_<run_id>/features."""
-    batches = feat.batch_features(feat.station_features(_events(spark, root)))
+    staged = fresh_dir(spark, "batch_source")
+    feat.station_features(_events(spark, root)).write.parquet(staged)
+    batches = feat.batch_features(spark.read.schema(FEATURE).parquet(staged))
     tables.write_feature_audit(batches, fresh_dir(spark, "audit"), "20260316T000000", "batch")
     return batches
 

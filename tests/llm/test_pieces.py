@@ -68,10 +68,10 @@ def test_longest_entry_wins_and_keeps_its_source():
 
 def test_documents_round_trip(spark, model_file):
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
-    rows = pieces.encode_documents(df, model_file).withColumn("back", pieces.decode(F.col("ids"), model_file)).collect()
+    rows = pieces.encode_documents(df, model_file, read_back=True).withColumn("back", pieces.decode(F.col("ids"), model_file)).collect()
     model = pieces.encoder(model_file).model
     assert len(rows) == len(TEXTS)
     for r in rows:
         assert r.ids == model.encode(TEXTS[r.doc_id] or "", add_eos=True)
-        assert r.back == model.decode(r.ids) and len(r.starts) == len(r.ends) == len(r.ids)
+        assert r.back == r.decoded == model.decode(r.ids) and len(r.starts) == len(r.ends) == len(r.ids)
     assert pieces.encode_documents(df.limit(0), model_file).count() == 0
