@@ -168,6 +168,16 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
         table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def among(table: DataFrame, column: str, members: DataFrame) -> DataFrame:
+        """Rows whose hash may be a member, so that few others are shuffled."""
+        held = spark.sparkContext.broadcast(membership_filter(members))
+
+        @F.pandas_udf("boolean")
+        def may_hold(values: pd.Series) -> pd.Series:
+            return pd.Series(held.value.may_hold(values.to_numpy()))
+
+        return table.where(may_hold(column))
+
     def scan(batches):
         """Every document's set, known by its hash, and the task's counts of shingles and words in tables of fixed size."""
         counts, seen = np.zeros((2, 1 << TABLE_BITS), dtype=np.int64), set()
@@ -224,13 +234,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     entries = stored("index", texts.select("text").mapInPandas(index, "key long, node long, n int, place int, longer boolean, shorter boolean"))
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("sets"))
     shared = stored("shared", shared.where("low <> high").select("key", "sets"))
-    shared_keys = spark.sparkContext.broadcast(membership_filter(shared.select("key")))
-
-    @F.pandas_udf("boolean")
-    def may_be_shared(key: pd.Series) -> pd.Series:
-        return pd.Series(shared_keys.value.may_hold(key.to_numpy()))
-
-    meeting = stored("meeting", entries.where(may_be_shared("key")).join(shared, "key"))
+    meeting = stored("meeting", among(entries, "key", shared.select("key")).join(shared, "key"))
     few, many = meeting.where(F.col("sets") <= join.compared_at_once), meeting.where(F.col("sets") > join.compared_at_once)
 
     def meet(rows: DataFrame) -> DataFrame:
@@ -265,7 +269,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose whole sets reach the threshold."""
-        one, other = (whole.select(F.col("node").alias(c), F.col("tokens").alias(f"{c}_tokens")) for c in "ab")
+        one, other = (among(whole, "node", pairs.select(c).distinct()).toDF(c, f"{c}_tokens") for c in "ab")
         compared = pairs.join(one, "a").join(other, "b").select("a", "b", *(F.size(f"{c}_tokens").alias(f"{c}_n") for c in "ab"),
                                                                 F.size(F.array_intersect("a_tokens", "b_tokens")).alias("both"))
         return compared.where(f"100 * both >= {join.percent} * (a_n + b_n - both)").select("a", "b")
@@ -274,7 +278,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     labelled = many.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     labelled = stored("across", labelled.join(split.select("key"), "key"))
-    more = links(meet(labelled).where("x.component <> y.component").select(*pair).distinct())
+    more = links(stored("pairs-across", meet(labelled).where("x.component <> y.component").select(*pair).distinct()))
     label = labelled.select("node", "component").distinct()
     more = more.join(label.toDF("a", "one"), "a").join(label.toDF("b", "other"), "b").select(F.col("one").alias("a"), F.col("other").alias("b"))
     merged = connected_components(more).toDF("component", "merged")
