@@ -38,3 +38,33 @@ def dock_occupancy(events: DataFrame, stations: DataFrame, block: str = "day") -
         "station_id", "ts_iso", "change", (F.col("start") + F.col("sum")).alias("balance"), "capacity",
         (spread <= F.col("capacity")).alias("fits_capacity"),
     )
+
+
+def bike_moves(events: DataFrame, stations: DataFrame) -> DataFrame:
+    """Moves that even out each day's gains and losses within a city.
+
+    Gaining stations lay their surplus bikes on a line, one after another, and
+    losing stations their gaps on another. Where a stretch of the first lies
+    over a stretch of the second, its bikes move. So a list is never longer than
+    the number of its stations, and it ends when either side is served.
+    """
+    net = F.count_if(F.col("kind") == DROPOFF) - F.count_if(F.col("kind") == PICKUP)
+    gains = events.groupBy(F.to_date("ts_iso").alias("move_date"), "station_id").agg(net.alias("gain")).where("gain <> 0")
+    gains = gains.join(stations.select("station_id", "city_id"), "station_id")
+    city, gives = ["move_date", "city_id"], F.col("gain") > 0
+    amount = F.abs("gain")
+    line = Window.partitionBy(*city, gives).orderBy("station_id").rowsBetween(Window.unboundedPreceding, 0)
+    placed = gains.withColumn("end", F.sum(amount).over(line)).withColumn("start", F.col("end") - amount)
+    both = Window.partitionBy(*city)
+    placed = placed.withColumn("served", F.least(
+        F.coalesce(F.max(F.when(gives, F.col("end"))).over(both), F.lit(0)),
+        F.coalesce(F.max(F.when(~gives, F.col("end"))).over(both), F.lit(0))))
+    cuts = placed.where("start < served").groupBy(*city, "served", "start").agg(
+        F.max(F.when(gives, F.col("station_id"))).alias("giver"), F.max(F.when(~gives, F.col("station_id"))).alias("taker"))
+    along = Window.partitionBy(*city).orderBy("start")
+    return cuts.select(
+        *city,
+        F.last("giver", ignorenulls=True).over(along).alias("from_station"),
+        F.last("taker", ignorenulls=True).over(along).alias("to_station"),
+        (F.coalesce(F.lead("start").over(along), F.col("served")) - F.col("start")).alias("bikes"),
+    )

@@ -19,6 +19,7 @@ from stationflow.operators import balance
 from stationflow.operators import features as feat
 from stationflow.operators import forecast as forecast_ops
 from stationflow.operators import ingest, metrics, models, store
+from stationflow.plans import backtest
 from stationflow.plans import forecast as forecast_job
 from stationflow.plans import ingest as ingest_jobs
 from stationflow.plans import training
@@ -96,6 +97,16 @@ def dock_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return balance.dock_occupancy(_events(spark, root), read_table(spark, root, "stations"))
 
 
+def plan_bike_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly list of bike moves within each city, from stations that gained bikes to stations that lost them."""
+    return balance.bike_moves(_events(spark, root), read_table(spark, root, "stations"))
+
+
+def backtest_city_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of a net-change model per city, trained and tried anew every midnight of the history."""
+    return backtest.backtest_city_forecasts(_events(spark, root), read_table(spark, root, "stations"), fresh_dir(spark, "backtest"))
+
+
 # --- feature store reads ------------------------------------------------------
 
 def merge_features(spark: SparkSession, root: str) -> DataFrame:
