@@ -26,15 +26,20 @@ from stationflow.session import fresh_dir
 MALE = r"Mr|Herr|Señor|Sr|Monsieur|Signor|г-н|господин|κύριος"
 FEMALE = r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Signora|г-жа|госпожа|κυρία"
 ADDRESS = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
-TOKEN = r"(?<=(?i:token|secret|password|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_+/-]{16,}+"
+TOKEN = r"(?=[A-Za-z0-9_+/-]{16})(?<=(?i:token|secret|password|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_+/-]{16,}+"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
 CARD = r"(?<![\d.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"
 IDENTITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 #: The names that follow a title; the title itself stays.
-NAME = rf"(?<=(?<![\p{{L}}])(?:{MALE}|{FEMALE})\.? )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?"
+NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?<=(?<![\p{{L}}])(?:{MALE}|{FEMALE})\.? )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?"
 ENTITY = "|".join(f"(?:{p})" for p in (ADDRESS, CARD, PHONE, IP, IDENTITY, TOKEN, NAME))
 
+#: Cheap signs of each kind; most texts show none and are spared the full search.
+NUMBER_SIGN = r"\d[\d.() -]{5,}\d"
+TOKEN_SIGN = r"(?i)(?:token|secret|password|api_?key)\s{0,3}[=:]"
+NAME_SIGN = rf"(?=[MHSFгκ])(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
+
 #: Letters that names are made of, consonants before vowels, place by place the same sounds.
 LATIN, CYRILLIC, GREEK = "bdfgklmnprstvzxhaeio", "бдфгклмнпрствзхжаеио", "βδφγκλμνπρστψζξθαειο"
 
@@ -130,7 +135,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The same rows with surrogates in ``text``; the hashes are keyed by ``key``."""
     spark = docs.sparkSession
     folder = fresh_dir(spark, "surrogates")
-    holds = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
+    text = F.col("text")
+    sign = text.contains("@") | text.rlike(NUMBER_SIGN) | text.rlike(NAME_SIGN) | ((text.contains("=") | text.contains(":")) & text.rlike(TOKEN_SIGN))
+    holds = F.coalesce(sign & text.rlike(ENTITY), F.lit(False))
     docs.where(holds).select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 
