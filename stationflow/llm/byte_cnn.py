@@ -115,7 +115,7 @@ class ByteNetwork:
                     self.parameters[name] -= (rate * (1 - (turn - 1) / steps) * change).astype(np.float32)
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 800, chunks_per_text: int = 6) -> ByteNetwork:
+def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500, chunks_per_text: int = 6) -> ByteNetwork:
     """Fit on a bounded sample: ``rows_per_class`` labelled texts of each class, chosen by a hash of their id,
     and at most ``chunks_per_text`` chunks of each. The output is set back to the classes' true shares.
 
