@@ -31,8 +31,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the one with the smallest id."""
-    groups = jaccard_join.near_duplicates(docs)
+    """Of each group of texts that share four fifths of their five-word shingles, keep the one with the smallest id."""
+    groups = jaccard_join.near_duplicates(docs, jaccard_join.Join(n=5, percent=80))
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -13,9 +13,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     clean = {i: salad(rng, 150) for i in range(240)}
     junk = {i: salad(rng, 150).upper().replace(" ", "!! ") for i in range(240, 360)}
     near = {400 + i: clean[i].replace(clean[i].split()[40], "changed", 1) for i in range(10)}
+    longer = {450 + i: clean[40 + i] + " " + salad(rng, 25) for i in range(10)}  # shares 146 of 171 shingles
     exact = {500 + i: clean[i + 20] for i in range(10)}
     private = {600: salad(rng, 150) + " Call +1 (672) 555-0196."}
-    docs = {**clean, **junk, **near, **exact, **private}
+    docs = {**clean, **junk, **near, **longer, **exact, **private}
     rows = [(i, t, "en", len(t)) for i, t in docs.items()] + [(700, None, None, None), (701, "", "en", 0)]
     spark.createDataFrame(rows, SCHEMA).repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(i < 240)) for i in range(360)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
@@ -31,7 +32,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert len(set(docs) - set(junk) - set(left["quality classifier"])) <= 3
     kept = left["exact dedup"]
     assert not set(range(20, 30)) & set(kept) and set(exact) <= set(kept)
-    assert not set(near) & set(left["near duplicates"])
+    assert not (set(near) | set(longer)) & set(left["near duplicates"])
     final = left["personal data"]
     assert "555-0196" not in final[600].text and "Call +1 (" in final[600].text and final[600].n_chars == len(final[600].text)
     assert all(final[i].text == docs[i] for i in final if i < 600)

@@ -6,12 +6,12 @@ import pytest
 from stationflow.llm import jaccard_join as jj
 
 
-def brute_force(texts, percent=90):
+def brute_force(texts, percent=90, n=3):
     """Components by comparing all pairs of shingle sets."""
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        sets.append({tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set())
+        sets.append({tuple(w[i:i + n]) for i in range(max(1, len(w) - n + 1))} if w else set())
     top = list(range(len(texts)))
 
     def find(i):
@@ -60,6 +60,13 @@ def test_same_components_as_comparing_all_pairs(spark, seed, frequent, longest_p
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(texts)
 
 
+def test_longer_shingles_and_a_lower_threshold(spark):
+    texts = corpus(random.Random(5))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = jj.near_duplicates(df, jj.Join(n=5, percent=80)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(texts, 80, 5)
+
+
 def test_empty_and_wordless_tables(spark):
     assert jj.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     df = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
