@@ -6,10 +6,14 @@ class transitions and of each word's share of its class:
 
     P(word | previous) = P(class | previous class) * P(word | class)
 
-The most frequent words are clustered on their own, all others by their last two
-letters, which also places words never seen in training. Counts, transitions and
-class sizes come from every training text. Within a class every word has half a
-count more than seen, and unseen words together have one half.
+Every word seen often enough is clustered on its own, so their number grows with
+the texts; rarer words go by their last two letters, which also places words never
+seen in training. The most frequent words are exchanged one by one in memory and
+give the classes their start. Then, sweep after sweep, the classes next to each
+other word are counted over all texts, and it moves to where they are likeliest.
+
+Counts, transitions and class sizes come from every training text. Within a class
+every word has half a count more than seen, and unseen words together have one half.
 
 Words are lower-cased (A-Z) and divided by ASCII white space; each text ends with
 an end token. Words are known by 64-bit hashes.
@@ -36,6 +40,8 @@ from stationflow.session import fresh_dir
 
 #: A word no text can hold.
 END = b" "
+#: Items that one task places at a time, and the gain in log likelihood a token below which sweeps end.
+RANGE, LEAST_GAIN = 4096, 1e-3
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -91,9 +97,32 @@ def exchange_clusters(follows: np.ndarray, classes: int, sweeps: int = 12) -> np
     return own
 
 
+def likelihood(table: np.ndarray) -> float:
+    """The part of the texts' log likelihood that depends on the classes, from their bigram counts."""
+    return sum(sign * float((x * np.log(np.maximum(x, 1))).sum()) for sign, x in ((1, table), (-1, table.sum(axis=0)), (-1, table.sum(axis=1))))
+
+
+def likeliest_classes(after: np.ndarray, before: np.ndarray, own: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each item (row), the class that suits its neighbours' classes best.
+
+    ``after`` and ``before`` count the classes next to it; in its own class the
+    item's share of the class bigrams ``table`` is left out.
+    """
+    def log(x):
+        return np.log(np.maximum(x, 0) + 0.5)
+
+    follow, lead, every = after.sum(axis=1), before.sum(axis=1), np.arange(len(own))
+    fit = after @ log(table).T + before @ log(table)
+    fit -= follow[:, None] * log(table.sum(axis=1)) + lead[:, None] * log(table.sum(axis=0))
+    fit[every, own] = ((after * log(table[own] - after)).sum(axis=1) + (before * log(table.T[own] - before)).sum(axis=1)
+                       - follow * log(table.sum(axis=1)[own] - follow) - lead * log(table.sum(axis=0)[own] - lead))
+    best = fit.argmax(axis=1)
+    return np.where(fit[every, best] > fit[every, own] + 1e-9, best, own)
+
+
 @dataclass
 class ClassModel:
-    """``counts`` (word, count) holds all training words; the arrays are of bounded size.
+    """``counts`` (word, count) holds all training words.
 
     frequent: hashes of words with their counts; items: hashes of words clustered
     alone, and the numbers of suffixes; item_class, transition and share: the classes.
@@ -114,19 +143,16 @@ class ClassModel:
         """Each word's item: itself if it is clustered alone, else its suffix, else the last item."""
         last = len(self.items) + len(self.suffixes)
         by_suffix = np.array([self.suffixes.get(_suffix(word), last) for word in words])
-        return _found(self.items, hashes, np.arange(len(self.items)), by_suffix)
-
-    @property
-    def size(self) -> int:
-        return len(self.items) + len(self.suffixes) + 1
+        at = _places(self.items, hashes)
+        return np.where(at < 0, by_suffix, at)
 
 
-def _found(keys: np.ndarray, hashes: np.ndarray, values: np.ndarray, missing) -> np.ndarray:
-    """Values of hashes among sorted keys, else ``missing``."""
+def _places(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of hashes among sorted keys, -1 for those that are not there."""
     if not len(keys):
-        return np.broadcast_to(missing, hashes.shape)
+        return np.full(hashes.shape, -1)
     at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    return np.where(keys[at] == hashes, values[at], missing)
+    return np.where(keys[at] == hashes, at, -1)
 
 
 def _count_words(batches):
@@ -147,11 +173,89 @@ def _count_words(batches):
         yield rows()
 
 
-def train(docs: DataFrame, classes: int = 48, alone: int = 640, suffixes: int = 383, rarest: int = 1_000_000) -> ClassModel:
+def _exchange(stored: DataFrame, own: np.ndarray, classes: int, fixed: np.ndarray, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Move all items but the ``fixed`` ones between classes until the likelihood gains little; also returns the class bigrams.
+
+    stored: rows of item numbers in the texts' order (``items``, 32-bit), each ending with an end token.
+    """
+    spark, width = stored.sparkSession, 2 * classes
+
+    def bigrams(own: np.ndarray) -> np.ndarray:
+        held = spark.sparkContext.broadcast(own)
+
+        def count(batches):
+            table = np.zeros(classes * classes, dtype=np.int64)
+            for batch in batches:
+                for raw in batch["items"]:
+                    found = held.value[np.frombuffer(raw, "<i4")].astype(np.int64)
+                    table += np.bincount(np.roll(found, 1) * classes + found, minlength=len(table))
+            yield tables.slices(table)
+
+        return tables.total(stored.mapInPandas(count, tables.SCHEMA), (classes, classes))
+
+    table = bigrams(own)
+    for _ in range(sweeps):
+        held = spark.sparkContext.broadcast((own, fixed, table.astype(np.float64)))
+
+        def neighbours(batches):
+            """A task's counts of (item, class after it or before it), by range of items."""
+            own, fixed, _ = held.value
+
+            def rows(keys):
+                keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+                part = keys // (RANGE * width)
+                cuts = np.flatnonzero(np.diff(part, prepend=-1))
+                for start, end in zip(cuts, [*cuts[1:], len(keys)]):
+                    yield int(part[start]), np.diff(keys[start:end] % (RANGE * width), prepend=0).astype("<i4").tobytes(), counts[start:end].astype("<i4").tobytes()
+
+            def frame(keys):
+                return pd.DataFrame(rows(keys), columns=["part", "steps", "counts"])
+
+            keys, size = [], 0
+            for batch in batches:
+                for raw in batch["items"]:
+                    items = np.frombuffer(raw, "<i4").astype(np.int64)
+                    follow = np.roll(items, -1)
+                    apart = items != follow
+                    left, right = apart & ~fixed[items], apart & ~fixed[follow]
+                    keys += [items[left] * width + own[follow[left]], follow[right] * width + classes + own[items[right]]]
+                    size += len(keys[-1]) + len(keys[-2])
+                    if size > 12_000_000:
+                        yield frame(keys)
+                        keys, size = [], 0
+            if size:
+                yield frame(keys)
+
+        def move(found: pd.DataFrame) -> pd.DataFrame:
+            own, fixed, table = held.value
+            part = int(found["part"].iloc[0])
+            mine = slice(part * RANGE, (part + 1) * RANGE)
+            counts = np.zeros(RANGE * width)
+            for steps, count in zip(found["steps"], found["counts"]):
+                counts[np.cumsum(np.frombuffer(steps, "<i4"))] += np.frombuffer(count, "<i4")
+            counts = counts.reshape(RANGE, width)[:len(own[mine])]
+            new = likeliest_classes(counts[:, :classes], counts[:, classes:], own[mine], table)
+            return pd.DataFrame({"part": [part], "classes": [np.where(fixed[mine], own[mine], new).astype("<i4").tobytes()]})
+
+        moved = own.copy()
+        counted = stored.mapInPandas(neighbours, "part int, steps binary, counts binary")
+        for part, found in counted.groupBy("part").applyInPandas(move, "part int, classes binary").collect():
+            moved[part * RANGE:(part + 1) * RANGE] = np.frombuffer(found, "<i4")
+        after = bigrams(moved)
+        gain = likelihood(after) - likelihood(table)
+        if gain > 0:
+            own, table = moved, after
+        if gain < LEAST_GAIN * after.sum():
+            break
+    return own, table
+
+
+def train(docs: DataFrame, classes: int = 48, alone: int = 640, suffixes: int = 383, rarest: int = 1_000_000, least: int = 10, sweeps: int = 12) -> ClassModel:
     """Learn from every text.
 
-    ``alone`` words and ``suffixes`` endings are clustered. Words that make up at
-    least one in ``rarest`` tokens (so no more than that many) are held in memory.
+    Words and endings seen ``least`` times are clustered; the ``alone`` most frequent
+    words and ``suffixes`` endings among them give the classes their start. Words that
+    make up at least one in ``rarest`` tokens (so no more than that many) have their counts in memory.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "class-lm")
@@ -160,41 +264,65 @@ def train(docs: DataFrame, classes: int = 48, alone: int = 640, suffixes: int =
     counted.groupBy("word", "suffix").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     tokens, types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
     frequent = counts.where(F.col("count") * rarest >= tokens).select("word", "count").toPandas().sort_values("word")
-    top = counts.orderBy(F.desc("count"), "word").limit(alone)
-    items = top.toPandas().sort_values("word")
-    rest = counts.join(F.broadcast(top.select("word")), "word", "left_anti").groupBy("suffix").agg(F.sum("count").alias("count"), F.count("*").alias("types"))
-    endings = rest.orderBy(F.desc("count"), "suffix").limit(suffixes).toPandas()
-    other = rest.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
+
+    top = counts.orderBy(F.desc("count"), "word").limit(alone).select("word").toPandas()["word"].to_numpy(np.int64)
+    first = spark.createDataFrame([(int(word), at) for at, word in enumerate(top)], "word long, top int")
+    ranked = counts.join(F.broadcast(first), "word", "left")
+    clustered = F.col("top").isNotNull() | (F.col("count") >= least)
+    rare = F.when(~clustered, F.col("count"))
+    endings = ranked.where("top IS NULL").groupBy("suffix").agg(F.sum("count").alias("all"), F.coalesce(F.sum(rare), F.lit(0)).alias("count"), F.count(rare).alias("types"))
+    others = endings.where(F.col("all") < least).agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
+    endings = endings.where(F.col("all") >= least).orderBy(F.desc("all"), "suffix").toPandas()
+    # Where each item starts: as itself, with its ending, or with all that is left.
+    rest = len(top) + min(suffixes, len(endings))
+    starts = spark.createDataFrame([(s, len(top) + at) for at, s in enumerate(endings["suffix"][:suffixes])], "suffix string, ending int")
+    items = ranked.where(clustered).join(F.broadcast(starts), "suffix", "left").select(
+        "word", "count", F.coalesce("top", "ending", F.lit(rest)).alias("start")).toPandas().sort_values("word")
+    start = np.concatenate([items["start"], np.minimum(len(top) + np.arange(len(endings)), rest), [rest]]).astype(np.int64)
     model = ClassModel(
         counts.select("word", "count"), tokens, types, frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64),
         items["word"].to_numpy(np.int64), {s: len(items) + i for i, s in enumerate(endings["suffix"])})
-    size = model.size
-    lean = ClassModel(None, tokens, types, model.frequent[:0], model.frequent_counts[:0], model.items, model.suffixes)
+    lean = spark.sparkContext.broadcast((ClassModel(None, tokens, types, model.frequent[:0], model.frequent_counts[:0], model.items, model.suffixes), start))
 
-    def bigrams(batches):
-        """A task's item bigrams."""
+    def number(batches):
+        """The texts as item numbers, many texts to a row."""
         def encode(words):
-            return lean.item_numbers(words, _hashes(words)).astype(np.int32), np.arange(1, len(words) + 1)
+            return lean.value[0].item_numbers(words, _hashes(words)).astype(np.int32), np.arange(1, len(words) + 1)
 
-        cache, table = WordCache(encode), np.zeros(size * size, dtype=np.int64)
+        cache, held, size = WordCache(encode), [], 0
         for batch in batches:
             for text in batch["text"]:
-                items = cache.tokens(words_of(text))[0].astype(np.int64)
-                np.add.at(table, np.roll(items, 1) * size + items, 1)
+                held.append(cache.tokens(words_of(text))[0].astype("<i4"))
+                size += len(held[-1])
+                if size > 1_000_000:
+                    yield pd.DataFrame({"items": [np.concatenate(held).tobytes()]})
+                    held, size = [], 0
+        if held:
+            yield pd.DataFrame({"items": [np.concatenate(held).tobytes()]})
+
+    texts.mapInPandas(number, "items binary").write.option("compression", "zstd").parquet(f"{folder}/items")
+    stored = spark.read.parquet(f"{folder}/items")
+
+    def bigrams(batches):
+        """A task's bigrams of starting items."""
+        start, table = lean.value[1], np.zeros((rest + 1) ** 2, dtype=np.int64)
+        for batch in batches:
+            for raw in batch["items"]:
+                found = start[np.frombuffer(raw, "<i4")]
+                table += np.bincount(np.roll(found, 1) * (rest + 1) + found, minlength=len(table))
         yield tables.slices(table)
 
-    follows = tables.total(texts.mapInPandas(bigrams, tables.SCHEMA), (size, size))
-    own = exchange_clusters(follows, min(classes, size))
-    member = np.eye(min(classes, size))[own]
-    pairs = member.T @ follows @ member
+    classes = min(classes, rest + 1)
+    follows = tables.total(stored.mapInPandas(bigrams, tables.SCHEMA), (rest + 1, rest + 1))
+    fixed = np.concatenate([items["start"] < len(top), np.zeros(len(endings) + 1, dtype=bool)]).astype(bool)
+    own, pairs = _exchange(stored, exchange_clusters(follows, classes)[start], classes, fixed, sweeps)
     overall = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * len(pairs))
     transition = (pairs + 5 * overall) / (pairs.sum(axis=1, keepdims=True) + 5)
-    seen = np.concatenate([items["count"], endings["count"], [other[0] - endings["count"].sum()]]).astype(float)
-    kinds = np.concatenate([np.ones(len(items)), endings["types"], [other[1] - endings["types"].sum()]]).astype(float)
+    seen = np.concatenate([items["count"], endings["count"], [others[0]]]).astype(float)
+    kinds = np.concatenate([np.ones(len(items)), endings["types"], [others[1]]]).astype(float)
     model.item_class, model.transition = own, np.log10(transition)
-    model.share = np.log10(member.T @ seen + 0.5 * (member.T @ kinds + 1))
+    model.share = np.log10(np.bincount(own, seen, classes) + 0.5 * (np.bincount(own, kinds, classes) + 1))
     return model
 
 
@@ -213,7 +341,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
             """Hash in two halves, class, and place among the frequent words (-1: looked up later) of each word."""
             hashes = _hashes(words)
             halves = hashes.view(np.int32).reshape(-1, 2).T
-            place = _found(m.frequent, hashes, np.arange(len(m.frequent)), -1)
+            place = _places(m.frequent, hashes)
             return np.stack([*halves, m.item_class[m.item_numbers(words, hashes)], place]), np.arange(1, len(words) + 1)
 
         cache = WordCache(encode, rows=4)

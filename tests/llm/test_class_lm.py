@@ -66,6 +66,20 @@ def test_probabilities_add_up_to_one(corpus):
         assert seen + unseen == pytest.approx(1)
 
 
+def test_words_beyond_the_most_frequent_learn_from_their_neighbours(spark):
+    """Two kinds of words take turns, and their endings do not tell them apart."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"{'nv'[at % 2]}{rng.randrange(300)}x_y" for at in range(60))) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    model = lm.train(df.where("doc_id % 4 <> 1"), classes=4, alone=20, suffixes=6)
+    words = [f"{kind}{n}x_y".encode() for kind in "nv" for n in range(300)]
+    found = model.item_class[model.item_numbers(words, lm._hashes(words))]
+    assert not set(found[:300]) & set(found[300:])
+    held = lm.score(df.where("doc_id % 4 = 1"), model).collect()
+    plain = sum(r.log_counts - r.n_tokens * math.log10(model.tokens + 0.5 * (model.types + 1)) for r in held)
+    assert sum(r.score for r in held) > plain + 0.2 * sum(r.n_tokens for r in held)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = lm.train(none)
