@@ -30,6 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A split never crosses a space that is followed by text.
 WORD_START = re.compile(r" (?=\S)")
 SPACED = re.compile(r" (?!\S)")
+#: The one special token that texts can spell out, and its id.
+TEXT_END, TEXT_END_ID = "<|endoftext|>", 50256
 HASHED, DIMENSIONS, GRID_BITS = 512, 3, 20
 
 
@@ -53,10 +55,13 @@ def _tokenizer(ranks_file: str):
 
 
 def token_ids(text: str, ranks_file: str) -> np.ndarray:
-    """Byte-level token ids of a text; strings of special tokens are ordinary text."""
+    """Byte-level token ids of a text; where it spells out TEXT_END, that is one token."""
     encoding, cache = _tokenizer(ranks_file)
-    first, *rest = WORD_START.split(text) if SPACED.search(text) else text.split(" ")
-    return np.concatenate([np.array(encoding.encode_ordinary(first), dtype=np.int32), cache.tokens(rest)[0]])
+    ids = []
+    for part in text.split(TEXT_END):
+        first, *rest = WORD_START.split(part) if SPACED.search(part) else part.split(" ")
+        ids += [np.array([TEXT_END_ID], dtype=np.int32), np.array(encoding.encode_ordinary(first), dtype=np.int32), cache.tokens(rest)[0]]
+    return np.concatenate(ids[1:])
 
 
 @functools.lru_cache(maxsize=1)

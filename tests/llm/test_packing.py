@@ -7,7 +7,8 @@ import pytest
 from stationflow.llm import packing
 
 TEXTS = ["", None, "a", " lead", "two  spaces", "three   spaces \n\n next\n line ", "tab\t x   y \x1c z　", "it's 12,000!! <|endoftext|>",
-         "é ñ 日本語 \U0001f600 x", "word " * 6000, "\n\n  \n", "same text", "same text", "x" * 9000]
+         "é ñ 日本語 \U0001f600 x", "word " * 6000, "\n\n  \n", "same text", "same text", "x" * 9000,
+         "<|endoftext|>", "one <|endoftext|><|endoftext|> two  <|endoftext|>\n three <|endoftext|"]
 
 
 @pytest.mark.parametrize("bits, dims", [(1, 3), (3, 3), (4, 2)])
@@ -23,7 +24,6 @@ def test_ids_equal_the_tokenizer(tokenizers):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     for text in filter(None, TEXTS):
         got = packing.token_ids(text, os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
         assert got.tolist() == whole.encode(text, add_special_tokens=False).ids, text[:40]
