@@ -23,15 +23,13 @@ DEPTH, FILTERS, HIDDEN = 8, 48, 24
 KEEP = 0.3
 
 
-def chunks(text: str | None, most: int | None = None) -> np.ndarray:
-    """Rows of CHUNK bytes that cover a text, evenly spread; ``most`` keeps that many of them, evenly chosen."""
+def chunks(text: str | None) -> np.ndarray:
+    """Rows of CHUNK bytes that cover a text, evenly spread."""
     raw = np.frombuffer((text or "").encode(), dtype=np.uint8)
     if len(raw) <= CHUNK:
         return np.pad(raw, (0, CHUNK - len(raw)))[None]
     count = -(-len(raw) // CHUNK)
     starts = np.linspace(0, len(raw) - CHUNK, count).astype(np.int64)
-    if most and count > most:
-        starts = starts[np.linspace(0, count - 1, most).astype(np.int64)]
     return np.lib.stride_tricks.sliding_window_view(raw, CHUNK)[starts]
 
 
@@ -77,21 +75,22 @@ class ByteNetwork:
     def gradients(self, rows: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss. Only a filter's strongest place in a chunk takes part."""
         p = self.parameters
-        responses = self.responses(rows)
-        best = responses.argmax(axis=1)
-        pooled, hidden = self.features(np.take_along_axis(responses, best[:, None], axis=1)[:, 0])
+        found = [(part.max(axis=1), part.argmax(axis=1)) for part in (self.responses(rows[i:i + 64]) for i in range(0, len(rows), 64))]
+        most, best = map(np.concatenate, zip(*found))
+        pooled, hidden = self.features(most)
         means = np.add.reduceat(hidden, np.cumsum(sizes) - sizes) / sizes[:, None]
         error = (1 / (1 + np.exp(-(means @ p["out"] + p["out_offset"]))) - labels).astype(np.float32) / len(labels)
         to_hidden = np.repeat(error / sizes, sizes).astype(np.float32)[:, None] * p["out"] * (hidden > 0)
         to_pooled = to_hidden @ p["hidden"].T * (pooled > 0)
         width = TAPS * STEP
-        seen = np.take_along_axis(rows[:, None], (best[:, :, None] * STEP + np.arange(width)), axis=2)
-        inputs = p["bytes"][seen]
-        to_bytes = np.zeros_like(p["bytes"])
-        np.add.at(to_bytes, seen, to_pooled[:, :, None, None] * p["filters"].T.reshape(FILTERS, width, DEPTH))
+        to_bytes, to_filters = np.zeros_like(p["bytes"]), np.zeros_like(p["filters"])
+        for part in (slice(i, i + 256) for i in range(0, len(rows), 256)):  # long texts have many chunks
+            seen = np.take_along_axis(rows[part, None], (best[part, :, None] * STEP + np.arange(width)), axis=2)
+            np.add.at(to_bytes, seen, to_pooled[part, :, None, None] * p["filters"].T.reshape(FILTERS, width, DEPTH))
+            to_filters += np.einsum("cf,cfwd->wdf", to_pooled[part], p["bytes"][seen], optimize=True).reshape(-1, FILTERS)
         return {
             "bytes": to_bytes,
-            "filters": np.einsum("cf,cfwd->wdf", to_pooled, inputs, optimize=True).reshape(-1, FILTERS), "offset": to_pooled.sum(axis=0),
+            "filters": to_filters, "offset": to_pooled.sum(axis=0),
             "hidden": pooled.T @ to_hidden, "hidden_offset": to_hidden.sum(axis=0),
             "out": means.T @ error, "out_offset": error.sum(keepdims=True),
         }
@@ -115,9 +114,9 @@ class ByteNetwork:
                     self.parameters[name] -= (rate * (1 - (turn - 1) / steps) * change).astype(np.float32)
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500, chunks_per_text: int = 6) -> ByteNetwork:
+def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500) -> ByteNetwork:
     """Fit on a bounded sample: ``rows_per_class`` labelled texts of each class, chosen by a hash of their id,
-    and at most ``chunks_per_text`` chunks of each. The output is set back to the classes' true shares.
+    each read whole. The output is set back to the classes' true shares.
 
     labels: doc_id, quality (0 or 1).
     """
@@ -130,7 +129,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int
 
     @F.pandas_udf("binary")
     def sample(text: pd.Series) -> pd.Series:
-        return pd.Series([chunks(t, chunks_per_text).tobytes() for t in text])
+        return pd.Series([chunks(t).tobytes() for t in text])
 
     found = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
     found = found.select("doc_id", "quality", sample("text").alias("chunks")).toPandas().sort_values("doc_id")

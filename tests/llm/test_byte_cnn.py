@@ -29,7 +29,6 @@ def test_chunks_cover_the_text():
         assert rows.shape == (max(1, -(-size // cnn.CHUNK)), cnn.CHUNK)
         assert bytes(rows[0]).rstrip(b"\0") == text.encode()[:cnn.CHUNK]
         assert size < cnn.CHUNK or bytes(rows[-1]) == text.encode()[-cnn.CHUNK:]
-    assert len(cnn.chunks("x" * 50_000, 6)) == 6
 
 
 def test_gradients_match_finite_differences():
@@ -63,6 +62,14 @@ def test_held_out_accuracy(spark):
     assert empty[0] == empty[1] and 0 <= empty[0] <= 1
 
 
+def test_trains_on_whole_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(cnn.ByteNetwork, "train", lambda self, texts, labels: seen.extend(texts))
+    docs = spark.createDataFrame([(i, salad(random.Random(i), 3000), i % 2) for i in range(4)], "doc_id long, text string, quality int")
+    cnn.train_quality_model(docs, docs)
+    assert [t.tolist() for t in seen] == [cnn.chunks(r.text).tolist() for r in docs.orderBy("doc_id").collect()]
+
+
 def test_needs_both_classes(spark):
     docs = spark.createDataFrame([(1, "a", 1)], "doc_id long, text string, quality int")
     with pytest.raises(ValueError):
