@@ -24,12 +24,12 @@ KEEP = 0.3
 
 
 def chunks(text: str | None) -> np.ndarray:
-    """Rows of CHUNK bytes that cover a text, evenly spread."""
+    """Rows of CHUNK bytes that cover a text, evenly spread; neighbours share a filter's width at least, so none of its places is missed."""
     raw = np.frombuffer((text or "").encode(), dtype=np.uint8)
     if len(raw) <= CHUNK:
         return np.pad(raw, (0, CHUNK - len(raw)))[None]
-    count = -(-len(raw) // CHUNK)
-    starts = np.linspace(0, len(raw) - CHUNK, count).astype(np.int64)
+    gaps = -(-(len(raw) - CHUNK) // (CHUNK - TAPS * STEP))
+    starts = np.arange(gaps + 1) * (len(raw) - CHUNK) // gaps
     return np.lib.stride_tricks.sliding_window_view(raw, CHUNK)[starts]
 
 

@@ -22,11 +22,19 @@ def samples(count, seed):
         yield i, text, int(i % 3 != 0)
 
 
+def test_neighbouring_chunks_share_a_filters_width():
+    for size in (513, 1008, 1009, 5000, 25_000):
+        raw = np.random.default_rng(size).integers(33, 127, size).astype(np.uint8).tobytes()
+        starts = [raw.index(bytes(row)) for row in cnn.chunks(raw.decode())]
+        assert starts[0] == 0 and starts[-1] == size - cnn.CHUNK
+        assert max(np.diff(starts)) <= cnn.CHUNK - cnn.TAPS * cnn.STEP
+
+
 def test_chunks_cover_the_text():
     for size in (0, 1, 511, 512, 513, 5000):
         text = "".join(chr(33 + i % 90) for i in range(size))
         rows = cnn.chunks(text)
-        assert rows.shape == (max(1, -(-size // cnn.CHUNK)), cnn.CHUNK)
+        assert rows.shape == (max(1, -(-(size - 16) // (cnn.CHUNK - 16))), cnn.CHUNK)
         assert bytes(rows[0]).rstrip(b"\0") == text.encode()[:cnn.CHUNK]
         assert size < cnn.CHUNK or bytes(rows[-1]) == text.encode()[-cnn.CHUNK:]
 
