@@ -5,13 +5,13 @@ go, then exact copies, then near copies; personal data is replaced; what is left
 is packed into sequences. The first four return documents with the columns that
 came in, the last returns the pieces of the sequences.
 
-Defined results: rows with a null id are never taken for copies; rows that
-repeat both id and text stay or go together.
+Defined results: every row counts by itself, also where ids repeat or are null;
+of copies with the same id one stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm import byte_cnn, exact_dedup, jaccard_join, packing, surrogates
@@ -25,15 +25,36 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(byte_cnn.quality_score(F.col("text"), model) >= byte_cnn.KEEP)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows, each with a number of its own, stored so that the numbers stay."""
+    folder = fresh_dir(spark, "corpus-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _keep_one(rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """Of each group (_row, group) only the row that ``best`` names, and all rows without a group."""
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group").agg(best.alias("_row"))
+    return rows.join(groups.join(kept.select("_row"), "_row", "left_anti"), "_row", "left_anti").drop("_row")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the one with the largest id."""
-    return docs.join(exact_dedup.exact_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    groups = exact_dedup.exact_duplicates(_by_number(rows)).where("group_size > 1")
+    return _keep_one(rows, groups.selectExpr("doc_id AS _row", "keep_id AS group"), F.max(F.struct("doc_id", "_row"))["_row"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of texts that share four fifths of their five-word shingles, keep the one with the smallest id."""
-    groups = jaccard_join.near_duplicates(docs, jaccard_join.Join(n=5, percent=80))
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    groups = jaccard_join.near_duplicates(_by_number(rows), jaccard_join.Join(n=5, percent=80))
+    smallest = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row"))["_row"]
+    return _keep_one(rows, groups.selectExpr("doc_id AS _row", "component_id AS group"), smallest)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.test_byte_cnn import salad
 
@@ -37,3 +39,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert "555-0196" not in final[600].text and "Call +1 (" in final[600].text and final[600].n_chars == len(final[600].text)
     assert all(final[i].text == docs[i] for i in final if i < 600)
     assert set(left["packing"]) == set(final)
+
+
+@pytest.mark.parametrize("stage, kept", [(corpus_pipeline.drop_exact_copies, 2), (corpus_pipeline.drop_near_copies, 1)])
+def test_copies_go_by_row_where_ids_repeat_or_are_null(spark, tmp_path, stage, kept):
+    a, b, c, d = (salad(random.Random(i), 60) for i in range(4))
+    rows = [(1, a), (2, a), (1, b), (2, b + " more"), (3, c), (3, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted((r.text, r.doc_id) for r in stage(spark, docs, str(tmp_path)).collect() if r.text != b + " more" and r.doc_id)
+    assert left == sorted([(a, kept), (b, 1), (c, 3)])
+    assert stage(spark, docs.where("doc_id IS NULL"), str(tmp_path)).count() == 1
