@@ -27,7 +27,7 @@ MALE = r"Mr|Herr|Señor|Sr|Monsieur|Signor|г-н|господин|κύριος"
 FEMALE = r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Signora|г-жа|госпожа|κυρία"
 ADDRESS = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 TOKEN = r"(?=[A-Za-z0-9_+/-]{16})(?<=(?i:token|secret|password|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_+/-]{16,}+"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d.])\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
 CARD = r"(?<![\d.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"
 IDENTITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -98,7 +98,7 @@ def _kind(entity: Column, before: Column) -> Column:
         .when(entity.rlike(r"^\p{Lu}\p{Ll}+( \p{Lu}\p{Ll}+)?$") & before.rlike(rf"(?<!\p{{L}})(?:{MALE})\.? $"), "male")
         .when(entity.rlike(rf"^(?:{IP})$"), "ip")
         .when(entity.rlike(rf"^(?:{CARD})$") & ~before.rlike(r"[=:]\s{0,3}[\"']?$"), "card")
-        .when(entity.rlike(r"^[+(]") | entity.rlike(rf"^(?:{IDENTITY})$"), F.concat(F.lit("number"), digits.cast("string")))
+        .when(entity.rlike(rf"^(?:{PHONE})$") | entity.rlike(rf"^(?:{IDENTITY})$"), F.concat(F.lit("number"), digits.cast("string")))
         .otherwise("token")
     )
 
