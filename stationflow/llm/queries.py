@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import byte_cnn, class_lm, exact_dedup, jaccard_join, packing, pieces, rule_ledger, surrogates
+from stationflow.llm import (
+    byte_cnn,
+    class_lm,
+    exact_dedup,
+    jaccard_join,
+    license_scan,
+    packing,
+    pieces,
+    rule_ledger,
+    source_divergence,
+    surrogates,
+    token_alignment,
+)
 
 #: The key of runs that share their surrogates; a deployment passes its own secret to the operator.
 SURROGATE_KEY = "documents"
@@ -87,3 +99,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"), "score",
     )
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words differ from those of every other source of its language, and by which terms."""
+    return source_divergence.source_divergence(_documents(spark, folder, "lang", "source", "text"))
+
+
+def tokenizer_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' byte-level tokens aligned with their pieces."""
+    return token_alignment.align_tokenizers(
+        _documents(spark, folder, "doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the licences that their phrases and notices name."""
+    found = license_scan.scan_licenses(_documents(spark, folder, "doc_id", "text"))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
