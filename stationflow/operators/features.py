@@ -212,21 +212,6 @@ def slot_counts(events: DataFrame, every: str = "30m") -> DataFrame:
         F.count_if(F.col("kind") == F.lit(PICKUP)).alias("p"), F.count_if(F.col("kind") == F.lit(DROPOFF)).alias("d"))
 
 
-def station_features_of_slots(slots: DataFrame) -> DataFrame:
-    """station_features from half-hour slot counts."""
-    half = duration_micros("30m")
-    kinds = F.array(
-        F.struct(F.lit("pickup_count").alias("name"), F.lit("30m").alias("length"), ((F.col("slot") + 1) * half).alias("end"), F.col("p").alias("n")),
-        F.struct(F.lit("dropoff_count").alias("name"), F.lit("60m").alias("length"), ((F.floor(F.col("slot") / 2) + 1) * 2 * half).alias("end"), F.col("d").alias("n")),
-    )
-    rows = slots.select("station_id", "city_id", F.explode(kinds).alias("k")).select("station_id", "city_id", "k.*").where("n > 0")
-    counts = measures_with_city(rows, ["station_id", "name", "length", "end"], {"n": F.sum("n")})
-    as_of = F.timestamp_micros("end")
-    return counts.select(
-        "city_id", "station_id", F.col("name").alias("feature_name"), F.col("length").alias("window_len"),
-        F.col("n").cast("double").alias("value"), as_of.alias("as_of"), day_of_instant_before(as_of).alias("event_date"))
-
-
 def trailing_features_of_slots(slots: DataFrame, length: str = "5h", every: str = "30m") -> DataFrame:
     """Trailing counts at every tick from ``every``-long slot counts.
 

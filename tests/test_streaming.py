@@ -86,8 +86,10 @@ def test_events_beyond_the_allowance_still_count(spark, caplog):
         spark.createDataFrame([event], RAW_EVENT).write.mode("append").parquet(f"{base}/in")
         fstream.stream_trailing_features(spark, f"{base}/in", f"{base}/trailing", f"{base}/ck1")
         fstream.stream_station_features(spark, f"{base}/in", f"{base}/tumbling", f"{base}/ck2")
+    states = spark.read.format("statestore").load(f"{base}/ck1/query")
+    assert {r.key.window.end.day for r in states.select("key").collect()} == {11}  # older windows have left the state
     all_events = spark.createDataFrame(events, RAW_EVENT)
     for name, want in (("trailing", feat.backfill_trailing_features(all_events)), ("tumbling", feat.station_features(all_events))):
         got = read_feature_table(spark, f"{base}/{name}")
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
-    assert "batch 3: 20 windows touched by events beyond the 48h allowance" in caplog.text
+    assert "20 windows touched by events beyond the 48h allowance" in caplog.text
