@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.sizes import broadcast_if_few
-from stationflow.operators import balance
+from stationflow.operators import asof, balance
 from stationflow.operators import features as feat
 from stationflow.operators import forecast as forecast_ops
 from stationflow.operators import ingest, metrics, models, store
@@ -405,6 +405,11 @@ def build_training_set(spark: SparkSession, root: str) -> DataFrame:
                                            ("pickup_count", "dropoff_count"), "1h")
 
 
+def point_in_time_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Every station and hour with the features as they stood then and the next three hours' net change."""
+    return asof.point_in_time_training_set(_features(spark, root), _events(spark, root))
+
+
 def forecast_net_change(spark: SparkSession, root: str) -> DataFrame:
     """Nightly forecast at 2026-03-15 00:00 UTC of each station's net change
     over the next three hours, written as Avro and read back."""
