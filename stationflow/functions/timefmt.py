@@ -62,6 +62,12 @@ def parse_event_time(text: Column) -> Column:
     return F.when(shaped, parsed)
 
 
+def parse_day_first_time(text: Column) -> Column:
+    """'DD/MM/YYYY HH:MM', meaning UTC -> instant, or null when the shape or the value is bad."""
+    shaped = text.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$")
+    return F.when(shaped, F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("dd/MM/yyyy HH:mmXXX")))
+
+
 def parse_iso_date(text: Column) -> Column:
     """'YYYY-MM-DD' -> date, or null when the shape or the date is bad."""
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))

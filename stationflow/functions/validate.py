@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationflow.functions.timefmt import parse_event_time, parse_iso_date
+from stationflow.functions.timefmt import parse_day_first_time, parse_event_time, parse_iso_date
 
 # Checks in the order they are applied; a message is rejected with the first
 # one it fails.
@@ -38,12 +38,20 @@ def _string(doc: Column, name: str) -> Column:
     return F.when(_is_string(doc, name), F.try_variant_get(doc, f"$.{name}", "string"))
 
 
-def raw_fields(doc: Column) -> dict[str, Column]:
+def _truncated_text(doc: Column, name: str) -> Column:
+    """The whole part of a quoted decimal number."""
+    text = _string(doc, name)
+    return F.when(text.rlike(r"^-?\d+\.\d+$"), F.substring_index(text, ".", 1).try_cast("bigint"))
+
+
+def raw_fields(doc: Column, old_forms: bool = False) -> dict[str, Column]:
     """First pass over a parsed message: the string fields (null unless the
     JSON value is a string), delta as a whole number, and whether a non-null
     event_date was given. Whole-number conversion: integers as they are,
     other numbers truncated toward zero, true/false as 1/0, quoted integers
-    by value; anything else null."""
+    by value; with ``old_forms`` quoted decimals truncated toward zero;
+    anything else null."""
+    delta = F.try_variant_get(doc, "$.delta", "long")
     date_raw = F.try_variant_get(doc, "$.event_date", "variant")
     return {
         "event_id": _string(doc, "event_id"),
@@ -52,18 +60,21 @@ def raw_fields(doc: Column) -> dict[str, Column]:
         "kind": _string(doc, "kind"),
         "ts_text": _string(doc, "ts_iso"),
         "date_text": _string(doc, "event_date"),
-        "delta": F.try_variant_get(doc, "$.delta", "long"),
+        "delta": F.coalesce(delta, _truncated_text(doc, "delta")) if old_forms else delta,
         "event_date_given": date_raw.isNotNull() & ~F.coalesce(F.is_variant_null(date_raw), F.lit(True)),
     }
 
 
-def event_fields(text: Column, raw: dict[str, Column], doc: Column) -> dict[str, Column]:
+def event_fields(text: Column, raw: dict[str, Column], doc: Column, old_forms: bool = False) -> dict[str, Column]:
     """Second pass: event columns from the first pass's columns ``raw``.
 
     ``is_object`` says whether the text is a JSON object; the event columns are
-    null where the field is missing or malformed.
+    null where the field is missing or malformed. With ``old_forms`` a time may
+    also be written day first.
     """
     ts = parse_event_time(raw["ts_text"])
+    if old_forms:
+        ts = F.coalesce(ts, parse_day_first_time(raw["ts_text"]))
     given_date = parse_iso_date(raw["date_text"])
     date_given = raw["event_date_given"]
     return {

@@ -47,13 +47,15 @@ def decode_envelope(df: DataFrame, col: str = "data") -> DataFrame:
     )
 
 
-def parse_events(df: DataFrame, col: str = "value", counts: Observation | str | None = None) -> DataFrame:
+def parse_events(df: DataFrame, col: str = "value", counts: Observation | str | None = None,
+                 old_forms: bool = False) -> DataFrame:
     """Parse and validate JSON message text.
 
     Adds the event columns (event_id, station_id, city_id, ts_iso, kind,
     delta, event_date) and ``reject_reason``, null for valid messages. The
     text is parsed once per row; unknown keys are ignored. Each field is
-    computed once as a column and the checks read those columns.
+    computed once as a column and the checks read those columns. With
+    ``old_forms`` times written day first and quoted decimal deltas are valid too.
 
     The numbers of valid and rejected messages are observed right after
     validation, under ``counts`` (an Observation, or a metric name for
@@ -63,9 +65,9 @@ def parse_events(df: DataFrame, col: str = "value", counts: Observation | str |
     """
     accept_repeated_keys(df.sparkSession)
     with_doc = df.withColumn("_doc", parse_json(F.col(col)))
-    raw = raw_fields(F.col("_doc"))
+    raw = raw_fields(F.col("_doc"), old_forms)
     first = with_doc.select("*", *[raw[k].alias(f"_r_{k}") for k in raw])
-    fields = event_fields(F.col(col), {k: F.col(f"_r_{k}") for k in raw}, F.col("_doc"))
+    fields = event_fields(F.col(col), {k: F.col(f"_r_{k}") for k in raw}, F.col("_doc"), old_forms)
     staged = first.select("*", *[fields[k].alias(f"_f_{k}") for k in fields])
     staged_fields = {k: F.col(f"_f_{k}") for k in fields}
     checked = staged.withColumn("reject_reason", reject_reason(staged_fields))

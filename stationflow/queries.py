@@ -18,7 +18,7 @@ from stationflow.functions.sizes import broadcast_if_few
 from stationflow.operators import asof, balance
 from stationflow.operators import features as feat
 from stationflow.operators import forecast as forecast_ops
-from stationflow.operators import ingest, metrics, models, store
+from stationflow.operators import ingest, metrics, models, monitoring, store
 from stationflow.plans import backtest
 from stationflow.plans import forecast as forecast_job
 from stationflow.plans import ingest as ingest_jobs
@@ -189,6 +189,16 @@ def quarantine_invalid_messages(spark: SparkSession, root: str) -> DataFrame:
     return rejected.select("msg_id", "publish_ts", "value", "reject_reason")
 
 
+def message_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields and value types the messages carry per day, and which of them are new."""
+    return monitoring.message_schema_report(read_table(spark, root, "event_messages"))
+
+
+def sensor_silence_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day, the pauses more than twice as long as usual in the week before."""
+    return monitoring.silence_alarms(_events(spark, root))
+
+
 def arrival_delay_report(spark: SparkSession, root: str) -> DataFrame:
     """How late events reach the broker, per event day."""
     return ingest.arrival_delays(read_table(spark, root, "event_messages"))

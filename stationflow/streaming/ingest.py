@@ -87,10 +87,34 @@ def ingest_events(spark: SparkSession, source: str, table_path: str, checkpoint:
     return query
 
 
+def replay_quarantine(spark: SparkSession, table_path: str, replayed_path: str, checkpoint: str) -> None:
+    """Check an ingestion table's quarantined messages again, now with old forms of times and numbers allowed.
+
+    The outcome goes to a table of its own, laid out like the first: recovered events by day, and what is
+    still invalid with its reason. The quarantine is read as a stream, so each of its rows is replayed once,
+    also when a run stops midway, and rows that are quarantined later are taken up by the next run.
+    """
+    ensure_utc(spark)
+    rejected = spark.readStream.schema(_table_schema()).parquet(table_path).where("outcome = 'rejected'").select(*MESSAGE.fieldNames())
+    parsed = parse_events(rejected, old_forms=True)
+    outcome = F.when(F.col("reject_reason").isNull(), "valid").otherwise("rejected")
+    rows = parsed.select(*RAW_EVENT_COLUMNS, *MESSAGE.fieldNames(), "reject_reason", outcome.alias("outcome"))
+    rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).partitionBy(
+        "outcome", "event_date").trigger(availableNow=True).start(replayed_path).awaitTermination()
+
+
+def read_recovered_events(spark: SparkSession, replayed_path: str) -> DataFrame:
+    """The events that replays recovered, each with its message's id."""
+    return _ingested(spark, replayed_path, "valid").select("msg_id", *RAW_EVENT_COLUMNS)
+
+
+def _table_schema() -> StructType:
+    return StructType([*RAW_EVENT.fields, *MESSAGE.fields, StructField("reject_reason", StringType()), StructField("outcome", StringType())])
+
+
 def _ingested(spark: SparkSession, table_path: str, outcome: str) -> DataFrame:
     """Rows of one outcome, read from the table's root so that the sink's log of finished files counts."""
-    schema = StructType([*RAW_EVENT.fields, *MESSAGE.fields, StructField("reject_reason", StringType()), StructField("outcome", StringType())])
-    return spark.read.schema(schema).parquet(table_path).where(F.col("outcome") == outcome)
+    return spark.read.schema(_table_schema()).parquet(table_path).where(F.col("outcome") == outcome)
 
 
 def read_ingested_events(spark: SparkSession, table_path: str) -> DataFrame:
