@@ -18,8 +18,8 @@ from stationflow.functions.sizes import broadcast_if_few
 from stationflow.operators import asof, balance
 from stationflow.operators import features as feat
 from stationflow.operators import forecast as forecast_ops
-from stationflow.operators import ingest, metrics, models, monitoring, store
-from stationflow.plans import backtest
+from stationflow.operators import ingest, intervals, metrics, models, monitoring, store
+from stationflow.plans import backtest, demand
 from stationflow.plans import forecast as forecast_job
 from stationflow.plans import ingest as ingest_jobs
 from stationflow.plans import training
@@ -305,6 +305,14 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def metric_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """95 % intervals for each classifier's ROC area and average precision and the linear model's R squared."""
+    rows = _split_complete(spark, root)
+    model = models.fit_linear_model(rows.where(~F.col("is_test")), REGRESSION_FEATURES)
+    scored = models.score_linear(model, rows.where(F.col("is_test")))
+    return intervals.classifier_intervals(_scores(spark, root)).unionByName(intervals.r2_interval(scored, "row_id"))
+
+
 def _city_models(spark: SparkSession, root: str) -> DataFrame:
     rows = models.train_test_split(_regression(spark, root), "row_id")
     return models.fit_linear_by_group(rows, "city_id", REGRESSION_FEATURES, held_out="is_test", min_rows=4)
@@ -420,6 +428,14 @@ def point_in_time_training_set(spark: SparkSession, root: str) -> DataFrame:
     return asof.point_in_time_training_set(_features(spark, root), _events(spark, root))
 
 
+def forecast_station_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Pickups and dropoffs per station and hour of each six-hour shift, forecast three times a day for a week."""
+    first = dt.datetime(2026, 3, 9, 4, tzinfo=dt.timezone.utc)
+    times = [first + dt.timedelta(days=day, hours=hour) for day in range(7) for hour in (0, 6, 12)]
+    return demand.forecast_station_demand(spark, _events(spark, root), read_table(spark, root, "stations"), fresh_dir(spark, "demand_run"),
+                                          times, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc))
+
+
 def forecast_net_change(spark: SparkSession, root: str) -> DataFrame:
     """Nightly forecast at 2026-03-15 00:00 UTC of each station's net change
     over the next three hours, written as Avro and read back."""
