@@ -3,10 +3,12 @@
 Each document is the set of its n-word shingles. Two sets can only reach the
 threshold if they share shingles among the first few of each, in one order for
 all. So only those prefixes are indexed. The order puts shingles first that are
-rare, judged by how common their words are, and last those found to be frequent. A rare shingle is
-indexed alone. Prefixes of short sets are one shingle longer, and their frequent
-shingles (those of passages that many documents share) are indexed in pairs,
-which far fewer documents have in common. Sets that meet are then compared whole.
+rare, judged by how common their words are, and last those that more documents hold
+than chance explains (those of passages that many share). A rare shingle is indexed
+alone. Frequent ones are indexed in pairs, which fewer documents have in common: the
+prefix is made longer until two shingles that a link shares must stand next to each
+other in both sets, so a set has no more pairs than shingles in its prefix, whatever
+its length. Sets that meet are then compared whole.
 
 Only components are wanted, so a key that many sets share takes two steps: first
 every set is compared with the best-placed ones under its first such keys, which
@@ -99,27 +101,25 @@ def set_id(tokens: np.ndarray) -> int:
 
 @dataclass(frozen=True)
 class Join:
-    """Sets link when ``100 * shared >= percent * union``.
+    """Sets link when ``100 * shared >= percent * union``; ``percent`` is at least 75.
 
-    ``frequent``: a shingle counts as frequent beyond so many occurrences over
-    an average table cell. ``longest_paired``: sets whose prefix is longer use
-    single shingles only, as the number of pairs grows with its square.
-    ``compared_at_once``: under a key of more sets, components come first.
+    ``frequent``: a shingle counts as frequent when its cell of the count table holds so
+    many occurrences more than chance explains. ``compared_at_once``: under a key of more
+    sets, components come first.
     """
 
     n: int = 3
     percent: int = 90
-    frequent: int = 1000
-    longest_paired: int = 24
+    frequent: int = 32
     compared_at_once: int = 8
 
-    @property
-    def _step(self) -> float:
-        return -math.log(self.percent / 100 - 0.005)
+    def __post_init__(self):
+        if self.percent < 75:  # below, linked sets need not share two neighbouring shingles
+            raise ValueError("percent must be at least 75")
 
-    def size_class(self, size: int) -> int:
-        """Linked sets lie in the same class or in adjacent ones."""
-        return int(math.log(size) / self._step)
+    def most_by_chance(self, loads: np.ndarray) -> float:
+        """The load that a cell of rare shingles alone hardly exceeds."""
+        return loads.mean() + 8 * math.sqrt(loads.mean()) + self.frequent
 
     def prefix(self, size: int, longer: bool) -> int:
         """How many first shingles must hold a shared one: of the longer set of a link, or of the shorter."""
@@ -127,35 +127,35 @@ class Join:
             return size - -(-self.percent * size // 100) + 1
         return size - -(-2 * self.percent * size // (100 + self.percent)) + 1
 
-    def paired(self, size_class: int) -> bool:
-        return self.prefix(int(math.exp(size_class * self._step)) + 1, True) <= self.longest_paired
+    def paired_prefix(self, size: int, longer: bool) -> int:
+        """How many first shingles must hold two shared ones that are neighbours in both sets.
+
+        Each shingle that only one set has can part one pair of shared neighbours. So two more
+        shared ones than the sets have of these are enough, and they lie within this reach.
+        """
+        if longer:
+            return 2 * size * (100 - self.percent) // 100 + 2
+        return 3 * size * (100 - self.percent) // (100 + self.percent) + 2
 
     def keys(self, tokens: np.ndarray, rank: np.ndarray, often: np.ndarray):
-        """Index keys of one set: (keys, place of each key's first shingle, whether it serves as the longer set, as the shorter).
+        """Index keys of one set: key, place of its first shingle, how many shared ones may stand before it, and
+        whether it also serves as the shorter set of a link.
 
         ``rank`` tells how common each shingle should be, and ``often`` whether it is frequent.
         """
         size = len(tokens)
-        order = np.lexsort((tokens, rank, often))[:self.prefix(size, True) + 1]
+        order = np.lexsort((tokens, rank, often))[:self.paired_prefix(size, True)]
         first, often = tokens[order], often[order]
-        own = self.paired(self.size_class(size))
-        above = self.paired(self.size_class(size) + 1)
-        # Longer partners may lie in the class above; where that is indexed differently, serve it too.
-        for paired, longer in ((own, True), (above, False)) if above != own else ((own, True),):
-            short = self.prefix(size, False) + paired
-            end = self.prefix(size, True) + paired if longer else short
-            if not paired:
-                place = np.arange(end)
-                yield mix(first[:end]), place, longer, place < short
-                continue
-            alone, common = np.flatnonzero(~often[:end]), np.flatnonzero(often[:end])
-            yield mix(first[alone] + PLACES[1]), alone, longer, alone < short
-            a, b = np.triu_indices(len(common), 1)
-            yield mix(mix(first[common[a]] + PLACES[2]) ^ first[common[b]]), common[a], longer, common[b] < short
+        alone = np.flatnonzero(~often[:self.prefix(size, True)])
+        pair = np.flatnonzero(often[:-1])
+        return (np.concatenate([mix(first[alone] + PLACES[1]), mix(mix(first[pair] + PLACES[2]) ^ first[pair + 1])]),
+                np.concatenate([alone, pair]), np.concatenate([np.zeros_like(alone), pair]),
+                np.concatenate([alone < self.prefix(size, False), pair + 1 < self.paired_prefix(size, False)]))
 
     def within_reach(self, a: str, b: str) -> str:
-        """Whether two index entries allow a link, as SQL: what follows their first shared shingle is long enough."""
-        return (f"{100 + self.percent} * least({a}.n - {a}.place, {b}.n - {b}.place) >= {self.percent} * ({a}.n + {b}.n)")
+        """Whether two index entries allow a link, as SQL: what may be shared before and after them is enough."""
+        return (f"{100 + self.percent} * (least({a}.before, {b}.before) + least({a}.n - {a}.place, {b}.n - {b}.place))"
+                f" >= {self.percent} * ({a}.n + {b}.n)")
 
 
 def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
@@ -168,9 +168,20 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
         table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    shared_values = []
+
+    def shared_with_tasks(value):
+        shared_values.append(spark.sparkContext.broadcast(value))
+        return shared_values[-1]
+
+    def release() -> None:
+        """Free what tasks were given, once the tables made with it are stored."""
+        while shared_values:
+            shared_values.pop().destroy()
+
     def among(table: DataFrame, column: str, members: DataFrame) -> DataFrame:
         """Rows whose hash may be a member, so that few others are shuffled."""
-        held = spark.sparkContext.broadcast(membership_filter(members))
+        held = shared_with_tasks(membership_filter(members))
 
         @F.pandas_udf("boolean")
         def may_hold(values: pd.Series) -> pd.Series:
@@ -203,16 +214,16 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     documents = scanned.where("slice IS NULL").select("doc_id", "n", "node")
     loads, word_counts = tables.total(scanned.where("slice IS NOT NULL").select("slice", "counts"), (2, 1 << TABLE_BITS))
     # Whole numbers, so that every task orders shingles alike.
-    known = spark.sparkContext.broadcast((loads > loads.mean() + join.frequent, np.round(16 * np.log2(word_counts + 1)).astype(np.int32)))
+    known = shared_with_tasks((loads > join.most_by_chance(loads), np.round(16 * np.log2(word_counts + 1)).astype(np.int32)))
 
     def index(batches):
         (frequent, common), seen, rows, held = known.value, set(), [], 0
 
         def frame():
             sizes = [len(r[0]) for r in rows]
-            whole = {name: np.concatenate([r[at] for r in rows]) for at, name in ((0, "key"), (1, "place"), (3, "shorter"))}
-            return pd.DataFrame({"key": whole["key"].view(np.int64), "node": np.repeat([r[4] for r in rows], sizes), "n": np.repeat([r[5] for r in rows], sizes),
-                                 "place": whole["place"], "longer": np.repeat([r[2] for r in rows], sizes), "shorter": whole["shorter"]})
+            key, place, before, shorter = (np.concatenate([r[at] for r in rows]) for at in range(4))
+            return pd.DataFrame({"key": key.view(np.int64), "node": np.repeat([r[4] for r in rows], sizes), "n": np.repeat([r[5] for r in rows], sizes),
+                                 "place": place, "before": before, "shorter": shorter})
 
         for batch in batches:
             for text in batch["text"]:
@@ -222,31 +233,32 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
                     continue
                 seen.add(node)
                 rank = sum(common[cells(words[i:len(words) - join.n + 1 + i])] for i in range(join.n))[at]
-                for entry in join.keys(tokens, rank, frequent[cells(tokens)]):
-                    rows.append((*entry, node, len(tokens)))
-                    held += len(entry[0])
+                rows.append((*join.keys(tokens, rank, frequent[cells(tokens)]), node, len(tokens)))
+                held += len(rows[-1][0])
                 if held > 200_000:
                     yield frame()
                     rows, held = [], 0
         if held:
             yield frame()
 
-    entries = stored("index", texts.select("text").mapInPandas(index, "key long, node long, n int, place int, longer boolean, shorter boolean"))
+    entries = stored("index", texts.select("text").mapInPandas(index, "key long, node long, n int, place int, before int, shorter boolean"))
+    release()
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("sets"))
     shared = stored("shared", shared.where("low <> high").select("key", "sets"))
     meeting = stored("meeting", among(entries, "key", shared.select("key")).join(shared, "key"))
+    release()
     few, many = meeting.where(F.col("sets") <= join.compared_at_once), meeting.where(F.col("sets") > join.compared_at_once)
 
     def meet(rows: DataFrame) -> DataFrame:
         """Pairs of sets under one key that may link."""
-        both = rows.where("longer").alias("x").join(rows.where("shorter").alias("y"), "key")
+        both = rows.alias("x").join(rows.where("shorter").alias("y"), "key")
         return both.where("x.node <> y.node AND x.n >= y.n").where(join.within_reach("x", "y"))
 
     pair = [F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")]
     # The best-placed set under a key has the fewest rarer shingles before it; place and id make one number.
     rank = F.shiftleft(F.col("place").cast("long"), 44) + F.shiftrightunsigned("node", 20)
     top = many.groupBy("key").agg(F.min(rank).alias("top"))
-    tops = many.join(top, "key").where(rank == F.col("top")).select("key", "node", "n", "place")
+    tops = many.join(top, "key").where(rank == F.col("top")).select("key", "node", "n", "place", "before")
     first = F.row_number().over(Window.partitionBy("node").orderBy("place", "key"))
     firsts = many.withColumn("first", first).where(F.col("first") <= join.compared_at_once)
     to_top = firsts.alias("x").join(tops.alias("y"), "key").where("x.node <> y.node").where(join.within_reach("x", "y"))
@@ -256,7 +268,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     chosen = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(many.select("node")).distinct()
     bearers = documents.join(chosen, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
-    bearing = spark.sparkContext.broadcast(membership_filter(stored("bearers", bearers.select(F.xxhash64("doc_id").alias("doc")))))
+    bearing = shared_with_tasks(membership_filter(stored("bearers", bearers.select(F.xxhash64("doc_id").alias("doc")))))
 
     def sets(batches):
         for batch in batches:
@@ -266,6 +278,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
                 yield pd.DataFrame({"node": pd.Series([set_id(t) for t in found], dtype="int64"), "tokens": [t.view(np.int64) for t in found]})
 
     whole = stored("sets", texts.select("text", F.xxhash64("doc_id").alias("doc")).mapInPandas(sets, "node long, tokens array<long>"))
+    release()
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose whole sets reach the threshold."""
@@ -275,6 +288,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
         return compared.where(f"100 * both >= {join.percent} * (a_n + b_n - both)").select("a", "b")
 
     groups = connected_components(links(pairs))
+    release()
     labelled = many.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     labelled = stored("across", labelled.join(split.select("key"), "key"))
@@ -282,6 +296,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     label = labelled.select("node", "component").distinct()
     more = more.join(label.toDF("a", "one"), "a").join(label.toDF("b", "other"), "b").select(F.col("one").alias("a"), F.col("other").alias("b"))
     merged = connected_components(more).toDF("component", "merged")
+    release()
 
     of_node = documents.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"))
     of_node = of_node.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

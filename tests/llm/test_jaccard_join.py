@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from stationflow.llm import jaccard_join as jj
@@ -51,22 +52,50 @@ def corpus(rng):
     return texts
 
 
-@pytest.mark.parametrize("seed, frequent, longest_paired", [(1, 1000, 24), (2, 5, 24), (3, -10**9, 60), (4, 5, 0)])
-def test_same_components_as_comparing_all_pairs(spark, seed, frequent, longest_paired):
+@pytest.mark.parametrize("seed, frequent", [(1, 32), (2, 5), (3, -10**9), (4, 10**9)])
+def test_same_components_as_comparing_all_pairs(spark, seed, frequent):
     texts = corpus(random.Random(seed))
     df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n int").repartition(5)
-    got = jj.near_duplicates(df, jj.Join(frequent=frequent, longest_paired=longest_paired)).collect()
+    got = jj.near_duplicates(df, jj.Join(frequent=frequent)).collect()
     assert len(got) == len(texts)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(texts)
 
 
-def test_longer_shingles_and_a_lower_threshold(spark):
+@pytest.mark.parametrize("frequent", [32, -10**9])
+def test_longer_shingles_and_a_lower_threshold(spark, frequent):
     texts = corpus(random.Random(5))
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
-    got = jj.near_duplicates(df, jj.Join(n=5, percent=80)).collect()
+    got = jj.near_duplicates(df, jj.Join(n=5, percent=80, frequent=frequent)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(texts, 80, 5)
 
 
+def test_neighbouring_pairs_meet_for_every_link():
+    """Random sets of frequent tokens at the edge of the threshold."""
+    rng = random.Random(6)
+    for _ in range(3000):
+        percent = rng.choice([75, 80, 90, 95])
+        join = jj.Join(percent=percent)
+        union = rng.sample(range(10**6), rng.randrange(4, 300))
+        missing = rng.sample(union, len(union) * (100 - percent) // 100)
+        cut = rng.randrange(len(missing) + 1)
+        sets = sorted((np.array(sorted(set(union) - set(part)), dtype=np.uint64) for part in (missing[:cut], missing[cut:])), key=len)
+        often = rng.random()
+        keys = [join.keys(t, t % 7, (t % 1000) / 1000 < often) for t in sets]
+        short = {int(k): (p, b) for k, p, b, s in zip(*keys[0]) if s}
+        met = [(short[int(k)], (p, b)) for k, p, b, _ in zip(*keys[1]) if int(k) in short]
+        least = percent * (len(sets[0]) + len(sets[1]))
+        assert any((100 + percent) * (min(b, d) + min(len(sets[0]) - p, len(sets[1]) - q)) >= least for (p, b), (q, d) in met)
+
+
+def test_a_passage_shared_by_many_long_texts(spark):
+    rng = random.Random(8)  # made-up texts of 500 words around one passage of 60
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [" ".join([*(f"w{rng.randrange(5000)}" for _ in range(220)), passage, *(f"w{rng.randrange(5000)}" for _ in range(220))]) for _ in range(2000)]
+    texts[7] = texts[1900] + " more"
+    got = jj.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 7 if i == 1900 else i for i in range(2000)}
+
+
 def test_empty_and_wordless_tables(spark):
     assert jj.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     df = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
