@@ -10,11 +10,11 @@ prefix is made longer until two shingles that a link shares must stand next to e
 other in both sets, so a set has no more pairs than shingles in its prefix, whatever
 its length. Sets that meet are then compared whole.
 
-Only components are wanted, so a key that many sets share takes two steps: first
-every set is compared with the best-placed ones under its first such keys, which
-ties most copies together;
+Only components are wanted, so this takes two steps: first every set is compared
+with the best-placed ones under its first keys, which ties most copies together;
 then the sets that still meet across components are compared with each other, so
-no link is missed.
+no link is missed. Before two sets are brought together whole, the numbers of their
+shingles in a few parts of the hash range must allow enough shared ones.
 
 Shingles and sets are known by 64-bit hashes. Equal sets are one node
 throughout, so copies cost nothing.
@@ -28,12 +28,13 @@ empty result. Rows with a null id take part; a component's id is its smallest.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm import tables
@@ -41,7 +42,7 @@ from stationflow.llm.components import connected_components
 from stationflow.llm.filters import membership_filter
 from stationflow.session import fresh_dir
 
-TABLE_BITS = 20
+TABLE_BITS, PART_BITS = 20, 7
 #: Odd multipliers, one for each place in a shingle.
 PLACES = np.uint64(0x9E3779B97F4A7C15) * np.arange(1, 512, 2, dtype=np.uint64)
 
@@ -104,14 +105,14 @@ class Join:
     """Sets link when ``100 * shared >= percent * union``; ``percent`` is at least 75.
 
     ``frequent``: a shingle counts as frequent when its cell of the count table holds so
-    many occurrences more than chance explains. ``compared_at_once``: under a key of more
-    sets, components come first.
+    many occurrences more than chance explains. ``first_keys``: so many of a set's keys
+    serve to tie it to a component.
     """
 
     n: int = 3
     percent: int = 90
     frequent: int = 32
-    compared_at_once: int = 8
+    first_keys: int = 4
 
     def __post_init__(self):
         if self.percent < 75:  # below, linked sets need not share two neighbouring shingles
@@ -157,6 +158,21 @@ class Join:
         return (f"{100 + self.percent} * (least({a}.before, {b}.before) + least({a}.n - {a}.place, {b}.n - {b}.place))"
                 f" >= {self.percent} * ({a}.n + {b}.n)")
 
+    def parts_allow(self, a: str, b: str) -> Column:
+        """Whether two sets can share enough: in each part no more than the smaller number."""
+
+        @F.pandas_udf("boolean")
+        def enough(a: pd.Series, b: pd.Series) -> pd.Series:
+            a, b = (np.frombuffer(b"".join(side), dtype="<u4").reshape(len(side), 1 << PART_BITS).astype(np.int64) for side in (a, b))
+            return pd.Series((100 + self.percent) * np.minimum(a, b).sum(axis=1) >= self.percent * (a.sum(axis=1) + b.sum(axis=1)))
+
+        return enough(a, b)
+
+
+def part_sizes(tokens: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes lie in each part of the hash range."""
+    return np.bincount((tokens >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS).astype("<u4")
+
 
 def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest doc_id it is tied to by links)."""
@@ -243,11 +259,10 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
 
     entries = stored("index", texts.select("text").mapInPandas(index, "key long, node long, n int, place int, before int, shorter boolean"))
     release()
-    shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("sets"))
-    shared = stored("shared", shared.where("low <> high").select("key", "sets"))
-    meeting = stored("meeting", among(entries, "key", shared.select("key")).join(shared, "key"))
+    shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = stored("shared", shared.where("low <> high").select("key"))
+    meeting = stored("meeting", among(entries, "key", shared).join(shared, "key"))
     release()
-    few, many = meeting.where(F.col("sets") <= join.compared_at_once), meeting.where(F.col("sets") > join.compared_at_once)
 
     def meet(rows: DataFrame) -> DataFrame:
         """Pairs of sets under one key that may link."""
@@ -257,15 +272,15 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     pair = [F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")]
     # The best-placed set under a key has the fewest rarer shingles before it; place and id make one number.
     rank = F.shiftleft(F.col("place").cast("long"), 44) + F.shiftrightunsigned("node", 20)
-    top = many.groupBy("key").agg(F.min(rank).alias("top"))
-    tops = many.join(top, "key").where(rank == F.col("top")).select("key", "node", "n", "place", "before")
+    top = meeting.groupBy("key").agg(F.min(rank).alias("top"))
+    tops = meeting.join(top, "key").where(rank == F.col("top")).select("key", "node", "n", "place", "before")
     first = F.row_number().over(Window.partitionBy("node").orderBy("place", "key"))
-    firsts = many.withColumn("first", first).where(F.col("first") <= join.compared_at_once)
+    firsts = meeting.withColumn("first", first).where(F.col("first") <= join.first_keys)
     to_top = firsts.alias("x").join(tops.alias("y"), "key").where("x.node <> y.node").where(join.within_reach("x", "y"))
-    pairs = stored("pairs", meet(few).select(*pair).union(to_top.select(*pair)).distinct())
+    pairs = stored("pairs", to_top.select(*pair).distinct())
 
     # One document of each set to compare brings it along.
-    chosen = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(many.select("node")).distinct()
+    chosen = meeting.select("node").distinct()
     bearers = documents.join(chosen, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
     bearing = shared_with_tasks(membership_filter(stored("bearers", bearers.select(F.xxhash64("doc_id").alias("doc")))))
@@ -275,21 +290,24 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
             texts = batch["text"][bearing.value.may_hold(batch["doc"].to_numpy())]
             for at in range(0, len(texts), 256):
                 found = [tokens for text in texts[at:at + 256] if len(tokens := distinct(windows(word_hashes(text), join.n)))]
-                yield pd.DataFrame({"node": pd.Series([set_id(t) for t in found], dtype="int64"), "tokens": [t.view(np.int64) for t in found]})
+                yield pd.DataFrame({"node": pd.Series([set_id(t) for t in found], dtype="int64"), "parts": [part_sizes(t).tobytes() for t in found],
+                                    "tokens": [t.view(np.int64) for t in found]})
 
-    whole = stored("sets", texts.select("text", F.xxhash64("doc_id").alias("doc")).mapInPandas(sets, "node long, tokens array<long>"))
+    whole = stored("sets", texts.select("text", F.xxhash64("doc_id").alias("doc")).mapInPandas(sets, "node long, parts binary, tokens array<long>"))
     release()
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose whole sets reach the threshold."""
-        one, other = (among(whole, "node", pairs.select(c).distinct()).toDF(c, f"{c}_tokens") for c in "ab")
+        one, other = (whole.select(F.col("node").alias(c), F.col("parts").alias(f"{c}_parts")) for c in "ab")
+        pairs = stored(f"likely-{uuid.uuid4().hex[:8]}", pairs.join(one, "a").join(other, "b").where(join.parts_allow("a_parts", "b_parts")).select("a", "b"))
+        one, other = (among(whole.select("node", "tokens"), "node", pairs.select(c).distinct()).toDF(c, f"{c}_tokens") for c in "ab")
         compared = pairs.join(one, "a").join(other, "b").select("a", "b", *(F.size(f"{c}_tokens").alias(f"{c}_n") for c in "ab"),
                                                                 F.size(F.array_intersect("a_tokens", "b_tokens")).alias("both"))
         return compared.where(f"100 * both >= {join.percent} * (a_n + b_n - both)").select("a", "b")
 
     groups = connected_components(links(pairs))
     release()
-    labelled = many.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = meeting.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     labelled = stored("across", labelled.join(split.select("key"), "key"))
     more = links(stored("pairs-across", meet(labelled).where("x.component <> y.component").select(*pair).distinct()))
