@@ -14,8 +14,10 @@ Only components are wanted, so a key that many sets share takes two steps: first
 every set is compared with the best-placed ones under its first such keys, which
 ties most copies together;
 then the sets that still meet across components are compared with each other, so
-no link is missed. Before two sets are brought together whole, the numbers of their
-shingles in a few parts of the hash range must allow enough shared ones.
+no link is missed. Sets only make a pair if a few bits, each the parity of the shingles
+that fall on it, don't already differ too often. Before two sets are brought together
+whole, the numbers of their shingles in a few parts of the hash range must allow enough
+shared ones.
 
 Shingles and sets are known by 64-bit hashes. Equal sets are one node
 throughout, so copies cost nothing.
@@ -44,6 +46,8 @@ from stationflow.llm.filters import membership_filter
 from stationflow.session import fresh_dir
 
 TABLE_BITS, PART_BITS = 20, 7
+#: The columns that hold a set's parity bits, 64 in each.
+PARITY = [f"parity{i}" for i in range(4)]
 #: Odd multipliers, one for each place in a shingle.
 PLACES = np.uint64(0x9E3779B97F4A7C15) * np.arange(1, 512, 2, dtype=np.uint64)
 
@@ -101,6 +105,15 @@ def set_id(tokens: np.ndarray) -> int:
     return int(mix(np.array([(mix(tokens) * (places * np.uint64(2) + np.uint64(1))).sum() + np.uint64(len(tokens))]))[0].view(np.int64))
 
 
+def parity_bits(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's hashes falls on each of 256 bits, as one number for each column of ``PARITY``.
+
+    Only shingles that one of two sets lacks can make their bits differ, each at most one bit.
+    """
+    bits = np.bincount((tokens & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(bits.astype(bool)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Join:
     """Sets link when ``100 * shared >= percent * union``; ``percent`` is at least 75.
@@ -155,9 +168,12 @@ class Join:
                 np.concatenate([alone < self.prefix(size, False), pair + 1 < self.paired_prefix(size, False)]))
 
     def within_reach(self, a: str, b: str) -> str:
-        """Whether two index entries allow a link, as SQL: what may be shared before and after them is enough."""
+        """Whether two index entries allow a link, as SQL: what may be shared before and after them is enough, and
+        what their parity bits show to differ isn't too much."""
+        differing = " + ".join(f"bit_count({a}.{c} ^ {b}.{c})" for c in PARITY)
         return (f"{100 + self.percent} * (least({a}.before, {b}.before) + least({a}.n - {a}.place, {b}.n - {b}.place))"
-                f" >= {self.percent} * ({a}.n + {b}.n)")
+                f" >= {self.percent} * ({a}.n + {b}.n)"
+                f" AND {100 + self.percent} * ({differing}) <= {100 - self.percent} * ({a}.n + {b}.n)")
 
     def parts_allow(self, a: str, b: str) -> Column:
         """Whether two sets can share enough: in each part no more than the smaller number."""
@@ -240,7 +256,8 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
             sizes = [len(r[0]) for r in rows]
             key, place, before, shorter = (np.concatenate([r[at] for r in rows]) for at in range(4))
             return pd.DataFrame({"key": key.view(np.int64), "node": np.repeat([r[4] for r in rows], sizes), "n": np.repeat([r[5] for r in rows], sizes),
-                                 "place": place, "before": before, "shorter": shorter})
+                                 "place": place, "before": before, "shorter": shorter,
+                                 **dict(zip(PARITY, np.repeat([r[6] for r in rows], sizes, axis=0).T))})
 
         for batch in batches:
             for text in batch["text"]:
@@ -250,7 +267,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
                     continue
                 seen.add(node)
                 rank = sum(common[cells(words[i:len(words) - join.n + 1 + i])] for i in range(join.n))[at]
-                rows.append((*join.keys(tokens, rank, frequent[cells(tokens)]), node, len(tokens)))
+                rows.append((*join.keys(tokens, rank, frequent[cells(tokens)]), node, len(tokens), parity_bits(tokens)))
                 held += len(rows[-1][0])
                 if held > 200_000:
                     yield frame()
@@ -258,7 +275,8 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
         if held:
             yield frame()
 
-    entries = stored("index", texts.select("text").mapInPandas(index, "key long, node long, n int, place int, before int, shorter boolean"))
+    entry = "key long, node long, n int, place int, before int, shorter boolean, " + ", ".join(f"{c} long" for c in PARITY)
+    entries = stored("index", texts.select("text").mapInPandas(index, entry))
     release()
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("sets"))
     shared = stored("shared", shared.where("low <> high").select("key", "sets"))
@@ -275,7 +293,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     # The best-placed set under a key has the fewest rarer shingles before it; place and id make one number.
     rank = F.shiftleft(F.col("place").cast("long"), 44) + F.shiftrightunsigned("node", 20)
     top = many.groupBy("key").agg(F.min(rank).alias("top"))
-    tops = many.join(top, "key").where(rank == F.col("top")).select("key", "node", "n", "place", "before")
+    tops = many.join(top, "key").where(rank == F.col("top")).select("key", "node", "n", "place", "before", *PARITY)
     first = F.row_number().over(Window.partitionBy("node").orderBy("place", "key"))
     firsts = many.withColumn("first", first).where(F.col("first") <= join.compared_at_once)
     to_top = firsts.alias("x").join(tops.alias("y"), "key").where("x.node <> y.node").where(join.within_reach("x", "y"))

@@ -100,3 +100,13 @@ def test_empty_and_wordless_tables(spark):
     assert jj.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     df = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
     assert sorted(map(tuple, jj.near_duplicates(df).collect())) == [(1, 0, 1), (2, 0, 2)]
+
+
+def test_parity_bits_differ_no_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size, changed in ((1, 1), (40, 4), (300, 30), (5000, 700)):
+        tokens = rng.integers(0, 2**64, size + changed, dtype=np.uint64)
+        one, other = tokens[:size], tokens[changed:]
+        bits = np.bitwise_count((jj.parity_bits(one) ^ jj.parity_bits(other)).view(np.uint64)).sum()
+        assert bits <= len(np.setxor1d(one, other))
+        assert not (jj.parity_bits(one) ^ jj.parity_bits(one[::-1])).any()
