@@ -1,11 +1,13 @@
-"""Reports that show when sensors or messages change: silent stations, new fields and types."""
+"""Reports that show when sensors, messages or features change: silent stations, new fields and types, shifted values."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.timefmt import day_of_instant_before
 from stationflow.operators.ingest import parse_json
+from stationflow.operators.metrics import cumulative_counts
 from stationflow.schemas import RAW_EVENT_COLUMNS
 from stationflow.session import accept_repeated_keys
 
@@ -69,3 +71,22 @@ def message_schema_report(messages: DataFrame, known: list[str] = RAW_EVENT_COLU
     earlier = Window.partitionBy("field", "json_type").orderBy("publish_date")
     return counts.select("publish_date", "field", "json_type", "n_messages", F.col("field").isin(known).alias("is_known"),
                          (F.row_number().over(earlier) == 1).alias("is_new"))
+
+
+def feature_drift(features: DataFrame, days: int = 7) -> DataFrame:
+    """Per feature, window length and day: how far the day's values have shifted from those of the ``days`` before.
+
+    ``drift`` is the Kolmogorov-Smirnov distance, the greatest difference between the two sets' shares of
+    values up to any number. Equal values are counted before each day's counts are given to the days that
+    look back on it, and the shares are summed over ranges of values, so no task holds a feature's whole day.
+    A day without values, or with none before it, has no row; null and NaN values don't count.
+    """
+    counts = features.where("value IS NOT NULL AND NOT isnan(value)").groupBy("feature_name", "window_len", day_of_instant_before(F.col("as_of")).alias("day"), "value").agg(F.count("*").alias("n"))
+    seen_from = counts.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    of_day = F.struct("feature_name", "window_len", F.date_add("day", F.col("back")).alias("day")).alias("of")
+    both = seen_from.groupBy(of_day, "value").agg(
+        F.sum(F.when(F.col("back") == 0, F.col("n")).otherwise(0)).alias("pos"), F.sum(F.when(F.col("back") > 0, F.col("n")).otherwise(0)).alias("neg"))
+    shares = cumulative_counts(both, "of", "value").where("P > 0 AND N > 0")
+    return shares.groupBy("of").agg(
+        F.first("P").alias("n_day"), F.first("N").alias("n_before"), F.max(F.abs(F.col("tp") / F.col("P") - F.col("fp") / F.col("N"))).alias("drift"),
+    ).select("of.*", "n_day", "n_before", "drift")

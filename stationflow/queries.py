@@ -199,6 +199,11 @@ def sensor_silence_alarms(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.silence_alarms(_events(spark, root))
 
 
+def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature's stored values have shifted from the week before, per day."""
+    return monitoring.feature_drift(_features(spark, root))
+
+
 def arrival_delay_report(spark: SparkSession, root: str) -> DataFrame:
     """How late events reach the broker, per event day."""
     return ingest.arrival_delays(read_table(spark, root, "event_messages"))
