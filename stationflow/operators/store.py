@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.timefmt import day_of_instant_before
@@ -29,7 +29,7 @@ def assert_unique_keys(source: DataFrame, keys: list[str] = FEATURE_KEY) -> None
 
 
 def merge_features(target: DataFrame, source: DataFrame, keys: list[str] = FEATURE_KEY,
-                   update_all: bool = False, replace_col: str | None = None) -> DataFrame:
+                   update_all: bool = False, replace_col: str | None = None, keep_before: bool = False) -> DataFrame:
     """Keyed upsert of source rows into target rows, as one full outer join.
 
     Matched target rows take the source value (a null source value
@@ -40,7 +40,8 @@ def merge_features(target: DataFrame, source: DataFrame, keys: list[str] = FEATU
     ``replace_col`` only source rows whose flag column is true do so.
 
     The result carries a ``_merge`` column: 'updated', 'inserted' or 'kept'.
-    The source must be unique on its keys (see assert_unique_keys).
+    With ``keep_before`` it also has ``_before``, a row's columns besides the
+    keys as they were (null for an inserted row). The source must be unique on its keys (see assert_unique_keys).
     """
     other = [c for c in FEATURE_COLUMNS if c not in keys]
     t = target.select(*FEATURE_COLUMNS).withColumn("_in_t", F.lit(True))
@@ -61,7 +62,22 @@ def merge_features(target: DataFrame, source: DataFrame, keys: list[str] = FEATU
             take_source = ~in_t | (in_s & F.col("_s_all"))
             cols.append(F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
     state = F.when(in_t & in_s, "updated").when(in_s, "inserted").otherwise("kept")
-    return j.select(*cols, state.alias("_merge"))
+    before = [F.when(in_t, F.struct(*other)).alias("_before")] if keep_before else []
+    return j.select(*cols, state.alias("_merge"), *before)
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, keys: list[str] = FEATURE_KEY) -> DataFrame:
+    """A copy of a feature table brought up to date with a change feed.
+
+    Every key that the feed names gets the rows of its latest version there, so
+    versions that were applied before do no harm. Rows with a null key are only
+    ever inserted, and each is added.
+    """
+    newest = F.max("version").over(Window.partitionBy(*keys))
+    nameless = F.exists(F.array(*[F.isnull(k) for k in keys]), lambda missing: missing)
+    latest = changes.withColumn("_newest", newest).where((F.col("version") == F.col("_newest")) | nameless)
+    return table.select(*FEATURE_COLUMNS).join(changes.select(*keys), keys, "left_anti").select(*FEATURE_COLUMNS).union(
+        latest.select(*FEATURE_COLUMNS))
 
 
 def latest_features(features: DataFrame) -> DataFrame:

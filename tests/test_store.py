@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.operators.store import DuplicateKeyError, assert_unique_keys, merge_features
-from stationflow.plans.store import upsert_feature_table
+from stationflow.operators.store import DuplicateKeyError, apply_changes, assert_unique_keys, merge_features
+from stationflow.plans.store import read_changes, upsert_feature_table
 from stationflow.schemas import FEATURE
 from stationflow.session import fresh_dir, single_writer
 from stationflow.sinks.tables import read_feature_table, write_feature_table
@@ -106,6 +106,26 @@ def test_upsert_counts_rewrites_touched_days_and_is_idempotent(spark, target, so
     assert bag(read_feature_table(spark, path)) == after
 
 
+def test_changes_bring_a_copy_up_to_date(spark, target, source):
+    path, feed = fresh_dir(spark, "t"), fresh_dir(spark, "changes")
+    write_feature_table(target, path)
+    upsert_feature_table(spark, source, path, changes_path=feed)
+    first = read_changes(spark, feed)
+    assert sorted((r.change, r.before and r.before.value) for r in first.collect() if r.station_id == "A") == [("updated", 1.0)] * 2
+    assert first.where("change = 'inserted'").count() == 2 and first.where("change = 'inserted' AND before IS NOT NULL").count() == 0
+    after_first = bag(read_feature_table(spark, path))
+    assert bag(apply_changes(target, first)) == after_first
+    keyed = source.where(F.col("station_id").isNotNull()).withColumn("value", F.col("value") + 1)
+    upsert_feature_table(spark, keyed, path, changes_path=feed)
+    both, second = read_changes(spark, feed), read_changes(spark, feed, after_version=1)
+    assert {r.version for r in second.collect()} == {2}
+    after_both = bag(read_feature_table(spark, path))
+    assert bag(apply_changes(target, both)) == after_both != after_first
+    assert bag(apply_changes(apply_changes(apply_changes(target, first), second), second)) == after_both
+    upsert_feature_table(spark, frame(spark, []), path, changes_path=feed)
+    assert {r.version for r in read_changes(spark, feed).collect()} == {1, 2}
+
+
 def test_upsert_refuses_repeated_keys_and_leaves_table(spark, target, source):
     path = fresh_dir(spark, "t")
     write_feature_table(target, path)
