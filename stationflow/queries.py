@@ -19,7 +19,7 @@ from stationflow.operators import asof, balance
 from stationflow.operators import features as feat
 from stationflow.operators import forecast as forecast_ops
 from stationflow.operators import ingest, intervals, metrics, models, monitoring, store
-from stationflow.plans import backtest, demand
+from stationflow.plans import backtest, busy, demand
 from stationflow.plans import forecast as forecast_job
 from stationflow.plans import ingest as ingest_jobs
 from stationflow.plans import training
@@ -87,6 +87,13 @@ def approx_peak_station_feature(spark: SparkSession, root: str) -> DataFrame:
     return feat.peak_station_feature(_events(spark, root), "2026-03-16T00:00:00Z", 0.9, approximate=True)
 
 
+def busy_station_days(spark: SparkSession, root: str) -> DataFrame:
+    """Stations whose daily events reach the 0.9 quantile of the week before: the first week in one run, the second in another."""
+    events, kept = _events(spark, root), fresh_dir(spark, "busy_stations")
+    weeks = [busy.flag_busy_stations(spark, events, kept, dt.date(2026, 3, first), dt.date(2026, 3, last)) for first, last in ((2, 8), (9, 15))]
+    return weeks[0].union(weeks[1])
+
+
 def station_net_change(spark: SparkSession, root: str) -> DataFrame:
     """Dropoffs minus pickups per station and hour: the forecast target."""
     return feat.station_net_change(_events(spark, root), "1h")
