@@ -201,8 +201,8 @@ def arrival_delays(messages: DataFrame, on_time: str = "5m") -> DataFrame:
     """Per event day: how long valid messages took to arrive.
 
     Copies of a message (equal msg_id) count once. The 99th percentile is the
-    smallest delay that at least 99% do not exceed. Only a day's slowest
-    messages are ranked for it: those above an approximate 98th percentile.
+    smallest delay that at least 99% do not exceed. Only delays close to it are
+    ranked: those between two approximate percentiles just below and above it.
     """
     valid = parse_events(messages).where(F.col("reject_reason").isNull())
     delay = F.unix_micros("publish_ts") - F.unix_micros("ts_iso")
@@ -213,11 +213,14 @@ def arrival_delays(messages: DataFrame, on_time: str = "5m") -> DataFrame:
         F.count_if(F.col("delay") < duration_micros(on_time)).alias("n_on_time"),
         F.count_if(after_day).alias("n_after_day"),
         F.max("delay").alias("max_delay_us"),
-        F.percentile_approx("delay", 0.98, 1000).alias("slow"),
+        F.percentile_approx("delay", [0.98998, 0.99002], 100_000).alias("near"),
     )
-    slow = events.join(days.select("event_day", "n_events", "slow"), "event_day").where("delay >= slow")
-    place = F.row_number().over(Window.partitionBy("event_day").orderBy(F.desc("delay")))
-    # The smallest rank that covers 99% from below, counted from above.
-    wanted = F.floor(F.col("n_events") / 100) + 1
-    p99 = slow.withColumn("place", place).where(F.col("place") == wanted).select("event_day", F.col("delay").alias("p99_delay_us"))
+    # Slower messages count as one delay, so a day leaves few delays to rank, however many messages it has.
+    delay = F.least("delay", F.col("near")[1] + 1)
+    slow = events.join(days.select("event_day", "n_events", "near"), "event_day").where(F.col("delay") >= F.col("near")[0])
+    slow = slow.groupBy("event_day", delay.alias("delay")).agg(F.count("*").alias("n"), F.first("n_events").alias("n_events"))
+    slower = F.sum("n").over(Window.partitionBy("event_day").orderBy(F.desc("delay")))
+    # At most one in a hundred may take longer.
+    p99 = slow.withColumn("n_as_slow", slower).where(F.col("n_as_slow") > F.floor(F.col("n_events") / 100))
+    p99 = p99.groupBy("event_day").agg(F.max("delay").alias("p99_delay_us"))
     return days.join(p99, "event_day").select("event_day", "n_events", "n_on_time", "n_after_day", "p99_delay_us", "max_delay_us")
