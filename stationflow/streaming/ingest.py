@@ -38,13 +38,14 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
 
 
 class _BatchLog(StreamingQueryListener):
-    """Logs the rows of every micro-batch of one query as it ends."""
+    """Logs the rows of every micro-batch of one query, and leaves with it."""
 
-    def __init__(self, name: str):
-        self.name = name
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.run = spark, name, None
 
     def onQueryStarted(self, event) -> None:
-        pass
+        if event.name == self.name:
+            self.run = event.runId
 
     def onQueryProgress(self, event) -> None:
         progress = event.progress
@@ -55,7 +56,8 @@ class _BatchLog(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event) -> None:
-        pass
+        if event.runId == self.run:
+            self.spark.streams.removeListener(self)
 
 
 def ingest_events(spark: SparkSession, source: str, table_path: str, checkpoint: str, fmt: str = "parquet",
@@ -74,7 +76,7 @@ def ingest_events(spark: SparkSession, source: str, table_path: str, checkpoint:
         *RAW_EVENT_COLUMNS, *[F.when(rejected, F.col(c)).alias(c) for c in MESSAGE.fieldNames()], "reject_reason",
         F.when(rejected, "rejected").otherwise("valid").alias("outcome"))
     name = f"ingest-{uuid.uuid4().hex[:8]}"
-    spark.streams.addListener(_BatchLog(name))
+    spark.streams.addListener(_BatchLog(spark, name))
     writer = (
         rows.writeStream.format("parquet").queryName(name).outputMode("append")
         .option("checkpointLocation", checkpoint).partitionBy("outcome", "event_date")

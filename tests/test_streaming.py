@@ -24,6 +24,8 @@ def msg(i, station, ts, kind="pickup", delta="1"):
 def test_ingest_stream_resumes_without_loss_or_doubling(spark, caplog):
     caplog.set_level("INFO", logger="stationflow.streaming")
     base = fresh_dir(spark, "ingest")
+    listeners = lambda: len(spark._jsparkSession.streams().listListeners())
+    listening = listeners()
     first = [msg(1, "S", "2026-03-02T10:00:00Z"), msg(2, "S", "2026-03-02T10:05:00Z"), (3, dt.datetime(2026, 3, 2), "not json")]
     batches = 2
     second = [msg(4, "T", "2026-03-03T01:00:00+02:00"), msg(5, "T", "bad-time")]
@@ -40,9 +42,10 @@ def test_ingest_stream_resumes_without_loss_or_doubling(spark, caplog):
     bad = istream.read_quarantine(spark, f"{base}/raw")
     assert sorted((r.msg_id, r.reject_reason) for r in bad.collect()) == [(3, "bad_json"), (5, "bad_ts")]
     deadline = time.monotonic() + 30  # batches are logged as their reports arrive
-    while caplog.text.count("events appended") < batches and time.monotonic() < deadline:
+    while (caplog.text.count("events appended") < batches or listeners() > listening) and time.monotonic() < deadline:
         time.sleep(0.2)
     assert caplog.text.count("events appended") == batches
+    assert listeners() == listening
 
 
 def test_streamed_features_converge_to_the_batch_merge(spark):
