@@ -6,8 +6,9 @@ a small layer turns that into features, whose mean over all chunks gives one
 probability.
 
 Defined results: a null or empty text is scored as one chunk of padding; every
-row gets a score of its own; an empty table gives an empty result. Training
-needs labelled rows of both classes and raises ValueError without them.
+row gets a score of its own; an empty table gives an empty result, and leaves the
+network untrained. Otherwise training needs labelled rows of both classes and
+raises ValueError without them.
 """
 
 from __future__ import annotations
@@ -114,6 +115,13 @@ class ByteNetwork:
                     self.parameters[name] -= (rate * (1 - (turn - 1) / steps) * change).astype(np.float32)
 
 
+def _untrained(docs: DataFrame) -> ByteNetwork:
+    """What training gives without both classes: nothing to score needs no training."""
+    if docs.isEmpty():
+        return ByteNetwork()
+    raise ValueError("training needs labelled texts of both classes")
+
+
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500) -> ByteNetwork:
     """Fit on a bounded sample: ``rows_per_class`` labelled texts of each class, chosen by a hash of their id,
     each read whole. The output is set back to the classes' true shares.
@@ -123,7 +131,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
     shares = dict(map(tuple, known.groupBy("quality").count().collect()))
     if len(shares) < 2:
-        raise ValueError("training needs labelled texts of both classes")
+        return _untrained(docs)
     order = F.xxhash64("doc_id")
     picked = [known.where(F.col("quality") == q).orderBy(order, "doc_id").limit(rows_per_class) for q in (0, 1)]
 
@@ -135,7 +143,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int
     found = found.select("doc_id", "quality", sample("text").alias("chunks")).toPandas().sort_values("doc_id")
     quality = found["quality"].to_numpy(dtype=np.float32)
     if len(set(quality)) < 2:
-        raise ValueError("training needs labelled texts of both classes")
+        return _untrained(docs)
     model = ByteNetwork()
     model.train([np.frombuffer(c, dtype=np.uint8).reshape(-1, CHUNK) for c in found["chunks"]], quality)
     model.parameters["out_offset"] += np.float32(np.log(shares[1] / shares[0]) - np.log(quality.sum() / (1 - quality).sum()))

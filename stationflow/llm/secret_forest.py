@@ -10,7 +10,8 @@ Secrets are never written out: a finding holds its place and a hash.
 
 Defined results: null and empty texts have no findings; a null path counts as
 empty; repeated rows have findings of their own; further columns stay; an empty
-table gives no findings. Training needs both labels and raises ValueError
+table gives no findings. Without any finding to learn from there is no forest, and
+scores are null; otherwise training needs both labels and raises ValueError
 without them.
 """
 
@@ -106,18 +107,22 @@ def find_candidates(docs: DataFrame, usual: np.ndarray, dictionary: set[str]) ->
     return docs.mapInPandas(scan, f"{schema}, start long, length long, value_sha256 string, features array<double>")
 
 
-def train_forest(findings: DataFrame, rows_per_label: int = 5000, trees: int = 40) -> RandomForestClassificationModel:
-    """Fit on at most ``rows_per_label`` findings of each label (1: a secret), chosen by hash."""
+def train_forest(findings: DataFrame, rows_per_label: int = 5000, trees: int = 40) -> RandomForestClassificationModel | None:
+    """Fit on at most ``rows_per_label`` findings of each label (1: a secret), chosen by hash; None without any finding."""
     known = findings.where("label IN (0, 1)").select("label", "features", F.xxhash64("value_sha256", "start").alias("order"))
     picked = [known.where(F.col("label") == label).orderBy("order").limit(rows_per_label) for label in (0, 1)]
     rows = picked[0].union(picked[1]).select(F.col("label").cast("double").alias("label"), array_to_vector("features").alias("features"))
     if rows.select("label").distinct().count() < 2:
+        if findings.isEmpty():
+            return None
         raise ValueError("training needs findings of both labels")
     return RandomForestClassifier(numTrees=trees, maxDepth=8, seed=1).fit(rows)
 
 
-def score_findings(findings: DataFrame, model: RandomForestClassificationModel, threshold: float = 0.5) -> DataFrame:
-    """Adds ``score`` (probability of a real secret) and ``is_secret``."""
+def score_findings(findings: DataFrame, model: RandomForestClassificationModel | None, threshold: float = 0.5) -> DataFrame:
+    """Adds ``score`` (probability of a real secret) and ``is_secret``; both null without a model."""
+    if model is None:
+        return findings.withColumns({"score": F.lit(None).cast("double"), "is_secret": F.lit(None).cast("boolean")}).drop("features")
     scored = model.transform(findings.withColumn("features", array_to_vector("features")))
     score = vector_to_array("probability")[1]
     return scored.withColumn("score", score).withColumn("is_secret", F.col("score") >= threshold).drop(

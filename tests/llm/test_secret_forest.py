@@ -39,4 +39,6 @@ def test_places_and_odd_texts(spark):
     assert set(rows) == {3, 4}
     assert data[2][2][rows[3].start:rows[3].start + rows[3].length] == "abcdefghij0123456789"
     assert rows[4].length == 100_000
-    assert sf.find_candidates(docs.limit(0), *sf.learn_text(docs.limit(0))).count() == 0
+    none = sf.find_candidates(docs.limit(0), *sf.learn_text(docs.limit(0)))
+    scored = sf.score_findings(none, sf.train_forest(none))
+    assert scored.count() == 0 and {"score", "is_secret"} <= set(scored.columns)
