@@ -6,7 +6,9 @@ is packed into sequences. The first four return documents with the columns that
 came in, the last returns the pieces of the sequences.
 
 Defined results: every row counts by itself, also where ids repeat or are null;
-of copies with the same id one stays.
+of copies with the same id one stays. Null and empty texts are scored like any
+other; those that stay past the classifier are copies of each other. An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
