@@ -49,3 +49,9 @@ def test_copies_go_by_row_where_ids_repeat_or_are_null(spark, tmp_path, stage, k
     left = sorted((r.text, r.doc_id) for r in stage(spark, docs, str(tmp_path)).collect() if r.text != b + " more" and r.doc_id)
     assert left == sorted([(a, kept), (b, 1), (c, 3)])
     assert stage(spark, docs.where("doc_id IS NULL"), str(tmp_path)).count() == 1
+
+
+def test_an_empty_table_goes_through_every_stage(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
