@@ -98,3 +98,13 @@ def test_union_keeps_repeats_and_matches_names(spark, sf001):
     both = feat.union_features(one, other.select(*reversed(other.columns)), one)
     assert both.columns == one.columns and both.count() == 2 * one.count() + other.count()
     assert both.exceptAll(one).exceptAll(one).exceptAll(other).isEmpty()
+
+
+def test_approximate_peak_flags_are_close(spark):
+    """At an accuracy of 100 the quantile's rank may be off by one station in a hundred."""
+    events = spark.range(1, 2001).select(
+        F.col("id").cast("string").alias("station_id"), F.lit("C_01").alias("city_id"), F.lit(dt.datetime(2026, 3, 2)).alias("ts_iso"),
+        F.explode(F.sequence(F.lit(1), F.col("id").cast("int"), F.lit(10))).alias("n"))
+    flags = feat.peak_station_feature(events, "2026-03-16T00:00:00Z", 0.9, approximate=True, accuracy=100)
+    row = flags.agg(F.avg("value").alias("share"), F.count("*").alias("n")).first()
+    assert row.n == 2000 and abs(row.share - 0.1) <= 0.015

@@ -173,3 +173,15 @@ def test_arrival_delays_by_day(spark, sf):
         want.add((day, len(rows), sum(d < 300_000_000 for d in delays), sum(t >= midnight for t, _ in rows),
                   delays[-(-99 * len(rows) // 100) - 1], delays[-1]))
     assert {tuple(r) for r in queries.arrival_delay_report(spark, root).collect()} == want
+
+
+def test_arrival_percentile_of_a_day_with_many_messages(spark):
+    delay = F.pmod(F.xxhash64("id"), F.lit(3_000_000_000))
+    sent = F.lit(1_772_500_000_000_000)  # the time in the messages, which are made up for the test
+    ids = spark.range(0, 400_000, 1, 4)
+    messages = ids.select(
+        F.col("id").alias("msg_id"), F.timestamp_micros(sent + delay).alias("publish_ts"),
+        F.lit('{"event_id": "e", "station_id": "S", "ts_iso": "2026-03-03T01:06:40Z", "kind": "pickup", "delta": 1}').alias("value"))
+    slowest_first = sorted((r[0] for r in ids.select(delay).collect()), reverse=True)
+    row = ingest.arrival_delays(messages).first()
+    assert (row.n_events, row.p99_delay_us, row.max_delay_us) == (400_000, slowest_first[4_000], slowest_first[0])
