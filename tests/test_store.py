@@ -270,3 +270,18 @@ def test_refresh_writes_the_audit_copy(spark, sf001, target):
     assert r.n_events == day.count() and len(items) == station_features(day).count()
     assert {x["window_len"] for x in items} == {"30m", "60m"}
     assert all(x["event_date"] == "2026-03-09" for x in items)
+
+
+def test_reprocessing_broadcasts_no_table_of_keys(spark):
+    from stationflow.plans.store import reprocess_days
+    from stationflow.schemas import RAW_EVENT
+
+    base, at = fresh_dir(spark, "reprocess-keys"), dt.datetime(2026, 3, 2, 10)
+    spark.createDataFrame([("a", "S", "C_01", at, "pickup", 1, at.date())], RAW_EVENT).write.parquet(f"{base}/raw")
+    write_feature_table(spark.createDataFrame([("C_01", "S", "pickup_count", "30m", 7.0, at + dt.timedelta(minutes=30), at.date())], FEATURE), f"{base}/table")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        counts = reprocess_days(spark, f"{base}/raw", f"{base}/table", at.date(), at.date()).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert [(r.inserted, r.updated) for r in counts] == [(0, 1)]
