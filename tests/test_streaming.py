@@ -96,3 +96,10 @@ def test_events_beyond_the_allowance_still_count(spark, caplog):
         got = read_feature_table(spark, f"{base}/{name}")
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert "20 windows touched by events beyond the 48h allowance" in caplog.text
+
+
+def test_rows_of_one_file_are_shared_out_before_they_are_sorted(spark, capsys):
+    base, at = fresh_dir(spark, "shared"), dt.datetime(2026, 3, 2, 10)
+    spark.createDataFrame([("a", "S", "C_01", at, "pickup", 1, at.date())], RAW_EVENT).write.parquet(f"{base}/in")
+    fstream.stream_trailing_features(spark, f"{base}/in", f"{base}/table", f"{base}/ck").explain()
+    assert "REPARTITION_BY_COL" in capsys.readouterr().out
