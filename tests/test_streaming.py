@@ -103,3 +103,15 @@ def test_rows_of_one_file_are_shared_out_before_they_are_sorted(spark, capsys):
     spark.createDataFrame([("a", "S", "C_01", at, "pickup", 1, at.date())], RAW_EVENT).write.parquet(f"{base}/in")
     fstream.stream_trailing_features(spark, f"{base}/in", f"{base}/table", f"{base}/ck").explain()
     assert "REPARTITION_BY_COL" in capsys.readouterr().out
+
+
+def test_keys_of_a_stored_table_are_not_broadcast(spark):
+    base, at = fresh_dir(spark, "keys"), dt.datetime(2026, 3, 2, 10)
+    spark.createDataFrame([("a", "S", "C_01", at, "pickup", 1, at.date())], RAW_EVENT).write.parquet(f"{base}/in")
+    write_feature_table(spark.createDataFrame([("C_01", "S", "pickup_count", "30m", 7.0, at + dt.timedelta(minutes=30), at.date())], FEATURE), f"{base}/table")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        fstream.stream_station_features(spark, f"{base}/in", f"{base}/table", f"{base}/ck")
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert [r.value for r in read_feature_table(spark, f"{base}/table").collect()] == [1.0]
