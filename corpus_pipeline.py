@@ -13,10 +13,12 @@ table gives an empty result.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm import byte_cnn, exact_dedup, jaccard_join, packing, surrogates
+from stationflow.llm.filters import membership_filter
 from stationflow.llm.queries import SURROGATE_KEY, tokenizer_file
 from stationflow.session import fresh_dir
 
@@ -30,7 +32,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows, each with a number of its own, stored so that the numbers stay."""
     folder = fresh_dir(spark, "corpus-rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -40,8 +42,20 @@ def _by_number(rows: DataFrame) -> DataFrame:
 
 def _keep_one(rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
     """Of each group (_row, group) only the row that ``best`` names, and all rows without a group."""
+    spark = rows.sparkSession
+    folder = fresh_dir(spark, "corpus-dropped")
     kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group").agg(best.alias("_row"))
-    return rows.join(groups.join(kept.select("_row"), "_row", "left_anti"), "_row", "left_anti").drop("_row")
+    groups.join(kept.select("_row"), "_row", "left_anti").select("_row").write.parquet(folder)
+    dropped = spark.read.parquet(folder)
+    held = spark.sparkContext.broadcast(membership_filter(dropped.select(F.xxhash64("_row").alias("hash"))))
+
+    @F.pandas_udf("boolean")
+    def may_go(hashes: pd.Series) -> pd.Series:
+        return pd.Series(held.value.may_hold(hashes.to_numpy()))
+
+    # Only texts that may go are shuffled to find out.
+    doubtful = may_go(F.xxhash64("_row"))
+    return rows.where(~doubtful).union(rows.where(doubtful).join(dropped, "_row", "left_anti").select(rows.columns)).drop("_row")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

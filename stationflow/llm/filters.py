@@ -42,7 +42,8 @@ def membership_filter(hashes: DataFrame, max_bits: int = 27) -> MembershipFilter
             slots = np.unique(np.concatenate(_slots(batch[name].to_numpy(), bits)))
             yield pd.DataFrame({"word": slots >> 6, "bit": np.left_shift(np.int64(1), slots & 63)})
 
-    set_bits = hashes.mapInPandas(positions, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    # As Arrow columns: millions of row objects would take many times the filter's size.
+    set_bits = hashes.mapInPandas(positions, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     words = np.zeros(bits >> 6, dtype=np.int64)
-    words[set_bits["word"].to_numpy(dtype=np.int64)] = set_bits["bits"].to_numpy(dtype=np.int64)
+    words[set_bits["word"].to_numpy()] = set_bits["bits"].to_numpy()
     return MembershipFilter(words)

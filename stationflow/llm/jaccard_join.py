@@ -31,7 +31,6 @@ empty result. Rows with a null id take part; a component's id is its smallest.
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,7 +42,7 @@ from pyspark.sql import functions as F
 from stationflow.llm import tables
 from stationflow.llm.components import connected_components
 from stationflow.llm.filters import membership_filter
-from stationflow.session import fresh_dir
+from stationflow.session import fresh_dir, remove_own_path
 
 TABLE_BITS, PART_BITS = 20, 7
 #: The columns that hold a set's parity bits, 64 in each.
@@ -194,10 +193,10 @@ def part_sizes(tokens: np.ndarray) -> np.ndarray:
 def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest doc_id it is tied to by links)."""
     spark = docs.sparkSession
-    folder = fresh_dir(spark, "jaccard-join")
+    folder, working = fresh_dir(spark, "jaccard-join"), fresh_dir(spark, "jaccard-join-working")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def stored(name: str, table: DataFrame) -> DataFrame:
+    def stored(name: str, table: DataFrame, folder: str = working) -> DataFrame:
         table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
@@ -243,7 +242,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
             yield tables.slices(counts).reindex(columns=columns)
 
     texts = docs.select("doc_id", "text")
-    scanned = stored("scan", texts.mapInPandas(scan, f"doc_id {id_type}, n long, node long, {tables.SCHEMA}"))
+    scanned = stored("scan", texts.mapInPandas(scan, f"doc_id {id_type}, n long, node long, {tables.SCHEMA}"), folder)
     documents = scanned.where("slice IS NULL").select("doc_id", "n", "node")
     loads, word_counts = tables.total(scanned.where("slice IS NOT NULL").select("slice", "counts"), (2, 1 << TABLE_BITS))
     # Whole numbers, so that every task orders shingles alike.
@@ -282,6 +281,7 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     shared = stored("shared", shared.where("low <> high").select("key", "sets"))
     meeting = stored("meeting", among(entries, "key", shared.select("key")).join(shared, "key"))
     release()
+    remove_own_path(spark, f"{working}/index")
     few, many = meeting.where(F.col("sets") <= join.compared_at_once), meeting.where(F.col("sets") > join.compared_at_once)
 
     def meet(rows: DataFrame) -> DataFrame:
@@ -299,38 +299,40 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     to_top = firsts.alias("x").join(tops.alias("y"), "key").where("x.node <> y.node").where(join.within_reach("x", "y"))
     pairs = stored("pairs", meet(few).select(*pair).union(to_top.select(*pair)).distinct())
 
-    # One document of each set to compare brings it along.
-    chosen = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(many.select("node")).distinct()
-    bearers = documents.join(chosen, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-
-    bearing = shared_with_tasks(membership_filter(stored("bearers", bearers.select(F.xxhash64("doc_id").alias("doc")))))
-
-    def sets(batches):
-        for batch in batches:
-            texts = batch["text"][bearing.value.may_hold(batch["doc"].to_numpy())]
-            for at in range(0, len(texts), 256):
-                found = [tokens for text in texts[at:at + 256] if len(tokens := distinct(windows(word_hashes(text), join.n)))]
-                yield pd.DataFrame({"node": pd.Series([set_id(t) for t in found], dtype="int64"), "parts": [part_sizes(t).tobytes() for t in found],
-                                    "tokens": [t.view(np.int64) for t in found]})
-
-    whole = stored("sets", texts.select("text", F.xxhash64("doc_id").alias("doc")).mapInPandas(sets, "node long, parts binary, tokens array<long>"))
-    release()
-
-    def links(pairs: DataFrame) -> DataFrame:
+    def whole_sets(name: str, pairs: DataFrame) -> DataFrame:
+        """The sets that the pairs name. One document of each brings it along."""
+        chosen = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        bearers = documents.join(chosen, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        bearing = shared_with_tasks(membership_filter(stored(f"{name}-bearers", bearers.select(F.xxhash64("doc_id").alias("doc")))))
+
+        def sets(batches):
+            for batch in batches:
+                texts = batch["text"][bearing.value.may_hold(batch["doc"].to_numpy())]
+                for at in range(0, len(texts), 256):
+                    found = [tokens for text in texts[at:at + 256] if len(tokens := distinct(windows(word_hashes(text), join.n)))]
+                    yield pd.DataFrame({"node": pd.Series([set_id(t) for t in found], dtype="int64"), "parts": [part_sizes(t).tobytes() for t in found],
+                                        "tokens": [t.view(np.int64) for t in found]})
+
+        whole = stored(f"{name}-sets", texts.select("text", F.xxhash64("doc_id").alias("doc")).mapInPandas(sets, "node long, parts binary, tokens array<long>"))
+        release()
+        return whole
+
+    def links(name: str, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose whole sets reach the threshold."""
+        whole = whole_sets(name, pairs)
         one, other = (whole.select(F.col("node").alias(c), F.col("parts").alias(f"{c}_parts")) for c in "ab")
-        pairs = stored(f"likely-{uuid.uuid4().hex[:8]}", pairs.join(one, "a").join(other, "b").where(join.parts_allow("a_parts", "b_parts")).select("a", "b"))
+        pairs = stored(f"{name}-likely", pairs.join(one, "a").join(other, "b").where(join.parts_allow("a_parts", "b_parts")).select("a", "b"))
         one, other = (among(whole.select("node", "tokens"), "node", pairs.select(c).distinct()).toDF(c, f"{c}_tokens") for c in "ab")
         compared = pairs.join(one, "a").join(other, "b").select("a", "b", *(F.size(f"{c}_tokens").alias(f"{c}_n") for c in "ab"),
                                                                 F.size(F.array_intersect("a_tokens", "b_tokens")).alias("both"))
         return compared.where(f"100 * both >= {join.percent} * (a_n + b_n - both)").select("a", "b")
 
-    groups = connected_components(links(pairs))
+    groups = connected_components(links("pairs", pairs))
     release()
     labelled = many.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     labelled = stored("across", labelled.join(split.select("key"), "key"))
-    more = links(stored("pairs-across", meet(labelled).where("x.component <> y.component").select(*pair).distinct()))
+    more = links("across", stored("pairs-across", meet(labelled).where("x.component <> y.component").select(*pair).distinct()))
     label = labelled.select("node", "component").distinct()
     more = more.join(label.toDF("a", "one"), "a").join(label.toDF("b", "other"), "b").select(F.col("one").alias("a"), F.col("other").alias("b"))
     merged = connected_components(more).toDF("component", "merged")
@@ -338,7 +340,8 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
 
     of_node = documents.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first"))
     of_node = of_node.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    of_node = stored("nodes", of_node.join(merged, "component", "left").select("node", "first", F.coalesce("merged", "component").alias("component")))
+    of_node = stored("nodes", of_node.join(merged, "component", "left").select("node", "first", F.coalesce("merged", "component").alias("component")), folder)
+    remove_own_path(spark, working)
     smallest = of_node.groupBy("component").agg(F.min("first").alias("component_id"))
     of_node = of_node.join(smallest, "component").select("node", "component_id")
     return documents.join(of_node, "node", "left").select(

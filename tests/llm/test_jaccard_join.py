@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from stationflow.llm import jaccard_join as jj
+from stationflow.session import list_dir, shared_root
 
 
 def brute_force(texts, percent=90, n=3):
@@ -96,6 +97,15 @@ def test_a_passage_shared_by_many_long_texts(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: 7 if i == 1900 else i for i in range(2000)}
 
 
+def test_only_tables_that_the_result_reads_stay(spark):
+    root = f"{shared_root(spark)}/stationflow"
+    before = set(list_dir(spark, root))
+    got = jj.near_duplicates(spark.createDataFrame([(1, "a b c d"), (2, "A b c d"), (3, "e f g h")], "doc_id long, text string"))
+    stay = {table for folder in set(list_dir(spark, root)) - before if folder.startswith("jaccard-join") for table in list_dir(spark, f"{root}/{folder}")}
+    assert stay == {"scan", "nodes"}
+    assert {r.doc_id: r.component_id for r in got.collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_empty_and_wordless_tables(spark):
     assert jj.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     df = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
