@@ -14,10 +14,10 @@ Only components are wanted, so a key that many sets share takes two steps: first
 every set is compared with the best-placed ones under its first such keys, which
 ties most copies together;
 then the sets that still meet across components are compared with each other, so
-no link is missed. Sets only make a pair if a few bits, each the parity of the shingles
-that fall on it, don't already differ too often. Before two sets are brought together
-whole, the numbers of their shingles in a few parts of the hash range must allow enough
-shared ones.
+no link is missed. Two sets that share many keys meet under the first of them and hardly
+again. They only make a pair if a few bits, each the parity of the shingles that fall on
+it, don't already differ too often. More such bits are compared before two sets are
+brought together whole, so that hardly any but linked ones are.
 
 Shingles and sets are known by 64-bit hashes. Equal sets are one node
 throughout, so copies cost nothing.
@@ -44,9 +44,13 @@ from stationflow.llm.components import connected_components
 from stationflow.llm.filters import membership_filter
 from stationflow.session import fresh_dir, remove_own_path
 
-TABLE_BITS, PART_BITS = 20, 7
+TABLE_BITS = 20
 #: The columns that hold a set's parity bits, 64 in each.
 PARITY = [f"parity{i}" for i in range(4)]
+#: Parity bits by which pairs are judged before whole sets are compared.
+SKETCH_BITS = 4096
+#: How many of a set's keys before one are looked at, to see whether two sets have met already.
+EARLIER = 8
 #: Odd multipliers, one for each place in a shingle.
 PLACES = np.uint64(0x9E3779B97F4A7C15) * np.arange(1, 512, 2, dtype=np.uint64)
 
@@ -104,12 +108,12 @@ def set_id(tokens: np.ndarray) -> int:
     return int(mix(np.array([(mix(tokens) * (places * np.uint64(2) + np.uint64(1))).sum() + np.uint64(len(tokens))]))[0].view(np.int64))
 
 
-def parity_bits(tokens: np.ndarray) -> np.ndarray:
-    """Whether an odd number of a set's hashes falls on each of 256 bits, as one number for each column of ``PARITY``.
+def parity_bits(tokens: np.ndarray, width: int = 64 * len(PARITY)) -> np.ndarray:
+    """Whether an odd number of a set's hashes falls on each of ``width`` bits (a power of two), 64 to a number.
 
     Only shingles that one of two sets lacks can make their bits differ, each at most one bit.
     """
-    bits = np.bincount((tokens & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    bits = np.bincount((tokens & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(bits.astype(bool)).view(np.int64)
 
 
@@ -174,20 +178,35 @@ class Join:
                 f" >= {self.percent} * ({a}.n + {b}.n)"
                 f" AND {100 + self.percent} * ({differing}) <= {100 - self.percent} * ({a}.n + {b}.n)")
 
-    def parts_allow(self, a: str, b: str) -> Column:
-        """Whether two sets can share enough: in each part no more than the smaller number."""
+    def sketches_allow(self, a: str, b: str) -> Column:
+        """Whether the sketches of two sets differ on no more bits than linked sets have shingles apart."""
 
         @F.pandas_udf("boolean")
-        def enough(a: pd.Series, b: pd.Series) -> pd.Series:
-            a, b = (np.frombuffer(b"".join(side), dtype="<u4").reshape(len(side), 1 << PART_BITS).astype(np.int64) for side in (a, b))
-            return pd.Series((100 + self.percent) * np.minimum(a, b).sum(axis=1) >= self.percent * (a.sum(axis=1) + b.sum(axis=1)))
+        def enough(a: pd.Series, b: pd.Series, both: pd.Series) -> pd.Series:
+            a, b = (np.frombuffer(b"".join(side), dtype=np.uint64).reshape(len(side), -1) for side in (a, b))
+            return (100 + self.percent) * np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) <= (100 - self.percent) * both
 
-        return enough(a, b)
+        return enough(f"{a}_sketch", f"{b}_sketch", F.col(f"{a}_n") + F.col(f"{b}_n"))
 
 
-def part_sizes(tokens: np.ndarray) -> np.ndarray:
-    """How many of a set's hashes lie in each part of the hash range."""
-    return np.bincount((tokens >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS).astype("<u4")
+def meet(rows: DataFrame, join: Join) -> DataFrame:
+    """Pairs of sets under one key that may link."""
+    both = rows.alias("x").join(rows.where("shorter").alias("y"), "key")
+    return both.where("x.node <> y.node AND x.n >= y.n").where(join.within_reach("x", "y"))
+
+
+def with_earlier_keys(rows: DataFrame) -> DataFrame:
+    """Index entries with the last few keys that their set has before."""
+    before = Window.partitionBy("node").orderBy("place", "key").rowsBetween(-EARLIER, -1)
+    return rows.withColumn("earlier", F.collect_list("key").over(before))
+
+
+def meet_across(rows: DataFrame, join: Join) -> DataFrame:
+    """Pairs from two components that may link, hardly any under more than one key.
+
+    All sets have their keys in one order, so linked ones meet under the first that they share.
+    """
+    return meet(rows, join).where("x.component <> y.component AND NOT arrays_overlap(x.earlier, y.earlier)")
 
 
 def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
@@ -222,27 +241,30 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
         return table.where(may_hold(column))
 
     def scan(batches):
-        """Every document's set, known by its hash, and the task's counts of shingles and words in tables of fixed size."""
+        """Every document's set, known by its hash, with a sketch where the task first sees it, and the task's counts of
+        shingles and words in tables of fixed size."""
         counts, seen = np.zeros((2, 1 << TABLE_BITS), dtype=np.int64), set()
-        columns = ["doc_id", "n", "node", "slice", "counts"]
+        columns = ["doc_id", "n", "node", "sketch", "slice", "counts"]
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, sketches = [], [], []
             for text in batch["text"]:
                 words = word_hashes(text)
                 tokens = distinct(windows(words, join.n))
                 node = set_id(tokens) if len(tokens) else None
                 sizes.append(len(tokens))
                 nodes.append(node)
+                sketches.append(None)
                 if node is not None and node not in seen:
                     seen.add(node)
+                    sketches[-1] = parity_bits(tokens, SKETCH_BITS).tobytes()
                     np.add.at(counts[0], cells(tokens), 1)
                     np.add.at(counts[1], cells(words), 1)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "node": pd.array(nodes, dtype="Int64")}).reindex(columns=columns)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "node": pd.array(nodes, dtype="Int64"), "sketch": sketches}).reindex(columns=columns)
         if seen:
             yield tables.slices(counts).reindex(columns=columns)
 
     texts = docs.select("doc_id", "text")
-    scanned = stored("scan", texts.mapInPandas(scan, f"doc_id {id_type}, n long, node long, {tables.SCHEMA}"), folder)
+    scanned = stored("scan", texts.mapInPandas(scan, f"doc_id {id_type}, n long, node long, sketch binary, {tables.SCHEMA}"), folder)
     documents = scanned.where("slice IS NULL").select("doc_id", "n", "node")
     loads, word_counts = tables.total(scanned.where("slice IS NOT NULL").select("slice", "counts"), (2, 1 << TABLE_BITS))
     # Whole numbers, so that every task orders shingles alike.
@@ -284,11 +306,6 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     remove_own_path(spark, f"{working}/index")
     few, many = meeting.where(F.col("sets") <= join.compared_at_once), meeting.where(F.col("sets") > join.compared_at_once)
 
-    def meet(rows: DataFrame) -> DataFrame:
-        """Pairs of sets under one key that may link."""
-        both = rows.alias("x").join(rows.where("shorter").alias("y"), "key")
-        return both.where("x.node <> y.node AND x.n >= y.n").where(join.within_reach("x", "y"))
-
     pair = [F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")]
     # The best-placed set under a key has the fewest rarer shingles before it; place and id make one number.
     rank = F.shiftleft(F.col("place").cast("long"), 44) + F.shiftrightunsigned("node", 20)
@@ -297,12 +314,14 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     first = F.row_number().over(Window.partitionBy("node").orderBy("place", "key"))
     firsts = many.withColumn("first", first).where(F.col("first") <= join.compared_at_once)
     to_top = firsts.alias("x").join(tops.alias("y"), "key").where("x.node <> y.node").where(join.within_reach("x", "y"))
-    pairs = stored("pairs", meet(few).select(*pair).union(to_top.select(*pair)).distinct())
+    pairs = stored("pairs", meet(few, join).select(*pair).union(to_top.select(*pair)).distinct())
+
+    def named(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
     def whole_sets(name: str, pairs: DataFrame) -> DataFrame:
         """The sets that the pairs name. One document of each brings it along."""
-        chosen = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        bearers = documents.join(chosen, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        bearers = documents.join(named(pairs), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         bearing = shared_with_tasks(membership_filter(stored(f"{name}-bearers", bearers.select(F.xxhash64("doc_id").alias("doc")))))
 
         def sets(batches):
@@ -310,29 +329,31 @@ def near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
                 texts = batch["text"][bearing.value.may_hold(batch["doc"].to_numpy())]
                 for at in range(0, len(texts), 256):
                     found = [tokens for text in texts[at:at + 256] if len(tokens := distinct(windows(word_hashes(text), join.n)))]
-                    yield pd.DataFrame({"node": pd.Series([set_id(t) for t in found], dtype="int64"), "parts": [part_sizes(t).tobytes() for t in found],
-                                        "tokens": [t.view(np.int64) for t in found]})
+                    yield pd.DataFrame({"node": pd.Series([set_id(t) for t in found], dtype="int64"), "tokens": [t.view(np.int64) for t in found]})
 
-        whole = stored(f"{name}-sets", texts.select("text", F.xxhash64("doc_id").alias("doc")).mapInPandas(sets, "node long, parts binary, tokens array<long>"))
+        whole = stored(f"{name}-sets", texts.select("text", F.xxhash64("doc_id").alias("doc")).mapInPandas(sets, "node long, tokens array<long>"))
         release()
         return whole
 
     def links(name: str, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose whole sets reach the threshold."""
+        sketches = among(scanned.where("sketch IS NOT NULL").select("node", "n", "sketch"), "node", named(pairs))
+        sketches = stored(f"{name}-sketches", sketches.dropDuplicates(["node"]))
+        one, other = (sketches.toDF(c, f"{c}_n", f"{c}_sketch") for c in "ab")
+        pairs = stored(f"{name}-likely", pairs.join(one, "a").join(other, "b").where(join.sketches_allow("a", "b")).select("a", "b"))
+        release()
         whole = whole_sets(name, pairs)
-        one, other = (whole.select(F.col("node").alias(c), F.col("parts").alias(f"{c}_parts")) for c in "ab")
-        pairs = stored(f"{name}-likely", pairs.join(one, "a").join(other, "b").where(join.parts_allow("a_parts", "b_parts")).select("a", "b"))
-        one, other = (among(whole.select("node", "tokens"), "node", pairs.select(c).distinct()).toDF(c, f"{c}_tokens") for c in "ab")
+        one, other = (whole.toDF(c, f"{c}_tokens") for c in "ab")
         compared = pairs.join(one, "a").join(other, "b").select("a", "b", *(F.size(f"{c}_tokens").alias(f"{c}_n") for c in "ab"),
                                                                 F.size(F.array_intersect("a_tokens", "b_tokens")).alias("both"))
         return compared.where(f"100 * both >= {join.percent} * (a_n + b_n - both)").select("a", "b")
 
     groups = connected_components(links("pairs", pairs))
     release()
-    labelled = many.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = with_earlier_keys(many.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     labelled = stored("across", labelled.join(split.select("key"), "key"))
-    more = links("across", stored("pairs-across", meet(labelled).where("x.component <> y.component").select(*pair).distinct()))
+    more = links("across", stored("pairs-across", meet_across(labelled, join).select(*pair).distinct()))
     label = labelled.select("node", "component").distinct()
     more = more.join(label.toDF("a", "one"), "a").join(label.toDF("b", "other"), "b").select(F.col("one").alias("a"), F.col("other").alias("b"))
     merged = connected_components(more).toDF("component", "merged")

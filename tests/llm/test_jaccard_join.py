@@ -106,6 +106,30 @@ def test_only_tables_that_the_result_reads_stay(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == {1: 1, 2: 1, 3: 3}
 
 
+def test_sets_that_share_many_keys_meet_once(spark):
+    entries = [(key, node, 200, key, key, True, 0, 0, 0, 0, node) for node in range(30) for key in range(node % 3, 60)]
+    table = spark.createDataFrame(entries, "key long, node long, n int, place int, before int, shorter boolean, "
+                                  + ", ".join(f"{c} long" for c in jj.PARITY) + ", component long")
+    met = jj.meet_across(jj.with_earlier_keys(table), jj.Join()).selectExpr("x.node AS a", "y.node AS b").collect()
+    assert len(met) == len(set(met)) == 30 * 29
+
+
+def test_whole_sets_are_only_compared_where_nearly_linked(spark, monkeypatch):
+    # Made-up texts: one text with six words changed, others in each, so that 18 of 598 shingles are new.
+    base, texts = [f"w{i}" for i in range(600)], []
+    for i in range(33):
+        text = list(base)
+        text[3 + 3 * i::99] = [f"new{i}-{at}" for at in range(len(text[3 + 3 * i::99]))]
+        texts.append(" ".join(text))
+    kept = []
+    monkeypatch.setattr(jj, "remove_own_path", lambda _, path: kept.append(path))
+    got = jj.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(texts)
+    met, likely = (sum(spark.read.parquet(f"{kept[-1]}/{name}").count() for name in names)
+                   for names in (("pairs", "pairs-across"), ("pairs-likely", "across-likely")))
+    assert met > 100 and likely < met / 100
+
+
 def test_empty_and_wordless_tables(spark):
     assert jj.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     df = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
