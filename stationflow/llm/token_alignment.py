@@ -7,6 +7,10 @@ divide and conquer: in an interval of tokens, take the end nearest to the middle
 that bisecting the other side's ends also finds, and go on in both halves; an
 interval without such an end is a group.
 
+No token reaches over a space between two words, so both tokenizers end before it.
+Texts repeat most of their words: each word is encoded and aligned when it first
+comes up, and later places take over its groups and links.
+
 A pair's count is the number of documents that hold it linked. Every document's
 distinct pairs are stored once. The most usual pairs fit a table of bounded size
 that all tasks look up; all others are joined by pair.
@@ -20,6 +24,8 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +33,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm import packing, pieces
+from stationflow.llm.wordcache import _Slots
 from stationflow.session import fresh_dir
 
 #: Pairs that tasks look up in memory, 16 bytes each.
 USUAL_PAIRS = 1_000_000
 BYTES_AT_ONCE, LINKS_AT_ONCE = 1 << 20, 1 << 22
+#: Aligned words are forgotten when they take more memory than this; each takes about so much besides its groups and pairs.
+WORDS_BYTES, WORD_BYTES = 160 << 20, 200
+#: The spaces that no token of either tokenizer reaches over.
+WORD_BORDER = re.compile(r"(?<=[^ ]) (?=\S)")
 
 
 class TokenizerPair:
     """The byte-level tokenizer (first) and the piece tokenizer (second), and their tokens' bytes."""
 
     def __init__(self, ranks_file: str, model_file: str):
-        self.first, self.words = packing._tokenizer(ranks_file)
+        self.first, _ = packing._tokenizer(ranks_file)
         self.second = pieces.encoder(model_file)
         tokens = self.first.token_byte_values()
         self.first_sizes = np.zeros(self.first.max_token_value + 1, dtype=np.int64)
@@ -54,18 +65,95 @@ class TokenizerPair:
         self.starts = np.cumsum([0, *(size for _, size in ends)])
         #: Each id's digits with what may follow it, filled up with zero bytes.
         self.text = np.array(text).view(np.uint8).reshape(len(text), -1)
-
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of both, or none if the second's bytes aren't those of the text after a space."""
-        none = np.empty(0, dtype=np.int64)
+        self.text_sizes = np.array(list(map(len, text)))
+        self.keys = len(self.first_sizes) * self.base
+        normal = self.second.normalise
+        self.by_word = self.second.by_word and normal.leading_space and not normal.units and not normal.single_spaces
+        self.aligned = AlignedWords(self)
+
+    def split(self, text: str | None) -> list[str]:
+        """The text's words, each of which follows a space; the whole text if the piece tokenizer may change or join them."""
         if not text:
-            return none, none
-        second = self.second.encode(text)[0][:-1]
-        spaced = " " + text
-        if b"".join(map(self.second_bytes.__getitem__, second.tolist())) != spaced.encode():
-            return none, none
-        lead, *rest = packing.WORD_START.split(spaced) if packing.SPACED.search(spaced) else spaced.split(" ")
-        return np.append(np.array(self.first.encode_ordinary(lead), dtype=np.int64), self.words.tokens(rest)[0]), second.astype(np.int64)
+            return []
+        if not self.by_word:
+            return [text]
+        return WORD_BORDER.split(text) if packing.SPACED.search(" " + text) else text.split(" ")
+
+    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """The ids of both for each word, or none if the second's bytes aren't those of the word after a space."""
+        spaced = [" " + word for word in words]
+        second = self.second.model.encode(words, num_threads=1)
+        same = [b"".join(map(self.second_bytes.__getitem__, ids)) == word.encode() for ids, word in zip(second, spaced)]
+        return ([self.first.encode_ordinary(word) if kept else [] for word, kept in zip(spaced, same)],
+                [ids if kept else [] for ids, kept in zip(second, same)])
+
+
+class AlignedWords:
+    """The alignment of every word asked for so far, under the word's number."""
+
+    def __init__(self, tools: TokenizerPair):
+        self.tools = tools
+        self.clear()
+
+    def clear(self) -> None:
+        self.slots = _Slots()
+        self.size = 0
+        #: Each word's groups as text.
+        self.groups: list[bytes] = []
+        #: For each word: tokens of both, groups, links, and where its pairs start and end.
+        self.facts = np.empty((6, 1 << 16), dtype=np.int64)
+        #: Distinct pairs of linked tokens, and how many links each has.
+        self.pairs = np.empty((2, 1 << 16), dtype=np.uint32 if self.tools.keys < 1 << 32 else np.int64)
+
+    def find(self, words: list[str]) -> np.ndarray:
+        """The words' numbers."""
+        if self.size > WORDS_BYTES:
+            self.clear()
+        known = len(self.slots)
+        at = np.fromiter(map(self.slots.__getitem__, words), dtype=np.int64, count=len(words))
+        if len(self.slots) > known:
+            self._add(list(itertools.islice(reversed(self.slots), len(self.slots) - known))[::-1])
+        return at
+
+    def _add(self, words: list[str]) -> None:
+        """Align new words. Joined, they are one interval to cut: all end at a common end."""
+        tools, known = self.tools, len(self.groups)
+        ids = tools.encode(words)
+        n_a, n_b = (np.fromiter(map(len, side), dtype=np.int64, count=len(words)) for side in ids)
+        a, b = (np.fromiter(itertools.chain.from_iterable(side), dtype=np.int64, count=n.sum()) for side, n in zip(ids, (n_a, n_b)))
+        cut_a, cut_b = common_cuts(np.cumsum(tools.first_sizes[a]), np.cumsum(tools.second_sizes[b]))
+        in_group_a, in_group_b = np.diff(cut_a, prepend=-1), np.diff(cut_b, prepend=-1)
+        word_a = np.repeat(np.arange(len(words)), n_a)
+        links = np.zeros(len(words), dtype=np.int64)
+        np.add.at(links, word_a[cut_a], in_group_a * in_group_b)
+
+        pairs, times = linked_pairs(word_a * tools.keys + a * tools.base, b, cut_a, cut_b)
+        used = self.facts[5, known - 1] if known else 0
+        borders = used + np.searchsorted(pairs, np.arange(len(words) + 1) * tools.keys)
+        self.pairs = _extended(self.pairs, used, np.stack([pairs % tools.keys, times]))
+        groups = np.bincount(word_a[cut_a], minlength=len(words))
+        self.facts = _extended(self.facts, known, np.stack([n_a, n_b, groups, links, borders[:-1], borders[1:]]))
+
+        # The groups as text: the first's ids of each group stand before the second's.
+        last_a, last_b = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+        last_a[cut_a] = last_b[cut_b] = 1
+        codes = np.empty(len(a) + len(b), dtype=np.int64)
+        codes[np.arange(len(a)) + np.repeat(cut_b + 1 - in_group_b, in_group_a)] = a + tools.starts[last_a]
+        codes[np.arange(len(b)) + np.repeat(cut_a + 1, in_group_b)] = b + tools.starts[2 + last_b]
+        text = tools.text[codes].ravel()
+        text = text[text != 0].tobytes()
+        ends = np.append(0, np.cumsum(tools.text_sizes[codes]))[np.append(0, np.cumsum(n_a + n_b))].tolist()
+        self.groups += [text[start:end] for start, end in itertools.pairwise(ends)]
+        self.size += len(text) + 2 * self.pairs.itemsize * len(pairs) + WORD_BYTES * len(words) + sum(map(len, words))
+
+
+def _extended(table: np.ndarray, used: int, columns: np.ndarray) -> np.ndarray:
+    """The table with further columns after those in use."""
+    end = used + columns.shape[1]
+    if end > table.shape[1]:
+        table = np.concatenate([table[:, :used], np.empty((len(table), max(end, used + used // 2) - used), table.dtype)], axis=1)
+    table[:, used:end] = columns
+    return table
 
 
 @functools.lru_cache(maxsize=1)
@@ -107,6 +195,8 @@ def linked_pairs(first: np.ndarray, second: np.ndarray, first_cuts: np.ndarray,
     """Distinct sums of two linked tokens' numbers, in order, with how many links each has."""
     first_sizes, second_sizes = np.diff(first_cuts, prepend=-1), np.diff(second_cuts, prepend=-1)
     links = np.cumsum(first_sizes * second_sizes)
+    if not len(links):
+        return links, links
     pairs, times = [], []
     start = 0
     while start < len(links):
@@ -133,42 +223,35 @@ def linked_pairs(first: np.ndarray, second: np.ndarray, first_cuts: np.ndarray,
 
 
 def _align(texts: list[str | None], tools: TokenizerPair) -> dict[str, list]:
-    """Columns of the alignment of each text. Joined, the texts are one interval to cut: all end at a common end."""
-    ids = [tools.encode(text) for text in texts]
-    n_a, n_b = (np.array([len(pair[side]) for pair in ids]) for side in (0, 1))
-    out = {"n_a": n_a, "n_b": n_b, "n_groups": np.zeros(len(ids), np.int64), "n_links": np.zeros(len(ids), np.int64),
-           "groups_sha256": [""] * len(ids), "pairs": [b""] * len(ids), "times": [b""] * len(ids)}
-    a, b = (np.concatenate([pair[side] for pair in ids]) for side in (0, 1))
-    if not len(a):
-        return out
-    cut_a, cut_b = common_cuts(np.cumsum(tools.first_sizes[a]), np.cumsum(tools.second_sizes[b]))
-    in_group_a, in_group_b = np.diff(cut_a, prepend=-1), np.diff(cut_b, prepend=-1)
-    doc_a = np.repeat(np.arange(len(ids)), n_a)
-    out["n_groups"] = np.bincount(doc_a[cut_a], minlength=len(ids))
-    sums = np.zeros(len(ids), dtype=np.int64)
-    np.add.at(sums, doc_a[cut_a], in_group_a * in_group_b)
-    out["n_links"] = sums
-
-    keys = len(tools.first_sizes) * tools.base
-    pairs, times = linked_pairs(doc_a * keys + a * tools.base, b, cut_a, cut_b)
-    borders = np.searchsorted(pairs, np.arange(len(ids) + 1) * keys)
-
-    # The groups as text: the first's ids of each group stand before the second's.
-    last_a, last_b = np.isin(np.arange(len(a)), cut_a), np.isin(np.arange(len(b)), cut_b)
-    place_a = np.arange(len(a)) + np.repeat(cut_b + 1 - in_group_b, in_group_a)
-    place_b = np.arange(len(b)) + np.repeat(cut_a + 1, in_group_b)
-    codes = np.empty(len(a) + len(b), dtype=np.int64)
-    codes[place_a] = a + tools.starts[last_a.astype(int)]
-    codes[place_b] = b + tools.starts[2 + last_b.astype(int)]
-    ends = np.cumsum(n_a + n_b)
-    for doc, (end, size) in enumerate(zip(ends, n_a + n_b)):
-        if size:
-            text = tools.text[codes[end - size:end]].ravel()
-            out["groups_sha256"][doc] = hashlib.sha256(text[text != 0][:-1].tobytes()).hexdigest()
-            mine = slice(borders[doc], borders[doc + 1])
-            out["pairs"][doc] = (pairs[mine] - doc * keys).astype("<u4" if keys < 1 << 32 else "<u8").tobytes()
-            out["times"][doc] = times[mine].astype("<u4").tobytes()
-    return out
+    """Columns of the alignment of each text, put together from its words."""
+    words = [tools.split(text) for text in texts]
+    doc = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+    aligned = tools.aligned
+    at = aligned.find(list(itertools.chain.from_iterable(words)))
+    changed = np.zeros(len(texts), dtype=bool)
+    changed[doc[aligned.facts[0, at] == 0]] = True  # one word without tokens leaves its text without any
+    at, doc = at[~changed[doc]], doc[~changed[doc]]
+    facts = aligned.facts[:, at]
+    borders = np.searchsorted(doc, np.arange(len(texts) + 1))
+    sums = np.diff(np.append(np.zeros((4, 1), np.int64), np.cumsum(facts[:4], axis=1), axis=1)[:, borders], axis=1)
+
+    starts, sizes = facts[4], facts[5] - facts[4]
+    links = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    pairs = np.repeat(doc * tools.keys, sizes) + aligned.pairs[0, links]
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    new = np.flatnonzero(np.diff(pairs, prepend=-1))
+    times = np.add.reduceat(aligned.pairs[1, links[order]], new, dtype=np.int64) if len(new) else new
+    pairs = pairs[new]
+    ends = np.searchsorted(pairs, np.arange(len(texts) + 1) * tools.keys).tolist()
+    pairs, times = (pairs % tools.keys).astype("<u4" if tools.keys < 1 << 32 else "<u8"), times.astype("<u4")
+
+    at = at.tolist()
+    groups = [b"".join(map(aligned.groups.__getitem__, at[start:end])) for start, end in itertools.pairwise(borders.tolist())]
+    return {**dict(zip(("n_a", "n_b", "n_groups", "n_links"), sums)),
+            "groups_sha256": [hashlib.sha256(memoryview(text)[:-1]).hexdigest() if text else "" for text in groups],
+            "pairs": [pairs[start:end].tobytes() for start, end in itertools.pairwise(ends)],
+            "times": [times[start:end].tobytes() for start, end in itertools.pairwise(ends)]}
 
 
 def _numbers(column: pa.Array, item: str = "<u4") -> tuple[np.ndarray, np.ndarray]:
@@ -229,7 +312,7 @@ def align_tokenizers(docs: DataFrame, ranks_file: str, model_file: str, usual_pa
     spark = docs.sparkSession
     folder = fresh_dir(spark, "token-alignment")
     tools = tokenizer_pair(ranks_file, model_file)
-    item = "<u4" if len(tools.first_sizes) * tools.base < 1 << 32 else "<u8"
+    item = "<u4" if tools.keys < 1 << 32 else "<u8"
     aligned = _alignments(docs, ranks_file, model_file, f"{folder}/aligned")
     counts = _pair_counts(aligned, item, f"{folder}/counts").withColumn("token", F.expr(f"pair div {tools.base}"))
 

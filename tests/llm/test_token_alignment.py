@@ -71,3 +71,24 @@ def test_cuts_are_the_common_ends():
             first, second = (np.unique(np.append(rng.integers(1, 3 * size + 1, size), 3 * size + 1)) for _ in range(2))
             at, other = alignment.common_cuts(first, second)
             assert first[at].tolist() == second[other].tolist() == np.intersect1d(first, second).tolist()
+
+
+def test_words_align_alike_at_every_place(tokenizers, monkeypatch):
+    texts = [*TEXTS, "▁", "\n two  lines \n\n  more\t", "   ", "the\u00a0end 's", "don't <s> don't", "\t\ta", "a \n", "a  a a\n a"]
+    tools = alignment.TokenizerPair(*(os.path.join(tokenizers, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")))
+    together = alignment._align(texts, tools)
+    names = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
+    assert [tuple(row) for row in zip(*(together[name] for name in names))] == [(*row[:4], row[6]) for row in expected(texts, tokenizers)]
+    monkeypatch.setattr(alignment, "WORDS_BYTES", 0)  # every call forgets the words before
+    for at, text in enumerate(texts):
+        assert {name: column[0] for name, column in alignment._align([text], tools).items()} == {name: column[at] for name, column in together.items()}
+
+
+def test_a_repeated_word_is_aligned_once(tokenizers, monkeypatch):
+    tools = alignment.TokenizerPair(*(os.path.join(tokenizers, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")))
+    cut, sizes = alignment.common_cuts, []
+    monkeypatch.setattr(alignment, "common_cuts", lambda first, second: sizes.append(len(first)) or cut(first, second))
+    once = alignment._align(["tokenization misalignments"], tools)
+    many = alignment._align(["tokenization misalignments " * 500 + "misalignments"] * 2, tools)
+    assert many["n_links"][0] > 500 * once["n_links"][0]
+    assert sum(sizes) < 3 * once["n_a"][0]
